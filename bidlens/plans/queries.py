@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
 from bidlens.operators import ceiling, inferred, products, publish, shippers, targets
-from bidlens.plans.build import BidData, impute_prior_incentive_column, master_table
-from bidlens.sources import readers
+from bidlens.plans import build
+from bidlens.plans.build import BidData, impute_prior_incentive_column
+from bidlens.sources import readers, snapshot, storage
+from bidlens.streaming import publish_stream
 from bidlens.sources.schemas import BID
 
 PRODUCT_KEYS = ["BidNumber", "Product"]
@@ -250,14 +252,14 @@ def impute_prior_incentive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def master_table_query(spark: SparkSession, folder: str) -> DataFrame:
+def master_table(spark: SparkSession, folder: str) -> DataFrame:
     """The master pricing table with NULL zone/weight placeholders."""
-    return master_table(_data(spark, folder))
+    return build.master_table(_data(spark, folder))
 
 
 def master_table_with_zone_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The master pricing table with the zone/weight shares filled in."""
-    return master_table(_data(spark, folder), with_zone_mix=True)
+    return build.master_table(_data(spark, folder), with_zone_mix=True)
 
 
 # ------------------------------------------------------------ inferred stages
@@ -319,3 +321,49 @@ def match_accessorials(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     acy, _ = publish.split_accessorials(publish.rollout_gate(d.response))
     return publish.match_accessorials(acy, d.accessorial)
+
+
+# ------------------------------------------------------------ jobs that write
+
+
+def publish_incentives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the next state of the incentive table (and the matched
+    accessorial lines beside it) to a new folder of this run, never over
+    the table being read, and returns the written table."""
+    d = _data(spark, folder)
+    out = storage.run_folder(spark, "incentive_cell_next")
+    next_cells, matched = publish.publish_incentives(d.incentive_cell, d.response, d.accessorial)
+    next_cells.write.mode("errorifexists").parquet(f"{out}/incentive_cell")
+    matched.write.mode("errorifexists").parquet(f"{out}/matched_accessorials")
+    return spark.read.parquet(f"{out}/incentive_cell")
+
+
+def publish_incentives_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the response file of the folder through the incremental
+    write-back and returns the resulting incentive table."""
+    d = _data(spark, folder)
+    work = storage.run_folder(spark, "incentive_stream")
+    stream = publish_stream.read_response_stream(spark, folder, file_glob="response.parquet")
+    query = publish_stream.start_winner_stream(stream, d.accessorial, f"{work}/winners", f"{work}/checkpoint")
+    query.awaitTermination()
+    next_cells = publish_stream.publish_from_winners(spark, d.incentive_cell, f"{work}/winners")
+    next_cells.write.mode("errorifexists").parquet(f"{work}/incentive_cell")
+    return spark.read.parquet(f"{work}/incentive_cell")
+
+
+def extract_bid_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracts the eight views of all bids to a snapshot folder of this run
+    and returns per table its row and bid counts."""
+    return snapshot.extract_bid_tables(spark, folder, storage.run_folder(spark, "snapshot"))
+
+
+def validate_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count per bid and extracted table, with the empty flag."""
+    return snapshot.validate_extract(snapshot.extract_tables(spark, folder))
+
+
+def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the extracted tables to a snapshot folder of this run, reads
+    them back and reports whether each came back unchanged."""
+    tables = snapshot.extract_tables(spark, folder)
+    return snapshot.snapshot_roundtrip(spark, tables, storage.run_folder(spark, "snapshot"))

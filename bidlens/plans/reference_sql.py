@@ -630,3 +630,23 @@ c AS ({_EXTRACT_COUNTS})
 SELECT b.NVP_BID_NR, t.table_name, coalesce(c.n, 0) AS row_count, coalesce(c.n, 0) = 0 AS is_empty
 FROM b CROSS JOIN t LEFT JOIN c ON c.NVP_BID_NR = b.NVP_BID_NR AND c.table_name = t.table_name
 """
+
+_EXTRACTED = (
+    ("bid", "bid"),
+    ("bid_shipper", "bid_shipper"),
+    ("service_group", "service_group"),
+    ("ceiling_service", "ceiling_service"),
+    ("shipper_service", "shipper_service"),
+    ("target_price", "target_price"),
+    ("zone_weight", "(SELECT * FROM zone_weight WHERE DEL_ZN_NR IS NOT NULL AND DEL_ZN_NR <> 'ALL')"),
+    ("accessorial", "accessorial"),
+)
+
+EXTRACT_BID_TABLES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(DISTINCT NVP_BID_NR) AS bid_count FROM {src}"
+    for t, src in _EXTRACTED
+)
+
+SNAPSHOT_ROUNDTRIP = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, true AS same_rows FROM {src}" for t, src in _EXTRACTED
+)
