@@ -2,8 +2,11 @@
 
 from bidlens.functions.columns import (
     best_by,
+    best_of,
+    best_of_named,
     flag,
     floor_at_zero,
+    named_sum_and_presence,
     nan_to_null,
     parse_decimal_text,
     parse_timestamp_text,
@@ -16,8 +19,11 @@ from bidlens.functions.columns import (
 
 __all__ = [
     "best_by",
+    "best_of",
+    "best_of_named",
     "flag",
     "floor_at_zero",
+    "named_sum_and_presence",
     "nan_to_null",
     "parse_decimal_text",
     "parse_timestamp_text",

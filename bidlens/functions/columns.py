@@ -110,3 +110,42 @@ def best_by(value: str | Column, score: str | Column) -> Column:
         F.struct(s.isNull().alias("missing"), (-s).alias("neg_score"), v.alias("value")),
     )
     return F.min(key)["value"]
+
+
+def best_of(candidates: list[tuple[str, Column, Column]]) -> Column:
+    """The name with the greatest score among a fixed list of candidates.
+
+    Each candidate is ``(name, score, present)``; only present candidates
+    count. As in ``best_by``, a NULL score ranks below every number and ties
+    go to the smallest name; NULL when no candidate is present. Scores are
+    usually aggregates computed in the same pass, so a winner over a known
+    set of names needs no second aggregation.
+    """
+    keys = [
+        F.when(present, F.struct(score.isNull().alias("missing"), (-score).alias("neg_score"), F.lit(name).alias("value")))
+        for name, score, present in candidates
+    ]
+    key = keys[0] if len(keys) == 1 else F.least(*keys)
+    return key["value"]
+
+
+def named_sum_and_presence(
+    name_col: str | Column, value: str | Column, names: tuple[str, ...], prefix: str
+) -> dict[str, Column]:
+    """Aggregates for ``best_of``: per name, the sum of ``value`` over rows
+    carrying that name (``{prefix}_sum_{name}``) and whether any row does
+    (``{prefix}_has_{name}``)."""
+    n = col_(name_col)
+    v = col_(value)
+    out: dict[str, Column] = {}
+    for name in names:
+        out[f"{prefix}_sum_{name}"] = F.sum(F.when(n == F.lit(name), v))
+        out[f"{prefix}_has_{name}"] = F.max(n == F.lit(name))
+    return out
+
+
+def best_of_named(names: tuple[str, ...], prefix: str) -> Column:
+    """``best_of`` over the columns that ``named_sum_and_presence`` made."""
+    return best_of(
+        [(name, F.col(f"{prefix}_sum_{name}"), F.coalesce(F.col(f"{prefix}_has_{name}"), F.lit(False))) for name in names]
+    )

@@ -1,18 +1,22 @@
 """Bid-level features, aggregated from the product feature rows.
 
 Product rows are already one per (bid, product), so every aggregate here is
-a small ``groupBy('BidNumber')`` over at most a dozen rows per bid.
+a small ``groupBy('BidNumber')`` over at most a dozen rows per bid. The same
+aggregates also run as windows over the bid (``with_bid_summary``), which
+gives every product row its bid's summary without a second pass over the
+products.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions import best_by, flag, safe_div
+from bidlens.functions import best_by, best_of_named, flag, named_sum_and_presence, safe_div
 from bidlens.operators.products import WEEKLY_SUMS, competitor_flag_columns, revenue_ratio_columns
 from bidlens.settings import (
     AIR_PRODUCTS,
+    COMPETITOR_NAMES,
     DEFAULT_THRESHOLDS,
     GROUND_PRODUCTS,
     INTL_PRODUCTS,
@@ -166,47 +170,101 @@ BID_SUMMARY_COLUMNS = (
 )
 
 
-def bid_summary(products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """All bid-level aggregates of the product rows in one ``groupBy`` pass,
-    plus the major competitor (a second, tiny aggregation)."""
+def bid_aggregates() -> dict[str, Column]:
+    """Every bid-level aggregate of the product rows: weekly sums, the FedEx
+    revenue behind the weighted share, class revenue per mix class, the
+    concentration index and the revenue credited to each product winner.
+    They are plain aggregates, usable in ``agg`` and as windows alike."""
     p = F.col("Product")
-    summary = products.groupBy("BidNumber").agg(
-        *[F.sum(c).alias(c) for c in WEEKLY_SUMS],
-        F.sum(F.col("Pct_FedEx") * F.col("List_Rev_Wkly")).alias("_fedex_rev"),
-        F.sum("List_Rev_Wkly").alias("_bid_rev"),
-        *[F.sum(F.when(p.isin(*members), F.col("List_Rev_Wkly"))).alias(f"_{name}") for name, members in MIX_CLASSES],
-        F.sum(F.col("Pct_Product_Rev") * F.col("Pct_Product_Rev")).alias("Product_Concentration"),
-    )
-    summary = summary.withColumn("Pct_FedEx", safe_div("_fedex_rev", "List_Rev_Wkly"))
+    return {
+        **{c: F.sum(c) for c in WEEKLY_SUMS},
+        "_fedex_rev": F.sum(F.col("Pct_FedEx") * F.col("List_Rev_Wkly")),
+        "_bid_rev": F.sum("List_Rev_Wkly"),
+        **{f"_{name}": F.sum(F.when(p.isin(*members), F.col("List_Rev_Wkly"))) for name, members in MIX_CLASSES},
+        "Product_Concentration": F.sum(F.col("Pct_Product_Rev") * F.col("Pct_Product_Rev")),
+        **named_sum_and_presence("Major_Competitor", "List_Rev_Wkly", COMPETITOR_NAMES, "_credited"),
+    }
+
+
+def finish_bid_summary(aggregated: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Ratios, shares, labels, flags and the major competitor from the
+    columns of ``bid_aggregates``."""
+    summary = aggregated.withColumn("Pct_FedEx", safe_div("_fedex_rev", "List_Rev_Wkly"))
     summary = summary.withColumns({**mix_share_columns(), **revenue_ratio_columns()})
-    summary = summary.withColumns(
+    return summary.withColumns(
         {
             "Product_ReqReason_Desc": request_label(thresholds),
             **competitor_flag_columns(thresholds),
             **centric_flag_columns(thresholds),
+            "Major_Competitor": best_of_named(COMPETITOR_NAMES, "_credited"),
         }
     )
-    summary = summary.join(bid_major_competitor(products), on="BidNumber", how="left")
-    return summary.select(*BID_SUMMARY_COLUMNS)
 
 
-def prefix_bid_columns(df: DataFrame, prefix: str = "Bid_") -> DataFrame:
-    """Prefixes every column but BidNumber."""
-    return df.toDF(*[c if c == "BidNumber" else prefix + c for c in df.columns])
+def bid_summary(products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """All bid-level aggregates of the product rows in one ``groupBy`` pass."""
+    aggregated = products.groupBy("BidNumber").agg(*[a.alias(n) for n, a in bid_aggregates().items()])
+    return finish_bid_summary(aggregated, thresholds).select(*BID_SUMMARY_COLUMNS)
+
+
+PRODUCT_ROW = "_product"
+
+
+def with_bid_summary(products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each product row (packed in the struct ``_product``) beside its bid's
+    summary columns. The aggregates are windows over the bid, so the product
+    rows, already partitioned by bid, are read once and not shuffled again."""
+    w = Window.partitionBy("BidNumber")
+    product_columns = [c for c in products.columns if c != "BidNumber"]
+    packed = products.select(
+        "BidNumber",
+        F.struct(*product_columns).alias(PRODUCT_ROW),
+        *[a.over(w).alias(n) for n, a in bid_aggregates().items()],
+    )
+    return finish_bid_summary(packed, thresholds).select(PRODUCT_ROW, *BID_SUMMARY_COLUMNS)
+
+
+def prefix_bid_columns(df: DataFrame, prefix: str = "Bid_", keep: tuple[str, ...] = ("BidNumber",)) -> DataFrame:
+    """Prefixes every column but those in ``keep``."""
+    return df.toDF(*[c if c in keep else prefix + c for c in df.columns])
 
 
 BID_PLACEHOLDERS = ("Bid_AE_Hist_Num_Bids", "Bid_Overall_Incentive", "Bid_Incentive_Freight")
 
 
-def bid_features(
-    clean_bids: DataFrame, products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+def attach_bid_header(
+    summary: DataFrame,
+    clean_bids: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    keep: tuple[str, ...] = ("BidNumber",),
 ) -> DataFrame:
-    """The bid feature table: bid summary left-joined to the cleaned header
-    rows (one row per header row; a bid without header keeps one row of
-    NULL attributes), keyed-revenue and small-bid flags, all columns but
-    BidNumber prefixed ``Bid_``, and the three bid placeholders."""
-    summary = bid_summary(products, thresholds)
+    """Left-joins the cleaned header rows to bid summary rows (a bid without
+    header keeps one row of NULL attributes), adds the keyed-revenue and
+    small-bid flags, prefixes all but the ``keep`` columns with ``Bid_`` and
+    adds the three bid placeholders."""
     joined = summary.join(clean_bids, on="BidNumber", how="left")
     joined = joined.withColumns(keyed_flag_columns(thresholds))
-    prefixed = prefix_bid_columns(joined)
+    prefixed = prefix_bid_columns(joined, keep=keep)
     return prefixed.withColumns({c: F.lit("1") for c in BID_PLACEHOLDERS})
+
+
+def bid_features(
+    clean_bids: DataFrame, products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The bid feature table: one row per bid header row with the bid
+    summary, the cleaned header attributes and the flags, all columns but
+    BidNumber prefixed ``Bid_``."""
+    return attach_bid_header(bid_summary(products, thresholds), clean_bids, thresholds)
+
+
+def products_with_bid_features(
+    clean_bids: DataFrame, products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Every product row beside every bid feature row of its bid: the same
+    rows and values as joining ``products`` to ``bid_features`` on the bid,
+    computed in one pass over the products."""
+    summary = with_bid_summary(products, thresholds)
+    wide = attach_bid_header(summary, clean_bids, thresholds, keep=("BidNumber", PRODUCT_ROW))
+    product_columns = [c for c in products.columns if c != "BidNumber"]
+    bid_columns = [c for c in wide.columns if c not in ("BidNumber", PRODUCT_ROW)]
+    return wide.select("BidNumber", *[F.col(f"{PRODUCT_ROW}.{c}").alias(c) for c in product_columns], *bid_columns)

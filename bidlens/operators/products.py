@@ -12,11 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions import best_by, flag, floor_at_zero, nan_to_null, safe_div, zero_to_cent
+from bidlens.functions import (
+    best_by,
+    best_of_named,
+    flag,
+    floor_at_zero,
+    named_sum_and_presence,
+    nan_to_null,
+    safe_div,
+    zero_to_cent,
+)
 from bidlens.operators.cleaning import drop_unmapped_products, lookup_product
 from bidlens.operators.services import competitor_name
 from bidlens.settings import (
     AIR_PRODUCTS,
+    COMPETITOR_NAMES,
     DEFAULT_THRESHOLDS,
     GROUND_PRODUCTS,
     INTL_PRODUCTS,
@@ -293,20 +303,33 @@ PRODUCT_FEATURE_COLUMNS = (
 )
 
 
+def product_line_aggregates() -> dict[str, Column]:
+    """Every per-(bid, product) aggregate of the lines, for one ``groupBy``:
+    the weekly sums, the FedEx revenue, the revenue of each competitor name
+    (for the winner) and the most frequent billing tier. All of them merge
+    partial results, so Spark combines them map-side before the shuffle."""
+    return {
+        **{c: F.sum(c) for c in PRODUCT_SUMS},
+        "FedEx_Rev_wkly": F.sum("FedEx_Rev_wkly"),
+        **named_sum_and_presence("Competitor", "List_Rev_Wkly", COMPETITOR_NAMES, "_competitor"),
+        "Billing_Tier": F.mode("Billing_Tier", True).cast("int"),
+    }
+
+
 def product_features(clean_lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The product feature table: one row per (bid, product) with weekly
     sums, ratios, flags, shares, winners and class labels.
 
-    The lines are aggregated once per (bid, product) for the sums, once per
-    (bid, product, competitor) for the winner and once for the tier mode;
-    all three share the (bid, product) partitioning, so their joins need no
-    further shuffle.
+    The lines are read once and aggregated in a single ``groupBy`` (sums,
+    the competitor winner over the known competitor names and the tier
+    mode together), so the line-level joins run once and only partial
+    aggregates cross the shuffle. The bid-level columns that follow are
+    windows over a bid's few product rows.
     """
     measures = line_measures(clean_lines)
-    sums = product_sums(measures)
-    winners = product_major_competitor(measures)
-    tiers = product_billing_tier(measures)
-    products = sums.join(winners, on=list(KEYS), how="left").join(tiers, on=list(KEYS), how="left")
+    aggregates = product_line_aggregates()
+    products = measures.groupBy(*KEYS).agg(*[a.alias(n) for n, a in aggregates.items()])
+    products = products.withColumn("Major_Competitor", best_of_named(COMPETITOR_NAMES, "_competitor"))
     w = _bid_window()
     products = products.withColumns(
         {

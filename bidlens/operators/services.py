@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from bidlens.functions import nan_to_null
 from bidlens.operators.shippers import prior_revenue
 from bidlens.operators.targets import collapse_target_prices
-from bidlens.settings import FEDEX_CARRIERS
+from bidlens.settings import FEDEX_CARRIERS, FEDEX_NAME, OTHER_NAME
 from bidlens.sources.schemas import BID, GRP
 
 
 def competitor_name(carrier: str | Column = "CPE_CRR_NR") -> Column:
     """'FedEx' for the FedEx carrier codes, 'Other' for every other code or NULL."""
     c = F.col(carrier) if isinstance(carrier, str) else carrier
-    return F.when(c.isin(*FEDEX_CARRIERS), F.lit("FedEx")).otherwise(F.lit("Other"))
+    return F.when(c.isin(*FEDEX_CARRIERS), F.lit(FEDEX_NAME)).otherwise(F.lit(OTHER_NAME))
 
 
 def competitor_net_price(keyed: str | Column = "CPE_SVC_RPP_A", estimate: str | Column = "CPE_ETM_RPP_A") -> Column:

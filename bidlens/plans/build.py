@@ -114,5 +114,5 @@ def master_table(data: BidData, with_zone_mix: bool = False) -> DataFrame:
             data.table("zone_weight"), data.table("service_group"), data.table("service_product")
         )
     prod = product_master(data.product_features, zone_mix)
-    master = prod.join(data.bid_features, on="BidNumber", how="inner")
+    master = bid_ops.products_with_bid_features(data.clean_bids, prod, data.thresholds)
     return impute_prior_incentive_column(master)

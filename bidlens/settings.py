@@ -35,6 +35,12 @@ UNRELIABLE_PRODUCTS = ("GND_Unclassified", "Unknown")
 # Incumbent carrier codes that stand for FedEx; all others are 'Other'.
 FEDEX_CARRIERS = (15, 16, 60, 83)
 
+# The competitor names a line can carry: the FedEx name and the name of
+# every other carrier.
+FEDEX_NAME = "FedEx"
+OTHER_NAME = "Other"
+COMPETITOR_NAMES = (FEDEX_NAME, OTHER_NAME)
+
 # Bid category codes.
 CATEGORY_NAMES = {1: "National", 2: "Major", 3: "Key", 4: "Small"}
 
