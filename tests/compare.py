@@ -99,3 +99,15 @@ def assert_same_rows(spark_df, folder: str, sql: str, columns: list[str] | None
     if not ok:
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; Spark {only_g}; SQL {only_e}")
     return len(got)
+
+
+def assert_same_frames(got_df, expected_df) -> int:
+    """Two Spark results hold the same rows (as a multiset) under the same
+    column names, floats compared with a relative tolerance."""
+    assert got_df.columns == expected_df.columns, (got_df.columns, expected_df.columns)
+    got = [tuple(r) for r in got_df.collect()]
+    expected = [tuple(r) for r in expected_df.collect()]
+    ok, only_g, only_e = same_rows(got, expected)
+    if not ok:
+        raise AssertionError(f"{len(got)} vs {len(expected)} rows; got {only_g}; expected {only_e}")
+    return len(got)
