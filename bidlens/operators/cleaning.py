@@ -6,7 +6,7 @@ columns is returned unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import parse_decimal_text, parse_timestamp_text, strip_outer_whitespace, whole_days
@@ -54,13 +54,28 @@ def coerce_bid_dates(bids: DataFrame) -> DataFrame:
     return bids.withColumns({c: parse_timestamp_text(c) for c in DATE_COLUMNS})
 
 
-def clean_bids(bid_table: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def latest_status_dates(bid: DataFrame) -> DataFrame:
+    """Latest parsed status date per bid of the raw bid view, a per-bid
+    aggregate combined map-side. The header table holds every raw row of
+    each bid it keeps, so this equals the maximum over the header rows."""
+    return bid.groupBy(F.col("NVP_BID_NR").alias("BidNumber")).agg(
+        F.max(parse_timestamp_text("BID_STS_EFF_DT")).alias("_latest_status")
+    )
+
+
+def clean_bids(
+    bid_table: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, latest_status: DataFrame | None = None
+) -> DataFrame:
     """Cleans the bid table: dates, stale-proposal ageing, win flags, request
     reason, weeks since initiation and month of the bid.
 
     ``Proposed_Lag`` counts whole days from the proposal to the latest status
-    date of the bid's rows. That maximum is a window over the bid's header
-    rows, which are only a handful per bid.
+    date of the bid's rows. That maximum is a per-bid aggregate (combined
+    map-side) joined back on the bid, so a bid with very many header rows is
+    never gathered into one task; adaptive execution splits such a bid's
+    side of the join. ``latest_status`` (BidNumber, _latest_status), e.g.
+    from ``latest_status_dates`` of the raw bid view, saves recomputing the
+    header table for that aggregate.
     """
     if "Proposed_Lag" in bid_table.columns:
         return bid_table
@@ -68,8 +83,10 @@ def clean_bids(bid_table: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     if "RequestReason" not in bids.columns:
         bids = bids.withColumn("RequestReason", F.lit("1"))
     bids = coerce_bid_dates(bids.select(*CLEAN_BID_COLUMNS))
-    latest = F.max("StatusDate").over(Window.partitionBy("BidNumber"))
-    lag = whole_days("ProposedDate", latest)
+    if latest_status is None:
+        latest_status = bids.groupBy("BidNumber").agg(F.max("StatusDate").alias("_latest_status"))
+    bids = bids.join(latest_status.select("BidNumber", "_latest_status"), on="BidNumber", how="left")
+    lag = whole_days("ProposedDate", "_latest_status")
     status = F.col("Status")
     cleaned = bids.withColumn("Proposed_Lag", lag).withColumn(
         "Status_Updated",

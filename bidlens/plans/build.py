@@ -54,7 +54,8 @@ class BidData:
 
     @cached_property
     def clean_bids(self) -> DataFrame:
-        return cleaning.clean_bids(self.bid_table, self.thresholds)
+        latest = cleaning.latest_status_dates(self.table("bid"))
+        return cleaning.clean_bids(self.bid_table, self.thresholds, latest_status=latest)
 
     @cached_property
     def clean_services(self) -> DataFrame:

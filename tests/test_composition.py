@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
+from bidlens.operators import cleaning
 from bidlens.operators import products
 from bidlens.plans import build
 from bidlens.plans.build import BidData
@@ -60,3 +61,11 @@ def test_master_has_one_row_per_product_and_header_row(data):
         .first()[0]
     )
     assert master.count() == expected
+
+
+def test_clean_bids_latest_status_from_raw_view_matches_header_rows(data):
+    from_raw = cleaning.clean_bids(
+        data.bid_table, latest_status=cleaning.latest_status_dates(data.table("bid"))
+    )
+    from_headers = cleaning.clean_bids(data.bid_table)
+    assert assert_same_frames(from_raw, from_headers) > 0
