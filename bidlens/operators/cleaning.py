@@ -108,12 +108,23 @@ def clean_bids(
     )
 
 
+def product_lookup(service_product: DataFrame) -> DataFrame:
+    """The (service, direction, feature) → product lookup, one row per key
+    and product. It has a fixed size and is marked for broadcast after a
+    size check; prepare it once and pass it to every join that needs it."""
+    return broadcast_lookup(service_product.select(*PRODUCT_KEY, "Product").distinct())
+
+
+def attach_product(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left join of lines with a prepared product lookup; unmatched lines get
+    a NULL product."""
+    return lines.join(lookup, on=list(PRODUCT_KEY), how="left")
+
+
 def lookup_product(lines: DataFrame, service_product: DataFrame) -> DataFrame:
     """Attaches the product of each line from the (service, direction,
-    feature) lookup; unmatched lines get a NULL product. The lookup has a
-    fixed size and is broadcast after a size check."""
-    lookup = broadcast_lookup(service_product.select(*PRODUCT_KEY, "Product").distinct())
-    return lines.join(lookup, on=list(PRODUCT_KEY), how="left")
+    feature) lookup; unmatched lines get a NULL product."""
+    return attach_product(lines, product_lookup(service_product))
 
 
 def drop_unreliable_products(lines: DataFrame) -> DataFrame:
@@ -127,12 +138,15 @@ def drop_unmapped_products(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("Product").isNotNull())
 
 
-def clean_services(service_table: DataFrame, service_product: DataFrame) -> DataFrame:
+def clean_services(
+    service_table: DataFrame, service_product: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
     """Attaches each line's product, trims the competitor name and drops
-    lines of unreliable products. Unmapped lines are kept for review."""
+    lines of unreliable products. Unmapped lines are kept for review.
+    ``lookup`` is a lookup already made by ``product_lookup``."""
     if "Product" in service_table.columns:
         return service_table
     columns = service_table.columns
     trimmed = service_table.withColumn("Competitor", strip_outer_whitespace("Competitor"))
-    with_product = lookup_product(trimmed, service_product)
+    with_product = attach_product(trimmed, lookup if lookup is not None else product_lookup(service_product))
     return drop_unreliable_products(with_product).select(*columns, "Product")

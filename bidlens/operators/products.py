@@ -34,6 +34,7 @@ from bidlens.settings import (
     UNRELIABLE_PRODUCTS,
     Thresholds,
 )
+from bidlens.sources.schemas import BID, GRP
 
 KEYS = ("BidNumber", "Product")
 
@@ -82,9 +83,10 @@ def weekly_measures(clean_lines: DataFrame) -> DataFrame:
     return line_measures(clean_lines).select(*WEEKLY_MEASURE_COLUMNS)
 
 
-def line_measures(clean_lines: DataFrame) -> DataFrame:
-    """The weekly measures plus the competitor and billing tier of each line,
-    which the winner and tier aggregates need."""
+def line_measures(clean_lines: DataFrame, carry: tuple[str, ...] = ("Competitor", "Billing_Tier")) -> DataFrame:
+    """The weekly measures of each line plus the ``carry`` columns: by
+    default the competitor and billing tier, which the winner and tier
+    aggregates need; for weighted lines the competitor and ``Line_Copies``."""
     lines = drop_unmapped_products(clean_lines)
     volume = F.col("Volume")
     rev = zero_to_cent(F.col("List_Rev_PP") * volume)
@@ -106,23 +108,30 @@ def line_measures(clean_lines: DataFrame) -> DataFrame:
         (F.col("Comp_Keyed_Rev_PP") * volume).alias("Comp_Keyed_Rev_wkly"),
         (F.col("Comp_Est_Rev_PP") * volume).alias("Comp_Est_Rev_wkly"),
         (F.col("True_Density") * rev).alias("Density_Sum"),
-        "Competitor",
-        F.col("Billing_Tier"),
+        *carry,
     )
 
 
-def product_sums(measures: DataFrame) -> DataFrame:
+def weighted(c: str | Column, weight: str | None = None) -> Column:
+    """A line value counted ``weight`` times (as is without a weight)."""
+    x = F.col(c) if isinstance(c, str) else c
+    return x if weight is None else x * F.col(weight)
+
+
+def product_sums(measures: DataFrame, weight: str | None = None) -> DataFrame:
     """Per (bid, product): the weekly sums plus the FedEx revenue used for
-    the revenue-weighted FedEx share. One pass over the lines."""
+    the revenue-weighted FedEx share. One pass over the lines; with
+    ``weight`` each line counts that many times."""
     return measures.groupBy(*KEYS).agg(
-        *[F.sum(c).alias(c) for c in PRODUCT_SUMS],
-        F.sum("FedEx_Rev_wkly").alias("FedEx_Rev_wkly"),
+        *[F.sum(weighted(c, weight)).alias(c) for c in PRODUCT_SUMS],
+        F.sum(weighted("FedEx_Rev_wkly", weight)).alias("FedEx_Rev_wkly"),
     )
 
 
-def product_rollup(measures: DataFrame) -> DataFrame:
-    """Sums of the weekly line measures by (bid, product)."""
-    return measures.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in PRODUCT_SUMS])
+def product_rollup(measures: DataFrame, weight: str | None = None) -> DataFrame:
+    """Sums of the weekly line measures by (bid, product); with ``weight``
+    each line counts that many times."""
+    return measures.groupBy(*KEYS).agg(*[F.sum(weighted(c, weight)).alias(c) for c in PRODUCT_SUMS])
 
 
 def product_weighted_means(sums: DataFrame) -> DataFrame:
@@ -134,14 +143,16 @@ def product_weighted_means(sums: DataFrame) -> DataFrame:
     )
 
 
-def competitor_revenue(measures: DataFrame, keys=KEYS, competitor: str = "Competitor") -> DataFrame:
-    return measures.groupBy(*keys, competitor).agg(F.sum("List_Rev_Wkly").alias("_rev"))
+def competitor_revenue(
+    measures: DataFrame, keys=KEYS, competitor: str = "Competitor", weight: str | None = None
+) -> DataFrame:
+    return measures.groupBy(*keys, competitor).agg(F.sum(weighted("List_Rev_Wkly", weight)).alias("_rev"))
 
 
-def product_major_competitor(measures: DataFrame) -> DataFrame:
+def product_major_competitor(measures: DataFrame, weight: str | None = None) -> DataFrame:
     """The competitor with the most weekly list revenue in each (bid, product);
     a NULL sum ranks lowest, ties to the smallest name."""
-    per_competitor = competitor_revenue(measures)
+    per_competitor = competitor_revenue(measures, weight=weight)
     return per_competitor.groupBy(*KEYS).agg(best_by("Competitor", "_rev").alias("Major_Competitor"))
 
 
@@ -150,6 +161,30 @@ def product_billing_tier(measures: DataFrame) -> DataFrame:
     return measures.groupBy(*KEYS).agg(F.mode("Billing_Tier", True).cast("int").alias("Billing_Tier"))
 
 
+def product_billing_tier_by_group(group_products: DataFrame, shipper_service: DataFrame) -> DataFrame:
+    """The most frequent billing tier of each (bid, product) over its service
+    lines with their shipper copies, without building the copies.
+
+    ``group_products`` has one row per service-group row (BidNumber,
+    SVC_GRP_NR, Product). The shipper rows are first counted per (bid,
+    group, tier). Each service-group row then contributes its group's count
+    for every tier, which is as many rows as the group has distinct tiers.
+    A NULL tier is no candidate; ties go to the smallest tier; a product
+    without any tier gets NULL.
+    """
+    tier_counts = (
+        shipper_service.filter(F.col("RA_TRI_NR").isNotNull())
+        .groupBy(F.col(BID).alias("BidNumber"), GRP, F.col("RA_TRI_NR").cast("int").alias("Billing_Tier"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    per_tier = (
+        group_products.join(tier_counts, on=["BidNumber", GRP], how="left")
+        .groupBy(*KEYS, "Billing_Tier")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    return per_tier.groupBy(*KEYS).agg(best_by("Billing_Tier", "_rows").alias("Billing_Tier"))
+
+
 def class_revenue(products: Column, classes: tuple[str, ...], rev: str = "List_Rev_Wkly") -> Column:
     return F.when(products.isin(*classes), F.col(rev)).otherwise(F.lit(0.0))
 
@@ -303,32 +338,45 @@ PRODUCT_FEATURE_COLUMNS = (
 )
 
 
-def product_line_aggregates() -> dict[str, Column]:
+def product_line_aggregates(weight: str | None = None, with_tier: bool = True) -> dict[str, Column]:
     """Every per-(bid, product) aggregate of the lines, for one ``groupBy``:
     the weekly sums, the FedEx revenue, the revenue of each competitor name
-    (for the winner) and the most frequent billing tier. All of them merge
-    partial results, so Spark combines them map-side before the shuffle."""
+    (for the winner) and, ``with_tier``, the most frequent billing tier.
+    All of them merge partial results, so Spark combines them map-side
+    before the shuffle. With ``weight`` each line counts that many times."""
+    tier = {"Billing_Tier": F.mode("Billing_Tier", True).cast("int")} if with_tier else {}
     return {
-        **{c: F.sum(c) for c in PRODUCT_SUMS},
-        "FedEx_Rev_wkly": F.sum("FedEx_Rev_wkly"),
-        **named_sum_and_presence("Competitor", "List_Rev_Wkly", COMPETITOR_NAMES, "_competitor"),
-        "Billing_Tier": F.mode("Billing_Tier", True).cast("int"),
+        **{c: F.sum(weighted(c, weight)) for c in PRODUCT_SUMS},
+        "FedEx_Rev_wkly": F.sum(weighted("FedEx_Rev_wkly", weight)),
+        **named_sum_and_presence(
+            "Competitor", weighted("List_Rev_Wkly", weight), COMPETITOR_NAMES, "_competitor"
+        ),
+        **tier,
     }
 
 
-def product_features(clean_lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def product_features(
+    measures: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    weight: str | None = None,
+    tiers: DataFrame | None = None,
+) -> DataFrame:
     """The product feature table: one row per (bid, product) with weekly
     sums, ratios, flags, shares, winners and class labels.
 
-    The lines are read once and aggregated in a single ``groupBy`` (sums,
-    the competitor winner over the known competitor names and the tier
-    mode together), so the line-level joins run once and only partial
-    aggregates cross the shuffle. The bid-level columns that follow are
+    ``measures`` are line measures (``line_measures``), read once and
+    aggregated in a single ``groupBy``: sums, and the competitor winner over
+    the known competitor names, together. Only partial aggregates cross the
+    shuffle. For weighted lines, ``weight`` names the copy count and
+    ``tiers`` gives the tier per (bid, product), from
+    ``product_billing_tier_by_group``. Otherwise the tier mode is taken from
+    the lines in the same aggregate. The bid-level columns that follow are
     windows over a bid's few product rows.
     """
-    measures = line_measures(clean_lines)
-    aggregates = product_line_aggregates()
+    aggregates = product_line_aggregates(weight, with_tier=tiers is None)
     products = measures.groupBy(*KEYS).agg(*[a.alias(n) for n, a in aggregates.items()])
+    if tiers is not None:
+        products = products.join(tiers.select(*KEYS, "Billing_Tier"), on=list(KEYS), how="left")
     products = products.withColumn("Major_Competitor", best_of_named(COMPETITOR_NAMES, "_competitor"))
     w = _bid_window()
     products = products.withColumns(

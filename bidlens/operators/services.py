@@ -60,20 +60,14 @@ SERVICE_TABLE_COLUMNS = (
 )
 
 
-def service_table(
-    service_group: DataFrame,
-    shipper_service: DataFrame,
-    target_price: DataFrame,
-    fanout: bool = True,
-) -> DataFrame:
-    """The service-line table under friendly names.
+# Column of the weighted service lines: how many service-table rows a
+# service-group row stands for.
+LINE_COPIES = "Line_Copies"
 
-    With ``fanout=True`` (the default) each shipper row of a group gives its
-    own copy of the line, so later sums count a group once per shipper row.
-    ``fanout=False`` keeps one line per service-group row with the group's
-    most frequent tier instead.
-    """
-    targets = collapse_target_prices(target_price).select(
+
+def target_columns(target_price: DataFrame) -> DataFrame:
+    """Target prices in force per (bid, group) under the line-table names."""
+    return collapse_target_prices(target_price).select(
         BID,
         GRP,
         F.col("CPE_ETM_RPP_A").alias("Comp_Est_Rev_PP"),
@@ -81,17 +75,10 @@ def service_table(
         F.col("SVC_TRG_LOW_RNG_A").alias("Target_Low_Rev_PP"),
         F.col("SVC_TRG_HI_RNG_A").alias("Target_High_Rev_PP"),
     )
-    prior = prior_revenue(shipper_service).select(BID, GRP, "PriorGrossRevenue", "PriorNetRevenue")
-    if fanout:
-        tiers = shipper_service.select(BID, GRP, F.col("RA_TRI_NR").alias("Billing_Tier"))
-    else:
-        tiers = shipper_service.groupBy(BID, GRP).agg(F.mode("RA_TRI_NR", True).alias("Billing_Tier"))
 
-    lines = (
-        service_group.join(targets, on=[BID, GRP], how="left")
-        .join(prior, on=[BID, GRP], how="left")
-        .join(tiers, on=[BID, GRP], how="left")
-    )
+
+def friendly_line_columns(lines: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """The service-group columns of joined lines under friendly names, NaN read as NULL."""
     keyed = nan_to_null("CPE_SVC_RPP_A")
     return lines.select(
         F.col(BID).alias("BidNumber"),
@@ -117,5 +104,52 @@ def service_table(
         "Target_Nominal_Rev_PP",
         "Target_Low_Rev_PP",
         "Target_High_Rev_PP",
-        F.col("Billing_Tier").cast("int").alias("Billing_Tier"),
+        *extra,
+    )
+
+
+def service_table(
+    service_group: DataFrame,
+    shipper_service: DataFrame,
+    target_price: DataFrame,
+    fanout: bool = True,
+) -> DataFrame:
+    """The service-line table under friendly names.
+
+    With ``fanout=True`` (the default) each shipper row of a group gives its
+    own copy of the line, so later sums count a group once per shipper row.
+    ``fanout=False`` keeps one line per service-group row with the group's
+    most frequent tier instead.
+    """
+    prior = prior_revenue(shipper_service).select(BID, GRP, "PriorGrossRevenue", "PriorNetRevenue")
+    if fanout:
+        tiers = shipper_service.select(BID, GRP, F.col("RA_TRI_NR").alias("Billing_Tier"))
+    else:
+        tiers = shipper_service.groupBy(BID, GRP).agg(F.mode("RA_TRI_NR", True).alias("Billing_Tier"))
+    lines = (
+        service_group.join(target_columns(target_price), on=[BID, GRP], how="left")
+        .join(prior, on=[BID, GRP], how="left")
+        .join(tiers, on=[BID, GRP], how="left")
+    )
+    return friendly_line_columns(lines, (F.col("Billing_Tier").cast("int").alias("Billing_Tier"),))
+
+
+def weighted_service_lines(service_group: DataFrame, shipper_service: DataFrame, target_price: DataFrame) -> DataFrame:
+    """One line per service-group row, standing for its copies in the
+    service table: ``Line_Copies`` is the number of shipper rows of its
+    group (1 when it has none), and every other column equals the copies'.
+
+    A sum over the service table is the sum of ``Line_Copies × value`` here,
+    so the product rollups never build the (service-group row × shipper row)
+    pairs. The shipper rows are reduced to one row per group before the
+    join, and the group's billing tiers are left to a separate per-tier
+    count. The output has no ``Billing_Tier`` column.
+    """
+    groups = prior_revenue(shipper_service, count_rows=True).select(
+        BID, GRP, "PriorGrossRevenue", "PriorNetRevenue", "shipper_rows"
+    )
+    lines = service_group.join(target_columns(target_price), on=[BID, GRP], how="left").join(
+        groups, on=[BID, GRP], how="left"
     )
+    copies = F.coalesce(F.col("shipper_rows"), F.lit(1)).cast("bigint").alias(LINE_COPIES)
+    return friendly_line_columns(lines, (copies,))

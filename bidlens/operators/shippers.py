@@ -25,14 +25,18 @@ def shipper_list_revenue(shipper_service: DataFrame) -> DataFrame:
     return shipper_service.groupBy(BID, ACCOUNT).agg(F.sum(rev).alias("LIST_REV"))
 
 
-def prior_revenue(shipper_service: DataFrame) -> DataFrame:
-    """Per (bid, group): quarterly prior gross and net revenue and their weekly values."""
+def prior_revenue(shipper_service: DataFrame, count_rows: bool = False) -> DataFrame:
+    """Per (bid, group): quarterly prior gross and net revenue and their
+    weekly values. ``count_rows=True`` adds ``shipper_rows``, the number of
+    shipper rows of the group, from the same aggregate."""
     qty = nan_to_null("SHR_PJT_WVL_QY")
+    counted = [F.count(F.lit(1)).alias("shipper_rows")] if count_rows else []
     return (
         shipper_service.groupBy(BID, GRP)
         .agg(
             F.sum(qty * nan_to_null("SHR_PRR_GRS_RVN_A")).alias("PRIOR_GRS_REV"),
             F.sum(qty * nan_to_null("SHR_PRR_NET_RVN_A")).alias("PRIOR_NET_REV"),
+            *counted,
         )
         .withColumns(
             {

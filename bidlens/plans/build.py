@@ -16,6 +16,7 @@ from bidlens.operators import bids as bid_ops
 from bidlens.operators import cleaning, headers, inferred, products, services
 from bidlens.settings import DEFAULT_THRESHOLDS, WEIGHT_BANDS, ZONES, Thresholds
 from bidlens.sources.readers import read_table, restrict_to_bids
+from bidlens.sources.schemas import BID, GRP
 
 ZONE_MIX_COLUMNS = tuple(f"{band}_lbs_pct" for band, _ in WEIGHT_BANDS) + tuple(f"{z}_pct" for z in ZONES)
 PRODUCT_PLACEHOLDERS = ("Off_Net_Rev_wkly", "Overall_Incentive", "Incentive_Freight", "Act_Rev_Wkly", "Act_Vol_Wkly")
@@ -57,21 +58,57 @@ class BidData:
         latest = cleaning.latest_status_dates(self.table("bid"))
         return cleaning.clean_bids(self.bid_table, self.thresholds, latest_status=latest)
 
+    @cached_property
+    def product_lookup(self) -> DataFrame:
+        return cleaning.product_lookup(self.table("service_product"))
+
     @cached_property
     def clean_services(self) -> DataFrame:
-        return cleaning.clean_services(self.service_table, self.table("service_product"))
+        return cleaning.clean_services(self.service_table, self.table("service_product"), lookup=self.product_lookup)
 
     @cached_property
     def line_measures(self) -> DataFrame:
+        """Measures of every service line, shipper copies included."""
         return products.line_measures(self.clean_services)
 
+    @cached_property
+    def weighted_measures(self) -> DataFrame:
+        """Measures of one line per service-group row, with ``Line_Copies``
+        saying how many service lines it stands for."""
+        lines = services.weighted_service_lines(
+            self.table("service_group"), self.table("shipper_service"), self.table("target_price")
+        )
+        clean = cleaning.clean_services(lines, self.table("service_product"), lookup=self.product_lookup)
+        return products.line_measures(clean, carry=("Competitor", services.LINE_COPIES))
+
+    @cached_property
+    def group_products(self) -> DataFrame:
+        """(BidNumber, SVC_GRP_NR, Product) per service-group row with a reliable product."""
+        rows = self.table("service_group").select(
+            F.col(BID).alias("BidNumber"),
+            GRP,
+            F.col("SVC_TYP_CD").alias("SVM_TYP_CD"),
+            "MVM_DRC_CD",
+            "SVC_FEA_TYP_CD",
+        )
+        mapped = cleaning.drop_unmapped_products(
+            cleaning.drop_unreliable_products(cleaning.attach_product(rows, self.product_lookup))
+        )
+        return mapped.select("BidNumber", GRP, "Product")
+
+    @cached_property
+    def product_tiers(self) -> DataFrame:
+        return products.product_billing_tier_by_group(self.group_products, self.table("shipper_service"))
+
     @cached_property
     def product_sums(self) -> DataFrame:
-        return products.product_sums(self.line_measures)
+        return products.product_sums(self.weighted_measures, weight=services.LINE_COPIES)
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return products.product_features(self.clean_services, self.thresholds)
+        return products.product_features(
+            self.weighted_measures, self.thresholds, weight=services.LINE_COPIES, tiers=self.product_tiers
+        )
 
     @cached_property
     def bid_features(self) -> DataFrame:

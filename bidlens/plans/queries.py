@@ -17,6 +17,7 @@ from bidlens.plans import build
 from bidlens.plans.build import BidData, impute_prior_incentive_column
 from bidlens.sources import readers, snapshot, storage
 from bidlens.streaming import publish_stream
+from bidlens.operators.services import LINE_COPIES
 from bidlens.sources.schemas import BID
 
 PRODUCT_KEYS = ["BidNumber", "Product"]
@@ -101,7 +102,7 @@ def weekly_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly line measures summed per bid and product."""
-    return products.product_rollup(_data(spark, folder).line_measures)
+    return products.product_rollup(_data(spark, folder).weighted_measures, weight=LINE_COPIES)
 
 
 def product_weighted_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +112,12 @@ def product_weighted_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_major_competitor(spark: SparkSession, folder: str) -> DataFrame:
     """The competitor with the most weekly list revenue per bid and product."""
-    return products.product_major_competitor(_data(spark, folder).line_measures)
+    return products.product_major_competitor(_data(spark, folder).weighted_measures, weight=LINE_COPIES)
 
 
 def product_billing_tier(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent billing tier per bid and product."""
-    return products.product_billing_tier(_data(spark, folder).line_measures)
+    return _data(spark, folder).product_tiers
 
 
 def mode_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +275,8 @@ def zone_weight_mix(spark: SparkSession, folder: str) -> DataFrame:
 def incentive_cap_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Cap on the offered incentive per bid and product from its revenue band."""
     d = _data(spark, folder)
-    return inferred.incentive_cap_lookup(products.product_rollup(d.line_measures), d.incentive_cap)
+    rollup = products.product_rollup(d.weighted_measures, weight=LINE_COPIES)
+    return inferred.incentive_cap_lookup(rollup, d.incentive_cap)
 
 
 def accessorial_incentive(spark: SparkSession, folder: str) -> DataFrame:

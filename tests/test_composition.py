@@ -1,11 +1,12 @@
 """The one-pass builds agree with the plain compositions they replace.
 
-The product features aggregate the lines once (winner over the known
-competitor names, tier mode and sums together), and the master table takes
-the bid-level columns as windows over each bid's product rows. Each is
-checked here against the straightforward version built from the separately
-tested pieces: per-competitor sums then an arg-max, and a join of the
-product rows with the bid feature table.
+The product features aggregate one line per service-group row, weighted by
+its number of shipper copies, with the tier mode from per-group tier counts;
+the master table takes the bid-level columns as windows over each bid's
+product rows. Each is checked here against the straightforward version:
+aggregating the service lines with every shipper copy built, per-competitor
+sums then an arg-max, and a join of the product rows with the bid feature
+table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from bidlens.operators import bids as bid_ops
 from bidlens.operators import cleaning
 from bidlens.operators import products
 from bidlens.plans import build
+from bidlens.operators.services import LINE_COPIES
 from bidlens.plans.build import BidData
 
 from compare import assert_same_frames
@@ -37,6 +39,21 @@ def test_product_winner_and_tier_match_separate_aggregates(data):
     assert assert_same_frames(one_pass, separate) > 0
 
 
+def test_weighted_product_features_equal_features_of_all_copies(data):
+    from_copies = products.product_features(data.line_measures)
+    assert assert_same_frames(data.product_features, from_copies) > 0
+
+
+def test_weighted_rollup_equals_rollup_of_all_copies(data):
+    weighted = products.product_rollup(data.weighted_measures, weight=LINE_COPIES)
+    assert assert_same_frames(weighted, products.product_rollup(data.line_measures)) > 0
+
+
+def test_weighted_lines_stand_for_every_service_line(data):
+    copies = data.weighted_measures.agg(F.sum(LINE_COPIES)).first()[0]
+    assert copies == data.line_measures.count()
+
+
 def test_bid_winner_matches_two_level_aggregate(data):
     summary = bid_ops.bid_summary(data.product_features).select("BidNumber", "Major_Competitor")
     two_level = bid_ops.bid_major_competitor(data.product_features).select("BidNumber", "Major_Competitor")
