@@ -125,3 +125,44 @@ def publish_incentives(
     matched = match_accessorials(acy, accessorial)
     updates = incentive_updates(response, accessorial, rollout, with_count=False)
     return apply_updates(cells, updates), matched
+
+
+def write_back_changes(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """The incentive cells that a write-back changes, for review before a
+    rollout: each 'P' cell with an update whose values differ from the
+    update (NULL-safe), with its current and its new values. Repeated cells
+    stay repeated. Updates are one row per (bid, group), so the join never
+    multiplies cells."""
+    upd = updates.select(BID, GRP, *[F.col(p).alias(f"New_{v}") for p, v in zip(PRICES, CELL_VALUES)])
+    priced = cells.filter(F.col("NCV_DTR_DAT_TYP_CD") == PRICED_CELL_TYPE)
+    joined = priced.join(upd, on=[BID, GRP], how="inner")
+    changed = None
+    for v in CELL_VALUES:
+        differs = ~F.col(v).eqNullSafe(F.col(f"New_{v}"))
+        changed = differs if changed is None else changed | differs
+    return joined.filter(changed).select(BID, GRP, *CELL_VALUES, *[f"New_{v}" for v in CELL_VALUES])
+
+
+def accessorial_match_summary(acy_lines: DataFrame, accessorial: DataFrame) -> DataFrame:
+    """Per bid with accessorial lines: how many lines there are and how many
+    match the accessorial rows of exactly one service group, of several, or
+    of none (six codes equal, NULL equal to NULL).
+
+    Lines and accessorial rows are each reduced to one row per (bid, six
+    codes) first, with the line count and the number of distinct groups.
+    The join of the two reduced sides then gives every line's match count
+    without pairing lines with accessorial rows.
+    """
+    lines = acy_lines.groupBy(BID, *ACCESSORIAL_CODES).agg(F.count(F.lit(1)).alias("_lines"))
+    groups = accessorial.groupBy(BID, *ACCESSORIAL_CODES).agg(F.count_distinct(GRP).alias("_groups"))
+    cond = [lines[BID] == groups[BID]] + [lines[c].eqNullSafe(groups[c]) for c in ACCESSORIAL_CODES]
+    joined = lines.join(groups, on=cond, how="left").select(
+        lines[BID].alias(BID), "_lines", F.coalesce(groups["_groups"], F.lit(0)).alias("_groups")
+    )
+    g = F.col("_groups")
+    return joined.groupBy(BID).agg(
+        F.sum("_lines").alias("accessorial_lines"),
+        F.coalesce(F.sum(F.when(g == 1, F.col("_lines"))), F.lit(0)).alias("one_group"),
+        F.coalesce(F.sum(F.when(g > 1, F.col("_lines"))), F.lit(0)).alias("several_groups"),
+        F.coalesce(F.sum(F.when(g == 0, F.col("_lines"))), F.lit(0)).alias("no_group"),
+    )

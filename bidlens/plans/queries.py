@@ -325,6 +325,20 @@ def match_accessorials(spark: SparkSession, folder: str) -> DataFrame:
     return publish.match_accessorials(acy, d.accessorial)
 
 
+def write_back_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incentive cells the write-back would change, with current and new values."""
+    d = _data(spark, folder)
+    updates = publish.incentive_updates(d.response, d.accessorial, with_count=False)
+    return publish.write_back_changes(d.incentive_cell, updates)
+
+
+def accessorial_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rollout bid: accessorial lines matched to one, several or no group."""
+    d = _data(spark, folder)
+    acy, _ = publish.split_accessorials(publish.rollout_gate(d.response))
+    return publish.accessorial_match_summary(acy, d.accessorial)
+
+
 # ------------------------------------------------------------ jobs that write
 
 

@@ -587,6 +587,34 @@ SELECT c.NVP_BID_NR, c.SVC_GRP_NR, c.NCV_DTR_DAT_TYP_CD,
 FROM incentive_cell c LEFT JOIN w ON w.NVP_BID_NR = c.NVP_BID_NR AND w.SVC_GRP_NR = c.SVC_GRP_NR
 """
 
+WRITE_BACK_CHANGES = f"""
+WITH {_CANDIDATES},
+w AS (SELECT NVP_BID_NR, SVC_GRP_NR, i, lo, hi FROM ranked WHERE k = 1)
+SELECT c.NVP_BID_NR, c.SVC_GRP_NR, c.RCM_NCV_QY, c.NCV_MIN_QY, c.NCV_MAX_QY,
+       w.i AS New_RCM_NCV_QY, w.lo AS New_NCV_MIN_QY, w.hi AS New_NCV_MAX_QY
+FROM incentive_cell c JOIN w ON w.NVP_BID_NR = c.NVP_BID_NR AND w.SVC_GRP_NR = c.SVC_GRP_NR
+WHERE c.NCV_DTR_DAT_TYP_CD = 'P'
+  AND (c.RCM_NCV_QY IS DISTINCT FROM w.i OR c.NCV_MIN_QY IS DISTINCT FROM w.lo OR c.NCV_MAX_QY IS DISTINCT FROM w.hi)
+"""
+
+ACCESSORIAL_MATCH_SUMMARY = """
+WITH l AS (SELECT * FROM response WHERE Product_Mode = 'ACY' AND right(NVP_BID_NR, 1) = '1'),
+m AS (
+  SELECT l.NVP_BID_NR,
+         (SELECT count(DISTINCT a.SVC_GRP_NR) FROM accessorial a
+           WHERE a.NVP_BID_NR = l.NVP_BID_NR
+             AND a.MVM_DRC_CD IS NOT DISTINCT FROM l.MVM_DRC_CD AND a.SVC_FEA_TYP_CD IS NOT DISTINCT FROM l.SVC_FEA_TYP_CD
+             AND a.SVM_TYP_CD IS NOT DISTINCT FROM l.SVM_TYP_CD AND a.ASY_SVC_TYP_CD IS NOT DISTINCT FROM l.ASY_SVC_TYP_CD
+             AND a.PKG_CHA_TYP_CD IS NOT DISTINCT FROM l.PKG_CHA_TYP_CD
+             AND a.PKG_ACQ_MTH_TYP_CD IS NOT DISTINCT FROM l.PKG_ACQ_MTH_TYP_CD) AS g
+  FROM l)
+SELECT NVP_BID_NR, count(*) AS accessorial_lines,
+       count(*) FILTER (WHERE g = 1) AS one_group,
+       count(*) FILTER (WHERE g > 1) AS several_groups,
+       count(*) FILTER (WHERE g = 0) AS no_group
+FROM m GROUP BY NVP_BID_NR
+"""
+
 MATCH_ACCESSORIALS = """
 SELECT r.NVP_BID_NR, a.SVC_GRP_NR, r.MVM_DRC_CD, r.SVC_FEA_TYP_CD, r.SVM_TYP_CD, r.ASY_SVC_TYP_CD,
        r.PKG_CHA_TYP_CD, r.PKG_ACQ_MTH_TYP_CD, r.Incentive_Freight, r.Target_Low, r.Target_High
