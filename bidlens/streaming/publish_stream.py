@@ -31,11 +31,20 @@ from bidlens.settings import DEFAULT_ROLLOUT, Rollout
 from bidlens.sources.schemas import BID, GRP, SCHEMAS
 
 
-def read_response_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Response files of ``folder`` as a stream with the declared schema."""
+def read_response_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    max_files: int | None = None,
+    recursive: bool = False,
+) -> DataFrame:
+    """Response files of ``folder`` as a stream with the declared schema;
+    ``recursive`` also takes files of its sub-folders (e.g. one per day)."""
     reader = spark.readStream.schema(SCHEMAS["response"]).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 
