@@ -1,7 +1,8 @@
 """Loading a folder of CSV files into tables named after the files.
 
-Each ``*.csv`` file of the folder becomes the table named by its file name
-up to the first dot (``incentive_cap.v2.csv`` loads ``incentive_cap``) and
+Each ``*.csv`` entry of the folder (a file, or a folder of part files as
+Spark writes them) becomes the table named by its name up to the first dot
+(``incentive_cap.v2.csv`` loads ``incentive_cap``) and
 replaces any earlier table of that name in the target folder. Columns keep
 their header names; tables with a declared schema get their declared types,
 others are typed by inference. No row-index column is added.
@@ -12,21 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.sources.readers import csv_reader
 from bidlens.sources.schemas import SCHEMAS
 
 
-def csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the CSV files directly inside ``folder``, sorted. Only file
-    metadata is listed; the binary-file source skips the contents when the
-    content column is not selected."""
+def csv_entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(table name, path) of each CSV entry directly inside ``folder``,
+    sorted by entry name. An entry is a file ending in ``.csv``, or a folder
+    ending in ``.csv`` that holds the part files Spark's CSV writer makes.
+    Only file paths are listed: the binary-file source skips the contents
+    when the content column is not selected, and hidden files (``_SUCCESS``,
+    ``.crc``) are never listed."""
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
+        .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path")
     )
-    return sorted(r["path"] for r in listing.collect())
+    base = folder.rstrip("/")
+    entries = set()
+    for row in listing.collect():
+        path = row["path"]
+        at = path.find(base + "/")
+        if at < 0:
+            raise ValueError(f"{path} is not inside {folder}")
+        top = path[at + len(base) + 1 :].split("/", 1)[0]
+        if top.endswith(".csv"):
+            entries.add(top)
+    return [(table_name_of(entry), f"{base}/{entry}") for entry in sorted(entries)]
 
 
 def table_name_of(path: str) -> str:
@@ -36,9 +51,7 @@ def table_name_of(path: str) -> str:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A headed CSV file; declared tables are read as text and cast by
     header name, other tables are typed by inference."""
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    )
+    reader = csv_reader(spark)
     schema = SCHEMAS.get(name)
     if schema is not None:
         raw = reader.option("inferSchema", False).csv(path)
@@ -52,8 +65,7 @@ def ingest_csv_directory(spark: SparkSession, folder: str, target: str) -> DataF
     and returns (table_name, row_count) per loaded table, counted from the
     written table. Loading the same folder twice leaves the same tables."""
     loaded: dict[str, str] = {}
-    for path in csv_files(spark, folder):
-        name = table_name_of(path)
+    for name, path in csv_entries(spark, folder):
         out = f"{target.rstrip('/')}/{name}"
         read_csv_table(spark, path, name).write.mode("overwrite").parquet(out)
         loaded[name] = out

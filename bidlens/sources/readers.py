@@ -110,6 +110,22 @@ def scan_zone_weight(zone_weight: DataFrame, bids=None) -> DataFrame:
     )
 
 
+# Marker of a missing CSV value that no text uses. With it, an unquoted empty
+# field reads as NULL while a quoted empty field ("") stays an empty text.
+CSV_NULL_MARKER = "\u0001"
+
+
+def csv_reader(spark: SparkSession):
+    """Reader of headed CSV that keeps text byte for byte: no trimming, and
+    empty text apart from a missing value."""
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL_MARKER)
+    )
+
+
 def scan_csv_lookup(spark: SparkSession, path: str, name: str = "service_product") -> DataFrame:
     """A headed, comma-separated lookup file read with the declared schema.
 
@@ -117,13 +133,7 @@ def scan_csv_lookup(spark: SparkSession, path: str, name: str = "service_product
     matter. Text is kept byte for byte (no trimming). A missing file raises.
     """
     schema = SCHEMAS[name]
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    raw = csv_reader(spark).option("inferSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"lookup {path} lacks columns {missing}")
