@@ -174,14 +174,23 @@ def accessorial_incentive(measures: DataFrame, breaks: DataFrame) -> DataFrame:
 
 def accessorial_type_share(response: DataFrame, accessorial: DataFrame) -> DataFrame:
     """Per bid and accessorial type offered on the bid: the share of the bid's
-    priced accessorial lines that are of that type (0 when none are)."""
+    priced accessorial lines that are of that type (0 when none are; NULL
+    when the bid has no priced accessorial lines).
+
+    The lines are read once and counted per (bid, type). A full join with the
+    offered types keeps every counted type, so the bid total is a window sum
+    over the bid's rows, which number at most the accessorial types.
+    """
     acy = response.filter(F.col("Product_Mode") == ACCESSORIAL_MODE)
     lines = acy.groupBy(BID, F.col("ASY_SVC_TYP_CD").alias("Type")).agg(F.count(F.lit(1)).alias("_n"))
-    totals = acy.groupBy(BID).agg(F.count(F.lit(1)).alias("_total"))
-    offered = accessorial.select(BID, F.col("ASY_SVC_TYP_CD").alias("Type")).distinct()
+    offered = accessorial.select(BID, F.col("ASY_SVC_TYP_CD").alias("Type")).distinct().withColumn(
+        "_offered", F.lit(True)
+    )
+    both = offered.join(lines, on=[BID, "Type"], how="full")
+    total = F.sum("_n").over(Window.partitionBy(BID))
     return (
-        offered.join(lines, on=[BID, "Type"], how="left")
-        .join(totals, on=BID, how="left")
+        both.withColumn("_total", total)
+        .filter(F.col("_offered"))
         .select(BID, "Type", safe_div(F.coalesce(F.col("_n"), F.lit(0)).cast("double"), "_total").alias("measure"))
     )
 
