@@ -234,11 +234,15 @@ def bid_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_prior_incentive(spark: SparkSession, folder: str) -> DataFrame:
     """Product prior incentive with conversion bids' gaps set to 0, beside
-    the bid-level value as computed."""
+    the bid-level value as computed. The bid value is a window over the
+    bid's product rows, so the product features are built once."""
     d = _data(spark, folder)
-    prod = d.product_features.select(*PRODUCT_KEYS, "Prior_Incentive")
-    bid_ratio = bid_ops.bid_revenue_ratios(d.product_features).select(
-        "BidNumber", F.col("Prior_Incentive").alias("Bid_Prior_Incentive")
+    with_bid = bid_ops.with_bid_summary(d.product_features, d.thresholds)
+    prod = with_bid.select(
+        "BidNumber",
+        F.col("_product.Product").alias("Product"),
+        F.col("_product.Prior_Incentive").alias("Prior_Incentive"),
+        F.col("Prior_Incentive").alias("Bid_Prior_Incentive"),
     )
     reasons = d.clean_bids.groupBy("BidNumber").agg(
         F.when(
@@ -247,7 +251,7 @@ def impute_prior_incentive(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.min("Request_Reason_Descr"))
         .alias("Bid_Request_Reason_Descr")
     )
-    joined = prod.join(bid_ratio, on="BidNumber", how="left").join(reasons, on="BidNumber", how="left")
+    joined = prod.join(reasons, on="BidNumber", how="left")
     return impute_prior_incentive_column(joined).select(
         *PRODUCT_KEYS, "Prior_Incentive", "Bid_Prior_Incentive", "Bid_Request_Reason_Descr"
     )
