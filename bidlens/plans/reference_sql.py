@@ -8,6 +8,8 @@ not speed. ``nn(x)`` spells out the rule that NaN counts as a missing value.
 
 from __future__ import annotations
 
+from bidlens.settings import ACCESSORIAL_BREAKS
+
 
 def nn(x: str) -> str:
     return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
@@ -587,6 +589,27 @@ SELECT c.NVP_BID_NR, c.SVC_GRP_NR, c.NCV_DTR_DAT_TYP_CD,
 FROM incentive_cell c LEFT JOIN w ON w.NVP_BID_NR = c.NVP_BID_NR AND w.SVC_GRP_NR = c.SVC_GRP_NR
 """
 
+_BREAK_ROWS = ", ".join(f"('{t}', {b!r}, {i!r})" for t, b, i in ACCESSORIAL_BREAKS)
+
+ACCESSORIAL_INCENTIVE = f"""
+WITH acy AS (SELECT * FROM response WHERE Product_Mode = 'ACY'),
+n AS (SELECT NVP_BID_NR, ASY_SVC_TYP_CD AS Type, count(*) AS n FROM acy GROUP BY 1, 2),
+t AS (SELECT NVP_BID_NR, count(*) AS total FROM acy GROUP BY 1),
+offered AS (SELECT DISTINCT NVP_BID_NR, ASY_SVC_TYP_CD AS Type FROM accessorial),
+m AS (
+  SELECT o.NVP_BID_NR, o.Type, CAST(coalesce(n.n, 0) AS DOUBLE) / t.total AS measure
+  FROM offered o
+  LEFT JOIN n ON n.NVP_BID_NR = o.NVP_BID_NR AND n.Type = o.Type
+  LEFT JOIN t ON t.NVP_BID_NR = o.NVP_BID_NR),
+b(Type, Breaks, Incentive) AS (VALUES {_BREAK_ROWS})
+SELECT m.NVP_BID_NR, m.Type, m.measure,
+       (SELECT max(b.Breaks) FROM b WHERE b.Type = m.Type AND b.Breaks <= m.measure) AS Break,
+       CASE WHEN m.measure IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE b.Type = m.Type) THEN NULL
+            ELSE coalesce((SELECT b.Incentive FROM b WHERE b.Type = m.Type AND b.Breaks <= m.measure
+                           ORDER BY b.Breaks DESC LIMIT 1), 0.0) END AS Incentive
+FROM m
+"""
+
 WRITE_BACK_CHANGES = f"""
 WITH {_CANDIDATES},
 w AS (SELECT NVP_BID_NR, SVC_GRP_NR, i, lo, hi FROM ranked WHERE k = 1)

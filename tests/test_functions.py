@@ -25,6 +25,7 @@ from bidlens.functions import (
 )
 from bidlens.operators.cleaning import request_reason, win_flag
 from bidlens.operators.headers import decode_category
+from bidlens.operators.inferred import accessorial_breaks, accessorial_incentive
 from bidlens.sources.readers import weight_in_pounds
 
 
@@ -153,3 +154,29 @@ def test_code_decoding(spark):
 def test_strip_outer_whitespace(spark):
     df = spark.createDataFrame([("  FedEx\t",), ("\nOther \r\n",), ("a b",), (None,)], "t string")
     assert [r[0] for r in df.select(strip_outer_whitespace("t")).collect()] == ["FedEx", "Other", "a b", None]
+
+
+def test_accessorial_incentive_takes_the_greatest_break_at_or_below(spark):
+    breaks = accessorial_breaks(spark, [("RES", 0.1, 0.0), ("RES", 0.27, 0.25), ("RES", 0.35, 0.5)])
+    measures = spark.createDataFrame(
+        [
+            ("B1", "RES", 0.05),
+            ("B2", "RES", 0.1),
+            ("B3", "RES", 0.3),
+            ("B4", "RES", 0.35),
+            ("B5", "RES", 9.0),
+            ("B6", "RES", None),
+            ("B7", "XYZ", 0.3),
+        ],
+        "NVP_BID_NR string, Type string, measure double",
+    )
+    got = {r.NVP_BID_NR: (r.Break, r.Incentive) for r in accessorial_incentive(measures, breaks).collect()}
+    assert got == {
+        "B1": (None, 0.0),
+        "B2": (0.1, 0.0),
+        "B3": (0.27, 0.25),
+        "B4": (0.35, 0.5),
+        "B5": (0.35, 0.5),
+        "B6": (None, None),
+        "B7": (None, None),
+    }
