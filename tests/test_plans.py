@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.operators import products
 from bidlens.plans import build
@@ -85,3 +86,15 @@ def test_master_reads_each_line_table_a_bounded_number_of_times(spark, sf001):
 def test_product_features_equal_under_skew_settings(spark, odd_dir, skew_settings):
     data = BidData(spark, odd_dir)
     assert assert_same_frames(data.product_features, products.product_features(data.line_measures)) > 0
+
+
+def test_a_run_over_some_bids_equals_the_full_run_restricted_to_them(spark, odd_dir):
+    full = build.master_table(BidData(spark, odd_dir))
+    bids = [r[0] for r in full.select("BidNumber").distinct().orderBy("BidNumber").limit(3).collect()]
+    hot = full.groupBy("BidNumber").count().orderBy(F.desc("count"), "BidNumber").first()[0]
+    chosen = sorted(set(bids + [hot]))
+    expected = full.filter(F.col("BidNumber").isin(chosen))
+    by_list = build.master_table(BidData(spark, odd_dir, bids=chosen))
+    by_frame = build.master_table(BidData(spark, odd_dir, bids=spark.createDataFrame([(b,) for b in chosen], [BID])))
+    assert assert_same_frames(by_list, expected) > 0
+    assert assert_same_frames(by_frame, expected) > 0
