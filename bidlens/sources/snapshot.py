@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.sources.readers import read_table, restrict_to_bids, scan_target_prices, scan_zone_weight
-from bidlens.sources.schemas import BID, EXTRACT_TABLES
+from bidlens.sources.schemas import BID, EXTRACT_TABLES, GRP
 
 
 def extract_tables(spark: SparkSession, folder: str, bids=None) -> dict[str, DataFrame]:
@@ -38,9 +38,17 @@ def snapshot_path(snapshot: str, name: str) -> str:
 
 
 def write_snapshot(tables: dict[str, DataFrame], snapshot: str) -> None:
-    """Writes each table to its own folder, replacing an earlier copy."""
+    """Writes each table to its own folder, replacing an earlier copy.
+
+    Within each write task the rows are sorted by bid (and group), so every
+    Parquet row group covers a narrow range of bids and a later read
+    filtered to some bids skips most row groups by their statistics. The
+    sort is local to each task (no shuffle) and spills to disk when large.
+    """
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(snapshot_path(snapshot, name))
+        keys = [c for c in (BID, GRP) if c in df.columns]
+        ordered = df.sortWithinPartitions(*keys) if keys else df
+        ordered.write.mode("overwrite").parquet(snapshot_path(snapshot, name))
 
 
 def read_snapshot(spark: SparkSession, snapshot: str, names=EXTRACT_TABLES) -> dict[str, DataFrame]:
