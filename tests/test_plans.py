@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import products
-from bidlens.plans import build
+from bidlens.plans import build, queries, reference_sql
 from bidlens.plans.build import BidData
+from bidlens.sources import storage
 from bidlens.sources.schemas import BID, GRP
 
-from compare import assert_same_frames, same_rows
+from compare import TABLES, assert_same_frames, assert_same_rows, same_rows
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -98,3 +99,42 @@ def test_a_run_over_some_bids_equals_the_full_run_restricted_to_them(spark, odd_
     by_frame = build.master_table(BidData(spark, odd_dir, bids=spark.createDataFrame([(b,) for b in chosen], [BID])))
     assert assert_same_frames(by_list, expected) > 0
     assert assert_same_frames(by_frame, expected) > 0
+
+
+# Tables whose rows are copied under new group numbers for the hot bid.
+GROUP_TABLES = ("service_group", "shipper_service", "target_price", "zone_weight", "incentive_cell", "ceiling_service")
+
+SKEW_CASES = (
+    ("product_rollup", "PRODUCT_ROLLUP"),
+    ("product_billing_tier", "PRODUCT_BILLING_TIER"),
+    ("bid_major_competitor", "BID_MAJOR_COMPETITOR"),
+    ("zone_weight_mix", "ZONE_WEIGHT_MIX"),
+    ("top_accounts", "TOP_ACCOUNTS"),
+    ("ceiling_incentives", "CEILING_INCENTIVES"),
+)
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, odd_dir):
+    """The odd tables with the busiest bid's groups copied under 30 new group
+    numbers, so that one bid holds most of the line rows. Derived with Spark."""
+    out = storage.run_folder(spark, "skewed-tables")
+    groups = spark.read.parquet(f"{odd_dir}/service_group.parquet")
+    hot = groups.groupBy(BID).count().orderBy(F.desc("count"), BID).first()[0]
+    for table in TABLES:
+        df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        if table in GROUP_TABLES:
+            copies = (
+                df.filter(F.col(BID) == hot)
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+                .withColumn(GRP, F.concat(F.col(GRP), F.lit("-"), F.col("_copy").cast("string")))
+                .drop("_copy")
+            )
+            df = df.unionByName(copies)
+        df.write.parquet(f"{out}/{table}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("name,sql", SKEW_CASES, ids=[c[0] for c in SKEW_CASES])
+def test_jobs_hold_when_one_bid_holds_most_rows(spark, skewed_dir, skew_settings, name, sql):
+    assert_same_rows(getattr(queries, name)(spark, skewed_dir), skewed_dir, getattr(reference_sql, sql))
