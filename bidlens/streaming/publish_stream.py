@@ -67,12 +67,17 @@ def start_winner_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the stream that appends each batch's updated winners to
-    ``winners_path``. Appending is safe to replay because readers take the
-    maximum per group."""
+    ``winners_path``, which is first created empty with its schema.
+    Appending is safe to replay because readers take the maximum per
+    group."""
+
+    spark = response.sparkSession
+    winners_schema = f"{BID} string, {GRP} string, " + ", ".join(f"{p} double" for p in PRICES) + ", batch_id bigint"
+    spark.createDataFrame([], winners_schema).write.mode("append").parquet(winners_path)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(BID, GRP, *[F.col(f"_best.{p}").alias(p) for p in PRICES]).withColumn(
-            "batch_id", F.lit(batch_id)
+            "batch_id", F.lit(batch_id).cast("bigint")
         ).write.mode("append").parquet(winners_path)
 
     writer = (
@@ -94,11 +99,6 @@ def current_winners(spark: SparkSession, winners_path: str) -> DataFrame:
 
 
 def publish_from_winners(spark: SparkSession, cells: DataFrame, winners_path: str) -> DataFrame:
-    """Next state of the incentive table from the streamed winners."""
-    try:
-        winners = current_winners(spark, winners_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        winners = spark.createDataFrame([], f"{BID} string, {GRP} string, " + ", ".join(f"{p} double" for p in PRICES))
-    return apply_updates(cells, winners)
+    """Next state of the incentive table from the streamed winners. The
+    winners table exists (empty) from the moment the stream starts."""
+    return apply_updates(cells, current_winners(spark, winners_path))
