@@ -16,12 +16,11 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = (
+        sc.getCheckpointDir()
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+    )
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
