@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from bidlens.sources import storage
 from bidlens.sources.ingest import csv_entries, ingest_csv_directory
+from bidlens.sources.jdbc import apply_declared_schema
 from bidlens.sources.readers import scan_csv_lookup
 
 LOOKUP_ROWS = [
@@ -67,3 +68,15 @@ def test_ingest_names_tables_by_entry_and_ignores_other_files(spark):
     assert dict((f.name, f.dataType.simpleString()) for f in loaded_caps.schema)["Off_Inc_Cap"] == "double"
     assert sorted(tuple(r) for r in loaded_caps.collect()) == sorted(tuple(r) for r in caps.collect())
     assert "_c0" not in spark.read.parquet(f"{target}/service_product").columns
+
+
+def test_declared_schema_is_applied_by_name_ignoring_case(spark):
+    raw = spark.createDataFrame(
+        [("x", "GND", "1", "A", "GND_Com")], "extra string, SVM_TYP_CD string, mvm_drc_cd string, SVC_FEA_TYP_CD string, PRODUCT string"
+    )
+    got = apply_declared_schema(raw, "service_product")
+    assert got.columns == ["Product", "SVM_TYP_CD", "MVM_DRC_CD", "SVC_FEA_TYP_CD"]
+    assert tuple(got.first()) == ("GND_Com", "GND", "1", "A")
+    with pytest.raises(ValueError):
+        apply_declared_schema(raw.drop("PRODUCT"), "service_product")
+    assert apply_declared_schema(raw, "not_declared").columns == raw.columns
