@@ -31,12 +31,17 @@ class BidData:
         self.folder = folder
         self.bids = bids
         self.thresholds = thresholds
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.folder, name)
-        if name in ("service_product", "incentive_cap"):
-            return df
-        return restrict_to_bids(df, self.bids)
+        """The table ``name``, narrowed to the bids. Each table is set up
+        once (one file listing), however many stages read it."""
+        if name not in self._tables:
+            df = read_table(self.spark, self.folder, name)
+            if name not in ("service_product", "incentive_cap"):
+                df = restrict_to_bids(df, self.bids)
+            self._tables[name] = df
+        return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
