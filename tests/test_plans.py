@@ -138,3 +138,15 @@ def skewed_dir(spark, odd_dir):
 @pytest.mark.parametrize("name,sql", SKEW_CASES, ids=[c[0] for c in SKEW_CASES])
 def test_jobs_hold_when_one_bid_holds_most_rows(spark, skewed_dir, skew_settings, name, sql):
     assert_same_rows(getattr(queries, name)(spark, skewed_dir), skewed_dir, getattr(reference_sql, sql))
+
+
+def test_top_accounts_limit_each_bid_before_the_shuffle(spark, sf001):
+    df = queries.top_accounts(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "WindowGroupLimit" in _plan(df)
+
+
+def test_clean_bids_has_no_window_over_header_rows(spark, sf001):
+    df = queries.clean_bids(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "Window" not in _plan(df)
