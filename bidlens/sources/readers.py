@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from bidlens.functions import parse_decimal_text
 from bidlens.sources.schemas import BID, SCHEMAS
 
-# Lookups are broadcast only below this many rows; beyond it a shuffle join
+# Lookups are broadcast only up to this many rows (about 10 MB at the width
+# of the lookups, Spark's own broadcast threshold); beyond it a shuffle join
 # is used instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def table_path(folder: str, name: str) -> str:
