@@ -122,7 +122,10 @@ def best_of(candidates: list[tuple[str, Column, Column]]) -> Column:
     set of names needs no second aggregation.
     """
     keys = [
-        F.when(present, F.struct(score.isNull().alias("missing"), (-score).alias("neg_score"), F.lit(name).alias("value")))
+        F.when(
+            present,
+            F.struct(score.isNull().alias("missing"), (-score).alias("neg_score"), F.lit(name).alias("value")),
+        )
         for name, score, present in candidates
     ]
     key = keys[0] if len(keys) == 1 else F.least(*keys)
@@ -146,6 +149,5 @@ def named_sum_and_presence(
 
 def best_of_named(names: tuple[str, ...], prefix: str) -> Column:
     """``best_of`` over the columns that ``named_sum_and_presence`` made."""
-    return best_of(
-        [(name, F.col(f"{prefix}_sum_{name}"), F.coalesce(F.col(f"{prefix}_has_{name}"), F.lit(False))) for name in names]
-    )
+    present = {name: F.coalesce(F.col(f"{prefix}_has_{name}"), F.lit(False)) for name in names}
+    return best_of([(name, F.col(f"{prefix}_sum_{name}"), present[name]) for name in names])

@@ -136,13 +136,13 @@ def impute_prior_incentive_column(master: DataFrame, include_bid: bool = False)
     """A missing product prior incentive becomes 0 on conversion bids;
     ``include_bid=True`` fills the bid-level value the same way."""
     conversion = F.col("Bid_Request_Reason_Descr") == "CONVERSION"
-    filled = {"Prior_Incentive": F.when(F.col("Prior_Incentive").isNull() & conversion, F.lit(0.0)).otherwise(
-        F.col("Prior_Incentive")
-    )}
+
+    def fill(c: str):
+        return F.when(F.col(c).isNull() & conversion, F.lit(0.0)).otherwise(F.col(c))
+
+    filled = {"Prior_Incentive": fill("Prior_Incentive")}
     if include_bid:
-        filled["Bid_Prior_Incentive"] = F.when(F.col("Bid_Prior_Incentive").isNull() & conversion, F.lit(0.0)).otherwise(
-            F.col("Bid_Prior_Incentive")
-        )
+        filled["Bid_Prior_Incentive"] = fill("Bid_Prior_Incentive")
     return master.withColumns(filled)
 
 

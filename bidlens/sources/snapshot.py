@@ -62,7 +62,10 @@ def validate_extract(tables: dict[str, DataFrame]) -> DataFrame:
     without a cross join."""
     counts = reduce(
         DataFrame.unionByName,
-        [df.groupBy(BID).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(n)) for n, df in tables.items()],
+        [
+            df.groupBy(BID).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(n))
+            for n, df in tables.items()
+        ],
     )
     bids = tables["bid"].select(BID).distinct()
     names = F.array(*[F.lit(n) for n in tables])
