@@ -103,11 +103,18 @@ def extract_bid_tables(spark: SparkSession, source: str, snapshot: str, bids=Non
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when both tables have the same columns, types and multiset of
-    rows (NULL equals NULL, NaN equals NaN). Runs as two distributed
-    ``exceptAll`` checks, never collecting the tables."""
+    rows (NULL equals NULL, NaN equals NaN).
+
+    One distributed pass: rows of ``a`` count +1 and rows of ``b`` count -1,
+    grouped by all columns (combined map-side, so repeated rows shrink
+    before the shuffle); the tables are equal when no group is left with a
+    nonzero balance. Nothing is collected."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    side = "_multiset_side"
+    tagged = a.withColumn(side, F.lit(1)).unionByName(b.withColumn(side, F.lit(-1)))
+    balance = tagged.groupBy(*a.columns).agg(F.sum(side).alias(side))
+    return balance.filter(F.col(side) != 0).isEmpty()
 
 
 def snapshot_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], snapshot: str) -> DataFrame:

@@ -29,3 +29,13 @@ def test_validation_counts_every_bid_in_every_view(spark, odd_dir):
         expected = {r[BID]: r["count"] for r in df.join(bids, on=BID, how="left_semi").groupBy(BID).count().collect()}
         assert {b: n for b, n in got.items() if n} == expected, name
         assert all((n == 0) == empty for n, empty in report.filter(F.col("table_name") == name).select("row_count", "is_empty").collect())
+
+
+def test_same_multiset_counts_repeats_and_treats_null_and_nan_as_values(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("b", None), ("c", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, v double")
+    assert snapshot.same_multiset(df, spark.createDataFrame(list(reversed(rows)), "k string, v double"))
+    assert not snapshot.same_multiset(df, spark.createDataFrame(rows[1:], "k string, v double"))
+    assert not snapshot.same_multiset(df, spark.createDataFrame(rows + [("a", 1.0)], "k string, v double"))
+    assert not snapshot.same_multiset(df, spark.createDataFrame(rows[:3] + [("c", 2.0)], "k string, v double"))
+    assert not snapshot.same_multiset(df, df.withColumn("v", F.col("v").cast("float")))
