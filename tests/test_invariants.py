@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import cleaning
+from bidlens.operators.inferred import BID_TYPE_LIST, conform_types
 from bidlens.plans import build
 from bidlens.plans.build import BidData
 from bidlens.sources.readers import broadcast_lookup
@@ -81,3 +82,12 @@ def test_lookup_is_broadcast_only_within_its_row_limit(spark):
         assert not broadcast_in_plan(broadcast_lookup(large, row_limit=10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_conforming_types_twice_equals_conforming_once(data):
+    once = conform_types(data.table("bid"))
+    assert assert_same_frames(conform_types(once), once) > 0
+    types = {f.name: f.dataType.simpleString() for f in once.schema.fields}
+    assert {n: types[n] for n, _ in BID_TYPE_LIST} == {
+        n: {"text": "string"}.get(t, t) for n, t in BID_TYPE_LIST
+    }
