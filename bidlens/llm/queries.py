@@ -6,16 +6,21 @@ returns one row for each document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import exact_dedup, line_dedup, mixing
+from bidlens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, by remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document."""
     copies = mixing.mix_copies(table(spark, folder, "documents"))
@@ -38,3 +43,32 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("fingerprint")).alias("text_sha256")
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each benchmark passage that a document holds."""
+    return decontamination.passage_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is a good one, learnt from two of three folds."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scores = quality.score(docs, quality.fit_voters(docs, labels.where(fold(3) != 1)))
+    return predictions(scores, 0.5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learnt from two of three folds."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scores = toxicity.score(docs, toxicity.fit_machine(docs, labels.where(fold(3) != 1)))
+    return predictions(scores, toxicity.THRESHOLD)
+
+
+def predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
