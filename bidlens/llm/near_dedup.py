@@ -167,7 +167,7 @@ def verified_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     )
     placed = (
         docs.select("doc_id", "text")
-        .join(members, "doc_id")
+        .join(members.hint("shuffle_hash"), "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
