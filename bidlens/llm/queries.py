@@ -6,10 +6,16 @@ returns one row for each document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
+from bidlens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality, token_counts, toxicity
+from bidlens.llm.tables import saved
+
+#: A byte-pair vocabulary of about 50,000 tokens, in the folder TOKENIZER_DIR.
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +78,28 @@ def predictions(scores: DataFrame, threshold: float) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def token_counts_by_text(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of each document, counted in the flat token blocks of the corpus."""
+    tokens = token_counts.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    blocks = saved(token_counts.write_token_blocks(table(spark, folder, "documents"), tokens), "tokens")
+    return token_counts.count_tokens(blocks, max(tokens.values()) + 1)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how much of each kind, and where."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind, _, _ in personal_data.BASE_KINDS],
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.concat("base", "secrets")).alias("spans"),
+    )

@@ -249,3 +249,15 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(of_batches, schema)
+
+
+def drop_toxic(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores as toxic. The rows stay in
+    their partitions; nothing is shuffled."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [machine.scores(texts) < threshold for texts in text_blocks(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate(clean) if clean else np.zeros(0, bool)))
+
+    return docs.mapInArrow(of_batches, docs.schema)
