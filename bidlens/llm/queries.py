@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality, token_counts, toxicity
+from bidlens.llm import decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup, personal_data
+from bidlens.llm import quality, token_counts, toxicity
 from bidlens.llm.tables import saved
 
 #: A byte-pair vocabulary of about 50,000 tokens, in the folder TOKENIZER_DIR.
@@ -103,3 +104,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.concat("base", "secrets")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of each text, learnt from six of seven folds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (fold(7) != 2).alias("training"))
+    scores, tokens = language_model.score(docs)
+    return scores.select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

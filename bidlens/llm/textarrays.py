@@ -92,7 +92,19 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def sequence_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each ``values[start:end]``, from one running sum over ``values``."""
+    """A hash of each ``values[start:end]``; starts and ends ascend. The hash
+    depends on the values alone, so long inputs are worked on in stretches."""
+    cuts = np.searchsorted(start, np.arange(0, len(values) + 1, BLOCK_BYTES)).tolist() + [len(start)]
+    out = np.zeros(len(start), np.uint64)
+    for i, j in zip(cuts, cuts[1:]):
+        if j > i:
+            first, last = start[i], end[j - 1]
+            out[i:j] = hashes_in_stretch(values[first:last], start[i:j] - first, end[i:j] - first)
+    return out
+
+
+def hashes_in_stretch(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``sequence_hashes`` from one running sum over ``values``."""
     room = 1 << len(values).bit_length()  # few different lengths, so that the powers are kept
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(BASE, room)[: len(values)], out=sums[1:])

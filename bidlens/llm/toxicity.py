@@ -40,7 +40,8 @@ ROUNDS = 12
 #: Distances from the first letter of a subsequence to the others.
 SUBSEQUENCES = ((1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 DECAY = 0.6
-FEATURES = 1 << 16
+WORDS_AT_ONCE = 50_000
+FEATURES = 1 << 15
 
 LETTER = np.zeros(256, bool)
 LETTER[97:123] = LETTER[128:] = True
@@ -100,6 +101,9 @@ def subsequences(words: Spellings) -> Iterator[tuple[np.ndarray, np.ndarray, flo
 def kernel_values(words: Spellings, weights: np.ndarray) -> np.ndarray:
     """The kernel of each word with what ``weights`` (features x columns) stand for."""
     n = len(words.bounds) - 1
+    if n > WORDS_AT_ONCE:
+        parts = [np.arange(i, min(n, i + WORDS_AT_ONCE)) for i in range(0, n, WORDS_AT_ONCE)]
+        return np.concatenate([kernel_values(pick(words, part), weights) for part in parts])
     total, norm = np.zeros((n, weights.shape[1])), np.full(n, 1e-9)
     for owner, feature, decay in subsequences(words):
         norm += np.bincount(owner, minlength=n) * decay**2
@@ -108,17 +112,14 @@ def kernel_values(words: Spellings, weights: np.ndarray) -> np.ndarray:
     return total / np.sqrt(norm)[:, None]
 
 
-def landmark_features(words: Spellings, chosen: np.ndarray) -> np.ndarray:
-    """The feature vectors of the chosen words, one in each column."""
-    n = len(words.bounds) - 1
-    column = np.full(n, -1)
-    column[chosen] = np.arange(len(chosen))
-    out, norm = np.zeros((FEATURES, len(chosen)), np.float32), np.full(n, 1e-9)
-    for owner, feature, decay in subsequences(words):
+def landmark_features(landmarks: Spellings) -> np.ndarray:
+    """The feature vectors of the landmark words, one in each column."""
+    n = len(landmarks.bounds) - 1
+    out, norm = np.zeros((FEATURES, n), np.float32), np.full(n, 1e-9)
+    for owner, feature, decay in subsequences(landmarks):
         norm += np.bincount(owner, minlength=n) * decay**2
-        mine = column[owner] >= 0
-        np.add.at(out, (feature[mine], column[owner[mine]]), decay)
-    return out / np.sqrt(norm[chosen]).astype(np.float32)
+        np.add.at(out, (feature, owner), decay)
+    return out / np.sqrt(norm).astype(np.float32)
 
 
 @dataclass
@@ -156,10 +157,10 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     suspects = np.argsort(-evidence, kind="stable")[: LANDMARKS * 2 // 3]
     common = np.argsort(-in_clean, kind="stable")[: LANDMARKS // 3]
     landmarks = np.unique(np.concatenate((suspects, common)))
-    features = landmark_features(words, landmarks)
+    features = landmark_features(pick(words, landmarks))
     values, vectors = np.linalg.eigh(features.T @ features)
     strong = values > 1e-4 * values[-1]
-    basis = features @ (vectors[:, strong] / np.sqrt(values[strong]))
+    basis = features @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
 
     y = np.where(toxic, 1.0, -1.0)
     order = np.argsort(words.text, kind="stable")
