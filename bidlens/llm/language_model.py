@@ -45,7 +45,7 @@ END_WORD = -1
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 FREQUENT_SHARE = 1 << 16
-TOKENS_IN_PART = 3_000_000
+TOKENS_IN_PART = 1_500_000
 PRIME = 1_000_003
 NO_ID = -(1 << 63)
 
@@ -231,8 +231,8 @@ def score(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> tuple[DataFrame
         order = np.argsort(known.column("key").to_numpy())
         names, counts = known.column("key").to_numpy()[order], known.column("n").to_numpy()[order]
         ids, sums = [], []
-        for own, docs, content in zip(*(asked.column(c).to_pylist() for c in ("own", "docs", "content"))):
-            docs = np.frombuffer(docs, np.int64)
+        for own, docs, content in zip(asked.column("own"), asked.column("docs"), asked.column("content")):
+            own, docs, content = own.as_py(), np.frombuffer(docs.as_buffer(), np.int64), content.as_buffer()
             if own:
                 values = np.frombuffer(content, float).reshape(-1, 4)
             else:
