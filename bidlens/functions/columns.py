@@ -18,11 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # Accepted date and timestamp texts.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Dates outside this span have no nanosecond timestamp and are treated as unknown.
 EARLIEST_DATE = "1677-09-22"
@@ -74,10 +74,7 @@ def parse_timestamp_text(c: str | Column) -> Column:
     timestamp without time zone. Other texts, impossible calendar dates and
     dates outside the supported span give NULL."""
     t = F.trim(col_(c).cast("string"))
-    parsed = (
-        F.when(t.rlike(ISO_TIMESTAMP), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(t.rlike(ISO_DATE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
-    ).cast("timestamp_ntz")
+    parsed = F.when(t.rlike(ISO_TIMESTAMP) | t.rlike(ISO_DATE), t.try_cast("timestamp_ntz"))
     day = F.to_date(parsed)
     return F.when(day.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date")), parsed)
 

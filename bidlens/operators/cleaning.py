@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from bidlens.functions import parse_decimal_text, parse_timestamp_text, strip_outer_whitespace, whole_days
 from bidlens.settings import DEFAULT_THRESHOLDS, REQUEST_REASONS, UNRELIABLE_PRODUCTS, WIN_FLAGS, Thresholds
-from bidlens.sources.readers import broadcast_lookup
 from bidlens.sources.schemas import PRODUCT_KEY
 
 DATE_COLUMNS = ("StatusDate", "ProposedDate", "InitiationDate")
@@ -112,7 +111,7 @@ def product_lookup(service_product: DataFrame) -> DataFrame:
     """The (service, direction, feature) → product lookup, one row per key
     and product. It has a fixed size and is marked for broadcast after a
     size check; prepare it once and pass it to every join that needs it."""
-    return broadcast_lookup(service_product.select(*PRODUCT_KEY, "Product").distinct())
+    return service_product.select(*PRODUCT_KEY, "Product").distinct()
 
 
 def attach_product(lines: DataFrame, lookup: DataFrame) -> DataFrame:

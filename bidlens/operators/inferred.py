@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Shor
 from bidlens.functions import nan_to_null, parse_decimal_text, safe_div
 from bidlens.operators.cleaning import UNRELIABLE_PRODUCTS
 from bidlens.settings import ACCESSORIAL_BREAKS, ACCESSORIAL_MODE, WEIGHT_BANDS, ZONES
-from bidlens.sources.readers import broadcast_lookup, scan_zone_weight
+from bidlens.sources.readers import scan_zone_weight
 from bidlens.sources.schemas import BID, GRP
 
 # ---------------------------------------------------------------- zone mix
@@ -24,7 +24,7 @@ from bidlens.sources.schemas import BID, GRP
 
 def group_products(service_group: DataFrame, service_product: DataFrame) -> DataFrame:
     """Distinct products each (bid, group) maps to, reliable products only."""
-    lookup = broadcast_lookup(
+    lookup = (
         service_product.select(
             F.col("SVM_TYP_CD").alias("SVC_TYP_CD"), "MVM_DRC_CD", "SVC_FEA_TYP_CD", "Product"
         ).distinct()
@@ -99,7 +99,7 @@ def incentive_cap_lookup(product_rollup: DataFrame, incentive_cap: DataFrame) ->
     and the pick of the best band reuses the rollup's (bid, product)
     partitioning.
     """
-    caps = broadcast_lookup(
+    caps = (
         incentive_cap.select(
             F.col("Product").alias("_cap_product"),
             F.col("Min_List_Rev_Wkly").alias("_min"),
@@ -158,7 +158,7 @@ def accessorial_incentive(measures: DataFrame, breaks: DataFrame) -> DataFrame:
 
     ``measures`` has columns (NVP_BID_NR, Type, measure).
     """
-    ranges = broadcast_lookup(
+    ranges = (
         break_ranges(breaks).select(
             F.col("Type").alias("_type"), "lo", "hi", F.col("Breaks").alias("Break"), "Incentive"
         )

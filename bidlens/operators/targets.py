@@ -1,15 +1,14 @@
 """Target prices in force for each service group.
 
-The target factor in force is the highest one of the bid. The bid maximum
-is a one-row-per-bid aggregate joined back on the bid: Spark broadcasts it
-at run time when it is small and otherwise uses a sort-merge join whose
-skewed partitions adaptive execution splits. Rows are first reduced to one
-per (bid, group, factor) so the join carries as few rows as possible.
+The target factor in force is the highest one of the bid. Each group is
+reduced to its own highest factor in one grouped pass, then groups below the
+bid's highest factor are filtered out. Spark sees that the result has one row
+per (bid, group) and drops the join where no target column is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import nan_to_null
@@ -29,11 +28,15 @@ def collapse_target_prices(target_price: DataFrame) -> DataFrame:
     maximum. Groups with only lower factors get no row, and rows with a
     NULL factor never count.
     """
-    per_factor = target_price.groupBy(BID, GRP, FACTOR).agg(
-        F.max("PND_STS_CD").alias("PND_STS_CD"),
-        *[F.max(nan_to_null(c)).alias(c) for c in PRICE_COLUMNS],
-    )
-    in_force = per_factor.join(bid_max_factor(target_price), on=BID, how="inner")
-    return in_force.filter(F.col(FACTOR) == F.col("_max_factor")).select(
-        BID, GRP, "PND_STS_CD", *PRICE_COLUMNS, F.col(FACTOR).cast("int").alias(FACTOR)
+    in_force = target_price.where(F.col(FACTOR).isNotNull())
+
+    def at_highest(column: str, value: Column) -> Column:
+        return F.max(F.struct(F.col(FACTOR), value.alias("value")))["value"].alias(column)
+
+    collapsed = in_force.groupBy(BID, GRP).agg(
+        at_highest("PND_STS_CD", F.col("PND_STS_CD")),
+        *[at_highest(c, nan_to_null(c)) for c in PRICE_COLUMNS],
+        F.max(FACTOR).cast("int").alias(FACTOR),
     )
+    highest = bid_max_factor(in_force).withColumnRenamed("_max_factor", FACTOR)
+    return collapsed.join(highest, on=[BID, FACTOR], how="left_semi").select(BID, GRP, "PND_STS_CD", *PRICE_COLUMNS, FACTOR)

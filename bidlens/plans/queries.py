@@ -358,23 +358,26 @@ def publish_incentives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/incentive_cell")
 
 
-def publish_incentives_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the response file of the folder through the incremental
-    write-back and returns the resulting incentive table."""
+def publish_incentives_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Streams the response table of the folder, one file or many, through the
+    incremental write-back and returns the resulting incentive table. A later
+    run with the same ``work`` folder resumes after the files already read."""
     d = _data(spark, folder)
-    work = storage.run_folder(spark, "incentive_stream")
-    stream = publish_stream.read_response_stream(spark, folder, file_glob="response.parquet")
+    work = work or storage.run_folder(spark, "incentive_stream")
+    stream = publish_stream.read_response_stream(spark, f"{folder}/response.parque[t]", file_glob="*.parquet")
     query = publish_stream.start_winner_stream(stream, d.accessorial, f"{work}/winners", f"{work}/checkpoint")
     query.awaitTermination()
     next_cells = publish_stream.publish_from_winners(spark, d.incentive_cell, f"{work}/winners")
-    next_cells.write.mode("errorifexists").parquet(f"{work}/incentive_cell")
+    next_cells.write.mode("overwrite").parquet(f"{work}/incentive_cell")
     return spark.read.parquet(f"{work}/incentive_cell")
 
 
-def extract_bid_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Extracts the eight views of all bids to a snapshot folder of this run
-    and returns per table its row and bid counts."""
-    return snapshot.extract_bid_tables(spark, folder, storage.run_folder(spark, "snapshot"))
+def extract_bid_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Extracts the eight views of all bids to the snapshot folder ``target``,
+    replacing an earlier snapshot there, and returns per table its row and bid
+    counts. The other jobs can start from that folder."""
+    target = target or f"{storage.checkpoint_root(spark)}/snapshot"
+    return snapshot.extract_bid_tables(spark, folder, target)
 
 
 def validate_extract(spark: SparkSession, folder: str) -> DataFrame:

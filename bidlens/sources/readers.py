@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from bidlens.functions import parse_decimal_text
 from bidlens.sources.schemas import BID, SCHEMAS
 
-# Lookups are broadcast only up to this many rows (about 10 MB at the width
-# of the lookups, Spark's own broadcast threshold); beyond it a shuffle join
-# is used instead.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -96,7 +91,7 @@ def weight_in_pounds(weight_text: str | Column = "WGT_CGY_WGY_QY", unit: str | C
     u = F.col(unit) if isinstance(unit, str) else unit
     number = parse_decimal_text(w)
     text = F.trim(w.cast("string"))
-    rounded = F.when(number.isNotNull(), text.try_cast("decimal(9,2)")).cast("double")
+    rounded = F.when(number.isNotNull(), text.try_cast("decimal(38,2)")).cast("double")
     return F.when(u == "OZ", rounded / F.lit(16.0)).otherwise(rounded)
 
 
@@ -124,6 +119,8 @@ def csv_reader(spark: SparkSession):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", CSV_NULL_MARKER)
+        .option("escape", '"')
+        .option("multiLine", True)
     )
 
 
@@ -139,15 +136,3 @@ def scan_csv_lookup(spark: SparkSession, path: str, name: str = "service_product
     if missing:
         raise ValueError(f"lookup {path} lacks columns {missing}")
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def broadcast_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks a lookup for broadcast after checking its size.
-
-    The lookups are fixed-size tables (a few hundred rows). Counting them is
-    cheap; if one ever exceeds ``row_limit`` it is joined with a shuffle
-    instead of being copied to every executor.
-    """
-    if df.count() <= row_limit:
-        return F.broadcast(df)
-    return df

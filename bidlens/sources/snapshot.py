@@ -34,7 +34,7 @@ def extract_tables(spark: SparkSession, folder: str, bids=None) -> dict[str, Dat
 
 
 def snapshot_path(snapshot: str, name: str) -> str:
-    return f"{snapshot.rstrip('/')}/{name}"
+    return f"{snapshot.rstrip('/')}/{name}.parquet"
 
 
 def write_snapshot(tables: dict[str, DataFrame], snapshot: str) -> None:

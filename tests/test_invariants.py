@@ -12,7 +12,6 @@ from bidlens.operators import cleaning
 from bidlens.operators.inferred import BID_TYPE_LIST, conform_types
 from bidlens.plans import build
 from bidlens.plans.build import BidData
-from bidlens.sources.readers import broadcast_lookup
 
 from compare import assert_same_frames
 
@@ -68,22 +67,6 @@ def test_master_plan_broadcasts_the_lookup_and_has_no_single_partition_window(sp
     assert not any("SinglePartition" in line for line in lines)
 
 
-def test_lookup_is_broadcast_only_within_its_row_limit(spark):
-    small = spark.range(10).toDF("k")
-    large = spark.range(11).toDF("k")
-    probe = spark.range(100).toDF("k")
-
-    def broadcast_in_plan(lookup) -> bool:
-        return "BroadcastHashJoin" in probe.join(lookup, "k")._jdf.queryExecution().sparkPlan().toString()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert broadcast_in_plan(broadcast_lookup(small, row_limit=10))
-        assert not broadcast_in_plan(broadcast_lookup(large, row_limit=10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_conforming_types_twice_equals_conforming_once(data):
     once = conform_types(data.table("bid"))
     assert assert_same_frames(conform_types(once), once) > 0
