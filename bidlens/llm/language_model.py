@@ -75,10 +75,8 @@ def counted(docs: DataFrame, keys_of) -> DataFrame:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(keys_of(texts), return_counts=True) for texts in text_blocks(batch.column("text"))]
-            if found:
-                keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+            for texts in text_blocks(batch.column("text")):
+                keys, counts = np.unique(keys_of(texts), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
     counts = docs.where("training").select("text").mapInArrow(of_batches, "key long, n long")
