@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Shor
 
 from bidlens.functions import nan_to_null, parse_decimal_text, safe_div
 from bidlens.operators.cleaning import UNRELIABLE_PRODUCTS
-from bidlens.settings import ACCESSORIAL_BREAKS, ACCESSORIAL_MODE, WEIGHT_BANDS, ZONES
+from bidlens.settings import ACCESSORIAL_BREAK_CODES, ACCESSORIAL_BREAKS, WEIGHT_BANDS, ZONES
 from bidlens.sources.readers import scan_zone_weight
 from bidlens.sources.schemas import BID, GRP
 
@@ -172,26 +172,21 @@ def accessorial_incentive(measures: DataFrame, breaks: DataFrame) -> DataFrame:
     return measures.join(ranges, on=cond, how="left").select(BID, "Type", "measure", "Break", "Incentive")
 
 
-def accessorial_type_share(response: DataFrame, accessorial: DataFrame) -> DataFrame:
-    """Per bid and accessorial type offered on the bid: the share of the bid's
-    priced accessorial lines that are of that type (0 when none are; NULL
-    when the bid has no priced accessorial lines).
-
-    The lines are read once and counted per (bid, type). A full join with the
-    offered types keeps every counted type, so the bid total is a window sum
-    over the bid's rows, which number at most the accessorial types.
-    """
-    acy = response.filter(F.col("Product_Mode") == ACCESSORIAL_MODE)
-    lines = acy.groupBy(BID, F.col("ASY_SVC_TYP_CD").alias("Type")).agg(F.count(F.lit(1)).alias("_n"))
-    offered = accessorial.select(BID, F.col("ASY_SVC_TYP_CD").alias("Type")).distinct().withColumn(
-        "_offered", F.lit(True)
+def accessorial_measures(accessorial: DataFrame, mix: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per bid and accessorial code (``Type``): the value that its breaks are
+    compared with. Residential lines go by the bid's residential revenue share
+    (of ``mix``), delivery-area lines by its weekly ground revenue (of
+    ``totals``). Other codes have no measure."""
+    per_bid = mix.select("BidNumber", "Dom_GND_Resi_USPS_Pct_Rev").join(
+        totals.select("BidNumber", "Mode_GND_ListRev"), "BidNumber"
+    )
+    code = F.col("ASY_SVC_TYP_CD")
+    measure = F.when(code == ACCESSORIAL_BREAK_CODES["RES"], F.col("Dom_GND_Resi_USPS_Pct_Rev")).when(
+        code == ACCESSORIAL_BREAK_CODES["GDL"], F.col("Mode_GND_ListRev")
     )
-    both = offered.join(lines, on=[BID, "Type"], how="full")
-    total = F.sum("_n").over(Window.partitionBy(BID))
-    return (
-        both.withColumn("_total", total)
-        .filter(F.col("_offered"))
-        .select(BID, "Type", safe_div(F.coalesce(F.col("_n"), F.lit(0)).cast("double"), "_total").alias("measure"))
+    offered = accessorial.select(F.col(BID).alias("BidNumber"), code).distinct()
+    return offered.join(per_bid, "BidNumber", "left").select(
+        F.col("BidNumber").alias(BID), code.alias("Type"), measure.alias("measure")
     )
 
 

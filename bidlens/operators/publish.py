@@ -20,7 +20,7 @@ so each bid is handled in parallel and no row is inserted or deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions import round3
@@ -37,10 +37,21 @@ def in_rollout(rollout: Rollout = DEFAULT_ROLLOUT, bid: str = BID) -> Column:
     return last.isin(*[str(d) for d in rollout.digits_on])
 
 
-def rollout_gate(df: DataFrame, rollout: Rollout = DEFAULT_ROLLOUT) -> DataFrame:
+def rollout_gate(df: DataFrame, rollout: Rollout | DataFrame | None = DEFAULT_ROLLOUT) -> DataFrame:
+    """The rows of bids in the rollout, which may be a table (Digit, On); all
+    rows if it is None."""
+    if rollout is None:
+        return df
+    if isinstance(rollout, DataFrame):
+        on = rollout.where("On").select(F.col("Digit").cast("string").alias("_digit"))
+        return df.join(on, F.substring(BID, -1, 1) == F.col("_digit"), "left_semi")
     return df.filter(in_rollout(rollout))
 
 
+def rollout_table(spark: SparkSession, rollout: Rollout = DEFAULT_ROLLOUT) -> DataFrame:
+    return spark.createDataFrame([(d, d in rollout.digits_on) for d in range(10)], "Digit int, On boolean")
+
+
 def split_accessorials(response: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accessorial lines, product lines); a NULL mode is a product line."""
     is_acy = F.col("Product_Mode").eqNullSafe(ACCESSORIAL_MODE)
@@ -92,7 +103,10 @@ def winning_triples(candidates: DataFrame, with_count: bool = False) -> DataFram
 
 
 def incentive_updates(
-    response: DataFrame, accessorial: DataFrame, rollout: Rollout = DEFAULT_ROLLOUT, with_count: bool = True
+    response: DataFrame,
+    accessorial: DataFrame,
+    rollout: Rollout | DataFrame | None = DEFAULT_ROLLOUT,
+    with_count: bool = True,
 ) -> DataFrame:
     """The winning rounded price triple per (bid, group) that the write-back applies."""
     _, product_lines = split_accessorials(rollout_gate(response, rollout))
@@ -117,7 +131,10 @@ def apply_updates(cells: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def publish_incentives(
-    cells: DataFrame, response: DataFrame, accessorial: DataFrame, rollout: Rollout = DEFAULT_ROLLOUT
+    cells: DataFrame,
+    response: DataFrame,
+    accessorial: DataFrame,
+    rollout: Rollout | DataFrame | None = DEFAULT_ROLLOUT,
 ) -> tuple[DataFrame, DataFrame]:
     """(next incentive table, matched accessorial lines)."""
     gated = rollout_gate(response, rollout)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
-from bidlens.operators import cleaning, headers, inferred, products, services
+from bidlens.operators import changes, cleaning, headers, inferred, products, services
 from bidlens.settings import DEFAULT_THRESHOLDS, WEIGHT_BANDS, ZONES, Thresholds
 from bidlens.sources.readers import read_table, restrict_to_bids
 from bidlens.sources.schemas import BID, GRP
@@ -24,12 +24,24 @@ PRODUCT_PLACEHOLDERS = ("Off_Net_Rev_wkly", "Overall_Incentive", "Incentive_Frei
 
 class BidData:
     """The raw bid tables and lookups of one folder, optionally narrowed to a
-    list (or DataFrame) of bids. Tables are read on first use."""
-
-    def __init__(self, spark: SparkSession, folder: str, bids=None, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    list (or DataFrame) of bids. Tables are read on first use. ``lookups`` names
+    another folder for the lookups, such as for a snapshot, which has none;
+    ``prefix`` comes before the names of the bid tables."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        bids=None,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        lookups: str | None = None,
+        prefix: str = "",
+    ):
         self.spark = spark
         self.folder = folder
         self.bids = bids
+        self.lookups = lookups or folder
+        self.prefix = prefix
         self.thresholds = thresholds
         self._tables: dict[str, DataFrame] = {}
 
@@ -37,9 +49,10 @@ class BidData:
         """The table ``name``, narrowed to the bids. Each table is set up
         once (one file listing), however many stages read it."""
         if name not in self._tables:
-            df = read_table(self.spark, self.folder, name)
-            if name not in ("service_product", "incentive_cap"):
-                df = restrict_to_bids(df, self.bids)
+            if name in ("service_product", "incentive_cap"):
+                df = read_table(self.spark, self.lookups, name)
+            else:
+                df = restrict_to_bids(read_table(self.spark, self.folder, self.prefix + name), self.bids)
             self._tables[name] = df
         return self._tables[name]
 
@@ -159,3 +172,49 @@ def master_table(data: BidData, with_zone_mix: bool = False) -> DataFrame:
     prod = product_master(data.product_features, zone_mix)
     master = bid_ops.products_with_bid_features(data.clean_bids, prod, data.thresholds)
     return impute_prior_incentive_column(master)
+
+
+def request_reasons(clean_bids: DataFrame) -> DataFrame:
+    """One request reason per bid: conversion if any of its rows says so, else
+    the smallest."""
+    conversion = F.max(F.when(F.col("Request_Reason_Descr") == "CONVERSION", F.lit(1))) == 1
+    reason = F.when(conversion, F.lit("CONVERSION")).otherwise(F.min("Request_Reason_Descr"))
+    return clean_bids.groupBy("BidNumber").agg(reason.alias("Bid_Request_Reason_Descr"))
+
+
+def open_bids(clean_bids: DataFrame) -> DataFrame:
+    """The bids that are still proposals in all their header rows."""
+    is_open = F.bool_and(F.col("Status_Updated").eqNullSafe("P"))
+    return clean_bids.groupBy(F.col("BidNumber").alias(BID)).agg(is_open.alias("_open")).where("_open").select(BID)
+
+
+PRICING_COLUMNS = (
+    "List_Rev_Wkly",
+    "Pct_Product_Rev",
+    "Prior_Incentive",
+    "Pct_New_Vol",
+    "Gross_OR_Ratio",
+    "TargetLow_Inc",
+    "TargetHigh_Inc",
+    "Comp_Incentive",
+)
+
+
+def pricing_rows(data: BidData) -> DataFrame:
+    """One row per bid and product with what the pricing of a bid looks at,
+    and the cap on the offered incentive."""
+    keys = ["BidNumber", "Product"]
+    features = data.product_features.join(request_reasons(data.clean_bids), "BidNumber", "left")
+    rows = impute_prior_incentive_column(features).select(*keys, *PRICING_COLUMNS)
+    caps = inferred.incentive_cap_lookup(data.product_sums, data.table("incentive_cap"))
+    return rows.join(caps.select(*keys, "Off_Inc_Cap"), keys, "left")
+
+
+def comparable_features(data: BidData) -> DataFrame:
+    """The bid-level features that two extracts can be compared by. They need
+    no shipper accounts, which the previous extract lacks."""
+    bids = data.table("bid")
+    accounts = bids.select(BID, F.lit(None).cast("int").alias("REG_NR"), F.lit(None).cast("int").alias("DIS_NR"))
+    table = headers.bid_table(bids, accounts, data.table("shipper_service"))
+    clean = cleaning.clean_bids(table, data.thresholds, latest_status=cleaning.latest_status_dates(bids))
+    return changes.comparable_features(clean, data.product_features, data.thresholds)

@@ -12,13 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
-from bidlens.operators import ceiling, inferred, products, publish, shippers, targets
+from bidlens.operators import (
+    ceiling,
+    changes,
+    cleaning,
+    history,
+    inferred,
+    products,
+    publish,
+    review,
+    shippers,
+    targets,
+)
 from bidlens.plans import build
 from bidlens.plans.build import BidData, impute_prior_incentive_column
 from bidlens.sources import readers, snapshot, storage
 from bidlens.streaming import publish_stream
 from bidlens.operators.services import LINE_COPIES
-from bidlens.sources.schemas import BID
+from bidlens.settings import ACCESSORIAL_BREAK_CODES, DEFAULT_ROLLOUT
+from bidlens.sources.schemas import BID, GRP, PREVIOUS, PREVIOUS_TABLES
 
 PRODUCT_KEYS = ["BidNumber", "Product"]
 
@@ -244,14 +256,7 @@ def impute_prior_incentive(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_product.Prior_Incentive").alias("Prior_Incentive"),
         F.col("Prior_Incentive").alias("Bid_Prior_Incentive"),
     )
-    reasons = d.clean_bids.groupBy("BidNumber").agg(
-        F.when(
-            F.max(F.when(F.col("Request_Reason_Descr") == "CONVERSION", F.lit(1))) == 1, F.lit("CONVERSION")
-        )
-        .otherwise(F.min("Request_Reason_Descr"))
-        .alias("Bid_Request_Reason_Descr")
-    )
-    joined = prod.join(reasons, on="BidNumber", how="left")
+    joined = prod.join(build.request_reasons(d.clean_bids), on="BidNumber", how="left")
     return impute_prior_incentive_column(joined).select(
         *PRODUCT_KEYS, "Prior_Incentive", "Bid_Prior_Incentive", "Bid_Request_Reason_Descr"
     )
@@ -284,11 +289,16 @@ def incentive_cap_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accessorial_incentive(spark: SparkSession, folder: str) -> DataFrame:
-    """Incentive per bid and accessorial type from the break table, driven
-    by the type's share of the bid's priced accessorial lines."""
+    """Incentive per bid and accessorial code: that of the greatest break at or
+    below the bid's residential share or ground revenue."""
     d = _data(spark, folder)
-    measures = inferred.accessorial_type_share(d.response, d.accessorial)
-    return inferred.accessorial_incentive(measures, inferred.accessorial_breaks(spark))
+    measures = inferred.accessorial_measures(
+        d.accessorial, bid_ops.bid_product_mix(d.product_sums), products.mode_revenue_totals(d.product_sums)
+    )
+    breaks = inferred.accessorial_breaks(spark).replace(ACCESSORIAL_BREAK_CODES, subset="Type")
+    return inferred.accessorial_incentive(measures, breaks).select(
+        BID, F.col("Type").alias("ASY_SVC_TYP_CD"), F.col("measure").alias("Measure"), "Incentive"
+    )
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,16 +353,68 @@ def accessorial_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return publish.accessorial_match_summary(acy, d.accessorial)
 
 
+def offered_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What the pricing model's prices would earn per bid and product."""
+    d = _data(spark, folder)
+    lines = cleaning.attach_product(
+        d.service_group.withColumnRenamed("SVC_TYP_CD", "SVM_TYP_CD"), d.product_lookup
+    )
+    lines = cleaning.drop_unmapped_products(cleaning.drop_unreliable_products(lines))
+    return review.offered_revenue(lines, publish.incentive_updates(d.response, d.accessorial, None, with_count=False))
+
+
+def check_priced_response(spark: SparkSession, folder: str) -> DataFrame:
+    """The priced service groups to look at before the write-back, and why."""
+    d = _data(spark, folder)
+    caps = inferred.incentive_cap_lookup(d.product_sums, d.incentive_cap)
+    group_caps = (
+        d.group_products.distinct()
+        .join(caps, PRODUCT_KEYS)
+        .groupBy(F.col("BidNumber").alias(BID), GRP)
+        .agg(F.min("Off_Inc_Cap").alias("cap"))
+    )
+    return review.priced_group_problems(d.response, d.accessorial, d.incentive_cell, group_caps)
+
+
+def rollout_impact(spark: SparkSession, folder: str, rollout: DataFrame | None = None) -> DataFrame:
+    """What each rollout digit would touch. ``rollout`` is a table (Digit, On)."""
+    d = _data(spark, folder)
+    updates = publish.incentive_updates(d.response, d.accessorial, None, with_count=False)
+    return review.rollout_impact(d.incentive_cell, updates, rollout or publish.rollout_table(spark))
+
+
+def account_bid_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier bids of each account on a bid, and how many were won by then."""
+    d = _data(spark, folder)
+    return history.account_bid_history(d.bid_shipper, d.clean_bids)
+
+
+def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The bids whose raw rows differ from the previous extract."""
+    current = readers.read_tables(spark, folder, PREVIOUS_TABLES)
+    previous = {n: readers.read_table(spark, folder, PREVIOUS + n) for n in PREVIOUS_TABLES}
+    return changes.extract_changes(current, previous)
+
+
+def bid_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bid-level feature beside its value in the previous extract."""
+    now, before = _data(spark, folder), BidData(spark, folder, prefix=PREVIOUS)
+    return changes.feature_drift(build.comparable_features(now), build.comparable_features(before))
+
+
 # ------------------------------------------------------------ jobs that write
 
 
-def publish_incentives(spark: SparkSession, folder: str) -> DataFrame:
+def publish_incentives(spark: SparkSession, folder: str, rollout: DataFrame | None = None) -> DataFrame:
     """Writes the next state of the incentive table (and the matched
     accessorial lines beside it) to a new folder of this run, never over
-    the table being read, and returns the written table."""
+    the table being read, and returns the written table. ``rollout`` is a
+    table (Digit, On) of the last digits of the bid numbers that take part."""
     d = _data(spark, folder)
     out = storage.run_folder(spark, "incentive_cell_next")
-    next_cells, matched = publish.publish_incentives(d.incentive_cell, d.response, d.accessorial)
+    next_cells, matched = publish.publish_incentives(
+        d.incentive_cell, d.response, d.accessorial, rollout or DEFAULT_ROLLOUT
+    )
     next_cells.write.mode("errorifexists").parquet(f"{out}/incentive_cell")
     matched.write.mode("errorifexists").parquet(f"{out}/matched_accessorials")
     return spark.read.parquet(f"{out}/incentive_cell")
@@ -390,3 +452,23 @@ def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     them back and reports whether each came back unchanged."""
     tables = snapshot.extract_tables(spark, folder)
     return snapshot.snapshot_roundtrip(spark, tables, storage.run_folder(spark, "snapshot"))
+
+
+def prepare_open_bids(spark: SparkSession, folder: str, bids=None, target: str | None = None) -> DataFrame:
+    """Extracts the given bids (by default the open ones) to the snapshot folder
+    ``target``, replacing an earlier snapshot there, and returns their pricing
+    rows, built from the snapshot, with the number of tables each bid lacks."""
+    target = target or f"{storage.checkpoint_root(spark)}/open_bids"
+    if bids is None:
+        bids = build.open_bids(_data(spark, folder).clean_bids)
+    if isinstance(bids, DataFrame):
+        chosen = snapshot.snapshot_path(target, "_bids")
+        bids.select(BID).distinct().write.mode("overwrite").parquet(chosen)
+        bids = spark.read.parquet(chosen)
+    snapshot.extract_bid_tables(spark, folder, target, bids)
+    empty = (
+        spark.read.parquet(snapshot.snapshot_path(target, "_validation"))
+        .groupBy(F.col(BID).alias("BidNumber"))
+        .agg(F.count_if("is_empty").cast("int").alias("empty_tables"))
+    )
+    return build.pricing_rows(BidData(spark, target, lookups=folder)).join(empty, "BidNumber", "left")

@@ -592,21 +592,19 @@ FROM incentive_cell c LEFT JOIN w ON w.NVP_BID_NR = c.NVP_BID_NR AND w.SVC_GRP_N
 _BREAK_ROWS = ", ".join(f"('{t}', {b!r}, {i!r})" for t, b, i in ACCESSORIAL_BREAKS)
 
 ACCESSORIAL_INCENTIVE = f"""
-WITH acy AS (SELECT * FROM response WHERE Product_Mode = 'ACY'),
-n AS (SELECT NVP_BID_NR, ASY_SVC_TYP_CD AS Type, count(*) AS n FROM acy GROUP BY 1, 2),
-t AS (SELECT NVP_BID_NR, count(*) AS total FROM acy GROUP BY 1),
-offered AS (SELECT DISTINCT NVP_BID_NR, ASY_SVC_TYP_CD AS Type FROM accessorial),
+WITH mix AS ({BID_PRODUCT_MIX}), totals AS ({MODE_REVENUE_TOTALS}),
 m AS (
-  SELECT o.NVP_BID_NR, o.Type, CAST(coalesce(n.n, 0) AS DOUBLE) / t.total AS measure
-  FROM offered o
-  LEFT JOIN n ON n.NVP_BID_NR = o.NVP_BID_NR AND n.Type = o.Type
-  LEFT JOIN t ON t.NVP_BID_NR = o.NVP_BID_NR),
+  SELECT a.NVP_BID_NR, a.ASY_SVC_TYP_CD,
+         CASE a.ASY_SVC_TYP_CD WHEN 'RSD' THEN 'RES' WHEN 'DLA' THEN 'GDL' END AS Type,
+         CASE a.ASY_SVC_TYP_CD WHEN 'RSD' THEN mix.Dom_GND_Resi_USPS_Pct_Rev
+                               WHEN 'DLA' THEN totals.Mode_GND_ListRev END AS Measure
+  FROM (SELECT DISTINCT NVP_BID_NR, ASY_SVC_TYP_CD FROM accessorial) a
+  LEFT JOIN mix ON mix.BidNumber = a.NVP_BID_NR
+  LEFT JOIN totals ON totals.BidNumber = a.NVP_BID_NR),
 b(Type, Breaks, Incentive) AS (VALUES {_BREAK_ROWS})
-SELECT m.NVP_BID_NR, m.Type, m.measure,
-       (SELECT max(b.Breaks) FROM b WHERE b.Type = m.Type AND b.Breaks <= m.measure) AS Break,
-       CASE WHEN m.measure IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE b.Type = m.Type) THEN NULL
-            ELSE coalesce((SELECT b.Incentive FROM b WHERE b.Type = m.Type AND b.Breaks <= m.measure
-                           ORDER BY b.Breaks DESC LIMIT 1), 0.0) END AS Incentive
+SELECT NVP_BID_NR, ASY_SVC_TYP_CD, Measure,
+       CASE WHEN Measure IS NOT NULL THEN coalesce(
+         (SELECT arg_max(b.Incentive, b.Breaks) FROM b WHERE b.Type = m.Type AND b.Breaks <= m.Measure), 0.0) END AS Incentive
 FROM m
 """
 
@@ -701,3 +699,104 @@ EXTRACT_BID_TABLES = " UNION ALL ".join(
 SNAPSHOT_ROUNDTRIP = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, true AS same_rows FROM {src}" for t, src in _EXTRACTED
 )
+
+_ALL_UPDATES = _CANDIDATES.replace("right(r.NVP_BID_NR, 1) = '1'", "true")
+
+OFFERED_REVENUE = f"""
+WITH {_ALL_UPDATES},
+l AS (
+  SELECT g.NVP_BID_NR AS BidNumber, p.Product, w.i,
+         {nn('g.UPS_PRJ_GRS_RPP_A')} * {nn('g.BID_UPS_PJT_WVL_QY')} AS L,
+         {nn('g.BID_MRG_CPP_A')} * {nn('g.BID_UPS_PJT_WVL_QY')} AS C
+  FROM service_group g
+  JOIN (SELECT DISTINCT * FROM service_product) p
+    ON p.SVM_TYP_CD = g.SVC_TYP_CD AND p.MVM_DRC_CD = g.MVM_DRC_CD AND p.SVC_FEA_TYP_CD = g.SVC_FEA_TYP_CD
+  JOIN ranked w ON w.k = 1 AND w.NVP_BID_NR = g.NVP_BID_NR AND w.SVC_GRP_NR = g.SVC_GRP_NR
+  WHERE p.Product NOT IN ('GND_Unclassified', 'Unknown')),
+whole AS (SELECT *, L IS NOT NULL AND C IS NOT NULL AS counts FROM l),
+bids AS (SELECT BidNumber, sum(L) AS L, sum(L * (1 - i)) AS net FROM whole WHERE counts GROUP BY 1)
+SELECT w.BidNumber, w.Product, sum(w.L) FILTER (w.counts) AS List_Rev_Freight_wkly,
+       sum(w.L * (1 - i)) FILTER (w.counts) AS Off_Net_Rev_wkly,
+       sum(w.L * (1 - i) - C) FILTER (w.counts) AS Margin_wkly,
+       1 - {div('sum(w.L * (1 - i)) FILTER (w.counts)', 'sum(w.L) FILTER (w.counts)')} AS Incentive_Freight,
+       1 - {div('any_value(b.net)', 'any_value(b.L)')} AS Bid_Incentive_Freight,
+       count(*) FILTER (NOT w.counts) AS lines_left_out
+FROM whole w LEFT JOIN bids b ON b.BidNumber = w.BidNumber GROUP BY w.BidNumber, w.Product
+"""
+
+CHECK_PRICED_RESPONSE = f"""
+WITH {_ALL_UPDATES},
+caps AS ({INCENTIVE_CAP_LOOKUP}),
+lines AS (SELECT DISTINCT BidNumber, SVC_GRP_NR, Product FROM ({CLEAN_SERVICES})),
+g AS (
+  SELECT NVP_BID_NR, SVC_GRP_NR, bool_or(Incentive_Freight IS NULL OR Target_Low IS NULL OR Target_High IS NULL) AS gap
+  FROM response r
+  WHERE Product_Mode IS DISTINCT FROM 'ACY'
+    AND NOT EXISTS (SELECT 1 FROM accessorial a WHERE a.NVP_BID_NR = r.NVP_BID_NR AND a.SVC_GRP_NR = r.SVC_GRP_NR)
+  GROUP BY ALL),
+gc AS (SELECT l.BidNumber, l.SVC_GRP_NR, min(c.Off_Inc_Cap) AS cap
+       FROM lines l JOIN caps c ON c.BidNumber = l.BidNumber AND c.Product = l.Product GROUP BY ALL),
+x AS (
+  SELECT g.*, w.i, w.lo, w.hi, w.n, gc.cap,
+         EXISTS (SELECT 1 FROM incentive_cell c WHERE c.NCV_DTR_DAT_TYP_CD = 'P'
+                   AND c.NVP_BID_NR = g.NVP_BID_NR AND c.SVC_GRP_NR = g.SVC_GRP_NR) AS cell
+  FROM g
+  LEFT JOIN (FROM ranked WHERE k = 1) w ON w.NVP_BID_NR = g.NVP_BID_NR AND w.SVC_GRP_NR = g.SVC_GRP_NR
+  LEFT JOIN gc ON gc.BidNumber = g.NVP_BID_NR AND gc.SVC_GRP_NR = g.SVC_GRP_NR)
+SELECT NVP_BID_NR, SVC_GRP_NR, 'missing_price' AS problem, i AS Incentive_Freight FROM x WHERE gap
+UNION ALL SELECT NVP_BID_NR, SVC_GRP_NR, 'conflicting_price', i FROM x WHERE n > 1
+UNION ALL SELECT NVP_BID_NR, SVC_GRP_NR, 'no_cell', i FROM x WHERE NOT cell
+UNION ALL SELECT NVP_BID_NR, SVC_GRP_NR, 'out_of_range', i FROM x WHERE i < lo OR i > hi
+UNION ALL SELECT NVP_BID_NR, SVC_GRP_NR, 'above_cap', i FROM x WHERE i > cap
+"""
+
+ROLLOUT_IMPACT = f"""
+WITH {_ALL_UPDATES},
+u AS (SELECT * FROM ranked WHERE k = 1),
+c AS (SELECT u.*, c.RCM_NCV_QY AS r, c.NCV_MIN_QY AS a, c.NCV_MAX_QY AS b
+      FROM incentive_cell c JOIN u ON u.NVP_BID_NR = c.NVP_BID_NR AND u.SVC_GRP_NR = c.SVC_GRP_NR
+      WHERE c.NCV_DTR_DAT_TYP_CD = 'P')
+SELECT d.d AS Digit, d.d = 1 AS switched_on,
+       (SELECT count(DISTINCT NVP_BID_NR) FROM u WHERE right(NVP_BID_NR, 1) = d.d::VARCHAR) AS priced_bids,
+       (SELECT count(*) FROM u WHERE right(NVP_BID_NR, 1) = d.d::VARCHAR) AS priced_groups,
+       (SELECT count(*) FROM c WHERE right(NVP_BID_NR, 1) = d.d::VARCHAR) AS cells,
+       (SELECT count(*) FROM c WHERE right(NVP_BID_NR, 1) = d.d::VARCHAR
+          AND (r IS DISTINCT FROM i OR a IS DISTINCT FROM lo OR b IS DISTINCT FROM hi)) AS changed_cells,
+       (SELECT avg(i - r) FROM c WHERE right(NVP_BID_NR, 1) = d.d::VARCHAR) AS mean_change
+FROM range(10) d(d)
+"""
+
+ACCOUNT_BID_HISTORY = f"""
+WITH clean AS ({CLEAN_BIDS}),
+d AS (SELECT BidNumber, min(ProposedDate) AS date FROM clean GROUP BY 1),
+s AS (SELECT DISTINCT b.NVP_BID_NR, b.SHR_AC_NR, d.date FROM bid_shipper b LEFT JOIN d ON d.BidNumber = b.NVP_BID_NR)
+SELECT s.NVP_BID_NR, s.SHR_AC_NR,
+       CASE WHEN s.date IS NOT NULL THEN count(e.NVP_BID_NR) END AS Hist_Num_Bids,
+       CASE WHEN s.date IS NOT NULL THEN count(e.NVP_BID_NR) FILTER (
+         EXISTS (SELECT 1 FROM clean c WHERE c.BidNumber = e.NVP_BID_NR AND c.Win_Flag = '1' AND c.StatusDate < s.date)
+       ) END AS Hist_Num_Won,
+       arg_max(e.NVP_BID_NR, (e.date, e.NVP_BID_NR)) FILTER (e.NVP_BID_NR IS NOT NULL) AS Last_BidNumber
+FROM s LEFT JOIN s e ON e.SHR_AC_NR = s.SHR_AC_NR AND e.date < s.date
+GROUP BY s.NVP_BID_NR, s.SHR_AC_NR, s.date
+"""
+
+
+def _changed(table: str) -> str:
+    return f"""
+SELECT NVP_BID_NR, '{table}' AS table_name, sum(added) AS rows_added, sum(removed) AS rows_removed FROM (
+  SELECT NVP_BID_NR, 1 AS added, 0 AS removed FROM (FROM {table} EXCEPT ALL FROM prev_{table})
+  UNION ALL SELECT NVP_BID_NR, 0, 1 FROM (FROM prev_{table} EXCEPT ALL FROM {table})) GROUP BY 1"""
+
+
+def _bids_of(prefix: str) -> str:
+    tables = ("bid", "service_group", "shipper_service", "target_price")
+    return " UNION ".join(f"SELECT NVP_BID_NR FROM {prefix}{t}" for t in tables)
+
+
+EXTRACT_CHANGES = f"""
+SELECT NVP_BID_NR, table_name, rows_added, rows_removed,
+       CASE WHEN NVP_BID_NR NOT IN ({_bids_of('prev_')}) THEN 'new'
+            WHEN NVP_BID_NR NOT IN ({_bids_of('')}) THEN 'gone' ELSE 'changed' END AS bid_state
+FROM ({_changed('bid')} UNION ALL {_changed('service_group')}
+      UNION ALL {_changed('shipper_service')} UNION ALL {_changed('target_price')})
+"""

@@ -97,6 +97,9 @@ ACCESSORIAL_BREAKS = (
     ("GDL", 10000.0, 0.25),
 )
 
+# Accessorial code that each break type covers.
+ACCESSORIAL_BREAK_CODES = {"RES": "RSD", "GDL": "DLA"}
+
 
 @dataclass(frozen=True)
 class Thresholds:

@@ -126,6 +126,11 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The views as the previous extract saw them.
+PREVIOUS_TABLES = ("bid", "service_group", "shipper_service", "target_price")
+PREVIOUS = "prev_"
+SCHEMAS |= {PREVIOUS + name: SCHEMAS[name] for name in PREVIOUS_TABLES}
+
 # The eight views that the extract stage reads for every bid.
 EXTRACT_TABLES = (
     "bid",

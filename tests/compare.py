@@ -21,6 +21,10 @@ TABLES = (
     "response",
     "service_product",
     "incentive_cap",
+    "prev_bid",
+    "prev_service_group",
+    "prev_shipper_service",
+    "prev_target_price",
 )
 
 
