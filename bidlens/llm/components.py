@@ -14,19 +14,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round ties the larger neighbours of each node to its smallest
     neighbour, then the smaller ones (the large-star and small-star steps), until
-    nothing changes. The number of rounds grows with the logarithm of the longest
-    path. Only a count and a checksum reach the driver."""
+    every node is tied to its component's smallest node alone. The number of
+    rounds grows with the logarithm of the longest path. Only a count reaches the
+    driver."""
     edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while (now := fingerprint(edges)) != before:
-        before = now
+    while unsettled_nodes(edges):
         edges = saved(small_star(large_star(edges)), "edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots).distinct()
 
 
-def fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def unsettled_nodes(edges: DataFrame) -> int:
+    """Number of nodes that are tied to several smaller ones, or to a smaller and
+    a larger one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))
+    )
+    ties = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return ties.where("smaller > 1 or (smaller = 1 and larger = 1)").count()
 
 
 def large_star(edges: DataFrame) -> DataFrame:
