@@ -109,8 +109,7 @@ def clean_bids(
 
 def product_lookup(service_product: DataFrame) -> DataFrame:
     """The (service, direction, feature) → product lookup, one row per key
-    and product. It has a fixed size and is marked for broadcast after a
-    size check; prepare it once and pass it to every join that needs it."""
+    and product. Prepare it once and pass it to every join that needs it."""
     return service_product.select(*PRODUCT_KEY, "Product").distinct()
 
 

@@ -94,9 +94,8 @@ def incentive_cap_lookup(product_rollup: DataFrame, incentive_cap: DataFrame) ->
     weekly list revenue: Min ≤ revenue < Max for the same product. Several
     matching bands: the greatest Min wins, ties by smallest row_id.
 
-    The band table has a fixed size and is broadcast after a size check; the
-    range predicate is evaluated inside the broadcast hash join on product,
-    and the pick of the best band reuses the rollup's (bid, product)
+    The bands are joined on the product, with the range as a condition of the
+    join. The pick of the best band reuses the rollup's (bid, product)
     partitioning.
     """
     caps = (
