@@ -12,9 +12,9 @@ texts are near-duplicates if they share at least 80% of their distinct runs
 3. Texts that agree in a whole band of registers are candidates. Each bucket
    links its texts to its smallest one, so a bucket costs one row for each text.
    The links join all candidates of a text into one group.
-4. Groups are cut into blocks of bounded size, and every pair of blocks is
-   compared exactly in a task of its own. A task returns only the links that
-   connect texts that were not connected yet.
+4. Groups are cut into blocks of bounded size. A task compares the texts of one
+   or two blocks exactly and returns only the links that connect texts that were
+   not connected yet. No link is lost, see ``verified_classes``.
 
 Texts without words (also null) are never near-duplicates. Texts of fewer than
 five words count as one run.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.components import connected_components
@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 #: A pair at the threshold shares none of 24 bands of 5 registers once in 14,000 times.
 BANDS, ROWS = 24, 5
 
-#: Most texts in a block. A task compares two blocks.
+#: Texts in a block, on average. A task compares one block or two.
 BLOCK = 256
 
 
@@ -123,7 +123,7 @@ def candidate_groups(texts: DataFrame) -> DataFrame:
 
 
 def similar_links(block: pa.Table) -> pa.Table:
-    """Links (a, b) between similar texts of two blocks, enough to connect all
+    """Links (a, b) between similar texts of a task, enough to connect all
     that are connected."""
     ids = block.column("doc_id").to_numpy()
     parts = [runs_of_words(texts)[:2] + (texts,) for texts in text_blocks(block.column("text").combine_chunks(), 1 << 40)]
@@ -155,23 +155,63 @@ def similar_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def verified_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): links between the texts of each group that are similar enough."""
-    sizes = groups.groupBy("component").count()
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (
-        groups.join(sizes, "component")
-        .select(F.col("node").alias("doc_id"), "component", blocks.alias("blocks"))
-        .withColumn("block", mine)
-    )
-    placed = (
+def links_within(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """(a, b): links between similar texts that share a task. ``placed`` has the
+    tasks (i, j) of each doc_id in its component."""
+    return (
         docs.select("doc_id", "text")
-        .join(members.hint("shuffle_hash"), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(placed.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "text", "component", F.inline("tasks"))
+        .groupBy("component", "i", "j")
+        .applyInArrow(similar_links, "a long, b long")
+    )
+
+
+def task(i: Column, j: Column) -> Column:
+    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+
+def dealt(blocks: Column, seed: int) -> Column:
+    """The block that a text is dealt to."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks).cast("int")
+
+
+def verified_classes(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, component): the texts of each group that similar pairs connect.
+
+    A group that fits in one block is compared there. A larger one is dealt to
+    blocks twice, by different hashes. Copies of one text that meet in a block of
+    either deal are connected, and the two deals together connect all blocks, so
+    a family of copies costs two moves of each text. Only texts outside the
+    largest class of their group are then compared with the whole group."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    members = saved(groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "members")
+    blocks = F.col("blocks")
+    once, again = (task(dealt(blocks, seed), F.lit(-seed)) for seed in (1, 2))
+    tasks = F.when(blocks > 1, F.array(once, again)).otherwise(F.array(once))
+    first = connected_components(links_within(docs, members.select("doc_id", "component", tasks.alias("tasks"))))
+
+    known = first.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+    large = saved(
+        members.where(blocks > 1)
+        .join(known, "doc_id", "left")
+        .select("doc_id", "component", "blocks", F.coalesce("found", "doc_id").alias("class")),
+        "large-groups",
+    )
+    rest = F.sum("count") - F.max("count")
+    divided = (
+        large.groupBy("component", "class")
+        .count()
+        .groupBy("component")
+        .agg(F.max_by("class", "count").alias("largest"), F.ceil(rest / BLOCK).alias("rest_blocks"))
+        .where("rest_blocks > 0")
     )
-    return placed.groupBy("component", "i", "j").applyInArrow(similar_links, "a long, b long")
+    rest_blocks = F.col("rest_blocks")
+    as_any = F.transform(F.sequence(F.lit(0), rest_blocks - 1), lambda i: task(i, dealt(blocks, 1)))
+    as_rest = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: task(dealt(rest_blocks, 2), j))
+    tasks = F.when(F.col("class") == F.col("largest"), as_any).otherwise(F.array_union(as_any, as_rest))
+    more = links_within(docs, large.join(divided, "component").select("doc_id", "component", tasks.alias("tasks")))
+    return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -182,7 +222,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = saved(sign(docs), "signatures")
     texts = saved(signed.groupBy("words").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")), "texts")
     groups = saved(candidate_groups(texts), "candidates")
-    classes = connected_components(verified_links(docs, groups))
+    classes = verified_classes(docs, groups)
     named = texts.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "words", F.coalesce("component", "doc_id").alias("class_id")
     )

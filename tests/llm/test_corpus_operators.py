@@ -104,7 +104,9 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert sorted(map(tuple, copies)) == sorted(map(tuple, mixing.mix_copies(documents(spark, rows)).collect()))
 
 
-def test_near_duplicate_classes_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [4, 256])
+def test_near_duplicate_classes_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng = np.random.default_rng(3)
     base = [prose(s, 120).split() for s in range(12)]
     rows = []
