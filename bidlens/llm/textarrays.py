@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 #: Bytes of text worked on at once; a longer text is a block of its own.
 BLOCK_BYTES = 2_000_000
 
+#: Values hashed from one running sum. The powers for so many stay in memory.
+STRETCH = 250_000
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -83,7 +86,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(4)
+@lru_cache(8)
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64."""
     out = np.full(n, base, np.uint64)
@@ -94,7 +97,7 @@ def powers(base: int, n: int) -> np.ndarray:
 def sequence_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each ``values[start:end]``; starts and ends ascend. The hash
     depends on the values alone, so long inputs are worked on in stretches."""
-    cuts = np.searchsorted(start, np.arange(0, len(values) + 1, BLOCK_BYTES)).tolist() + [len(start)]
+    cuts = np.searchsorted(start, np.arange(0, len(values) + 1, STRETCH)).tolist() + [len(start)]
     out = np.zeros(len(start), np.uint64)
     for i, j in zip(cuts, cuts[1:]):
         if j > i:

@@ -40,7 +40,10 @@ ROUNDS = 12
 #: Distances from the first letter of a subsequence to the others.
 SUBSEQUENCES = ((1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 DECAY = 0.6
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 10_000
+
+#: Bytes of the labelled sample whose words are looked up at once.
+SAMPLE_BYTES = 250_000
 FEATURES = 1 << 15
 
 LETTER = np.zeros(256, bool)
@@ -85,6 +88,20 @@ def spellings(texts: Texts) -> Spellings:
     return Spellings(spelled, bounds, pairs // max(1, len(chosen)), pairs % max(1, len(chosen)))
 
 
+def sample_spellings(texts: list[str]) -> Spellings:
+    """``spellings`` of all texts together, read in short stretches to save memory."""
+    parts = [(block.first_row, spellings(block)) for block in text_blocks(pa.array(texts, pa.large_string()), SAMPLE_BYTES)]
+    length = np.concatenate([np.diff(part.bounds) for _, part in parts])
+    bounds = np.concatenate(([0], np.cumsum(length)))
+    letters = np.concatenate([part.letters for _, part in parts])
+    before = np.cumsum([0] + [len(part.bounds) - 1 for _, part in parts])
+    text = np.concatenate([part.text + row for row, part in parts])
+    word = np.concatenate([part.word + first for first, (_, part) in zip(before, parts)])
+    _, chosen, same = np.unique(range_hashes(letters, bounds[:-1] + 1, bounds[1:] - 1), return_index=True, return_inverse=True)
+    distinct = pick(Spellings(letters, bounds, text, word), chosen)
+    return Spellings(distinct.letters, distinct.bounds, text, same[word])
+
+
 def subsequences(words: Spellings) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pattern: the word, the feature and the weight of every match."""
     length = np.diff(words.bounds)
@@ -145,10 +162,9 @@ class Machine:
 def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     """Fits the machine to labelled texts. Texts and labels are short lists on
     the driver; see ``SAMPLE``."""
-    (block,) = text_blocks(pa.array(texts, pa.large_string()), 1 << 40) if texts else (None,)
-    if block is None or toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any():
         return Machine(np.zeros((FEATURES, 1)), 0.0, -30.0)
-    words = spellings(block)
+    words = sample_spellings(texts)
     n = len(words.bounds) - 1
     in_toxic = np.bincount(words.word, toxic[words.text], n)
     in_clean = np.bincount(words.word, ~toxic[words.text], n)
