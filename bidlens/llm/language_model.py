@@ -8,15 +8,15 @@ model predicts each token from the one before it; the first follows an end.
   were not seen.
 * For any other pair the model backs off to the single token, with the weight
   that makes the probabilities after each token sum to exactly one.
-* The ``VOCABULARY`` most frequent words have pairs of their own. All others
-  share the pairs of one rare class, and each has its part of that class by its
-  own count. One place is kept for words that were never seen.
+* Every word has pairs of its own. One place is kept for words that were never
+  seen.
 
-Counts of words and pairs grow with the corpus and stay in tables. Texts are
-scored by sending the pairs and rare words of each batch, packed by part, to the
-part of the table that holds their counts. Pairs so frequent that they would
-crowd a part are scored where the text is read. There can be at most 65,536 of
-them, since each makes up that fraction of all tokens.
+Counts of words and pairs and the backoff weights grow with the corpus and stay
+in tables. Texts are scored by sending the pairs and words of each batch, packed
+by part, to the part of the table that holds their counts. The ``CACHED`` most
+frequent words are known in every task, and so are pairs so frequent that they
+would crowd a part. There can be at most 65,536 of them, since each makes up that
+fraction of all tokens. What is known where does not change any score.
 
 Null and empty texts have one token, the end. Rows with the same doc_id are
 scored as one document.
@@ -33,14 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.tables import saved
-from bidlens.llm.textarrays import LOWER, Texts, find_words, range_hashes, text_blocks
+from bidlens.llm.textarrays import LOWER, Texts, find_words, mix, range_hashes, text_blocks
 
-VOCABULARY = 60_000
-RARE, END = 0, 1
+#: Words are named by 62 bits of their hash, with the next bit set. The end and
+#: the cached words have short names instead, from 0 to 65,535.
+LONG = 1 << 62
+SHORT = 1 << 16
+CACHED = SHORT - 1
+END = 0
 
-#: Words are named by 62 bits of their hash, pairs by their two class numbers.
-PAIR = 1 << 62
-END_WORD = -1
+#: Stands for the second name of what has only one.
+ALONE = 1 << 17
 
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
@@ -51,40 +54,55 @@ NO_ID = -(1 << 63)
 
 
 def word_names(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The name of each word and the text it is in."""
+    """The long name of each word and the text it is in."""
     lower = LOWER[texts.data]
     words = find_words(Texts(0, lower, texts.bounds))
-    return (range_hashes(lower, words.start, words.end) >> np.uint64(2)).astype(np.int64), words.text
+    return (range_hashes(lower, words.start, words.end) >> np.uint64(2)).astype(np.int64) | LONG, words.text
 
 
-def token_pairs(names: np.ndarray, text: np.ndarray, rows: int, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pair that ends in each token, and the text of the token."""
-    classes = np.full(len(names), RARE)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, names), len(vocabulary) - 1)
-        classes = np.where(vocabulary[at] == names, at + 2, RARE)
-    tokens = np.full(len(names) + rows, END)
-    tokens[np.arange(len(names)) + text] = classes
+def token_pairs(texts: Texts, cached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token before each token, the token itself, and its text."""
+    names, text = word_names(texts)
+    if len(cached):
+        at = np.minimum(np.searchsorted(cached, names), len(cached) - 1)
+        names = np.where(cached[at] == names, at + 1, names)
+    tokens = np.full(len(names) + texts.rows, END)
+    tokens[np.arange(len(names)) + text] = names
     before = np.concatenate(([END], tokens[:-1]))[: len(tokens)]
-    ends = np.cumsum(np.bincount(text, minlength=rows) + 1)
-    return before << 16 | tokens, np.searchsorted(ends, np.arange(len(tokens)), "right")
+    return before, tokens, np.repeat(np.arange(texts.rows), np.bincount(text, minlength=texts.rows) + 1)
 
 
-def counted(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, n): how often the training texts hold each key of ``keys_of``."""
+def keys_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair: both names if they are short, else a hash below
+    zero. A word by itself keeps its name."""
+    hashed = mix(mix(first.astype(np.uint64)) + second.astype(np.uint64)) | np.uint64(1 << 63)
+    short = (first < SHORT) & (second < SHORT)
+    return np.where(second == ALONE, first, np.where(short, first << 16 | second, hashed.astype(np.int64)))
+
+
+def part_of(first, second, parts: int):
+    """The part that holds a pair or word, for columns and arrays alike."""
+    return (first % PRIME * 31 + second % PRIME) % PRIME % parts
+
+
+def counted(docs: DataFrame, tokens_of) -> DataFrame:
+    """(first, second, n): how often the training texts hold each pair of names
+    in ``tokens_of``."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                keys, counts = np.unique(keys_of(texts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+                first, second = tokens_of(texts)
+                _, at, counts = np.unique(keys_of(first, second), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first[at], second[at], counts)], ["first", "second", "n"])
 
-    counts = docs.where("training").select("text").mapInArrow(of_batches, "key long, n long")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.where("training").select("text").mapInArrow(of_batches, "first long, second long, n long")
+    return counts.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
-def words_of(texts: Texts) -> np.ndarray:
-    return np.concatenate((word_names(texts)[0], np.full(texts.rows, END_WORD)))
+def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    words = np.concatenate((word_names(texts)[0], np.full(texts.rows, END)))
+    return words, np.full(len(words), ALONE)
 
 
 def good_turing(found: dict[int, int]) -> np.ndarray:
@@ -101,162 +119,198 @@ def good_turing(found: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class Model:
-    """What every task needs: fixed-size arrays by class, and the frequent pairs."""
+    """What every task needs: arrays by short name, and the frequent pairs."""
 
-    tokens: int
-    kinds: int
-    vocabulary: np.ndarray
+    places: int
+    cached: np.ndarray
     counts: np.ndarray
-    chance: np.ndarray
-    total: np.ndarray
-    backoff: np.ndarray
+    unseen: np.ndarray
     factors: np.ndarray
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
     def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.kinds + 1))
-
-    def pair_scores(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of the chance of the second class after the first."""
-        before, token = pairs >> 16, pairs & 0xFFFF
-        kept = counts * np.where(counts > RELIABLE, 1, self.factors[np.minimum(counts, RELIABLE)])
-        seen = kept / self.total[before]
-        return np.log10(np.where(counts > 0, seen, self.backoff[before] * self.chance[token]))
-
-
-def fit_classes(words: DataFrame, pairs: DataFrame, vocabulary_size: int) -> Model:
-    """Collects the parts of the model whose size is fixed."""
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    vocabulary, counts = vocabulary_of(words, vocabulary_size)
-    ends = words.where(F.col("key") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = np.concatenate(([0, ends], counts))
-    chance = (counts + 1) / (tokens + kinds + 1)
-    # All other words, and one that was never seen. Without training texts the end is new, too.
-    chance[RARE] = max(1 - chance[1:].sum(), 1 / (tokens + kinds + 1))
-    few = pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
-    factors = good_turing({r["n"]: r["count"] for r in few})
-
-    classes = pairs.sparkSession.createDataFrame(list(enumerate(chance.tolist())), "token int, chance double")
-    factor = F.when(F.col("n") > RELIABLE, 1.0).otherwise(F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(RELIABLE)).cast("int") + 1))
-    sums = (
-        pairs.select(F.shiftright("key", 16).alias("before"), F.col("key").bitwiseAND(0xFFFF).cast("int").alias("token"), "n")
-        .join(F.broadcast(classes), "token")
-        .groupBy("before")
-        .agg(F.sum("n"), F.sum(F.col("n") * factor), F.sum("chance"))
-        .collect()
-    )
-    total, backoff = np.ones(len(chance)), np.ones(len(chance))
-    for before, n, kept, seen in sums:
-        # If every class was seen after this one, nothing needs to be held back.
-        total[before] = n + 1 if seen < 1 - 1e-9 else kept
-        backoff[before] = (1 - kept / total[before]) / (1 - seen) if seen < 1 - 1e-9 else 1
-    often = pairs.where(F.col("n") >= max(1, tokens // FREQUENT_SHARE + 1)).orderBy("key").collect()
-    frequent = np.array([(r["key"], r["n"]) for r in often], np.int64).reshape(-1, 2)
-    return Model(tokens, kinds, vocabulary, counts, chance, total, backoff, factors, frequent[:, 0].copy(), frequent[:, 1].copy())
+        return np.log10((counts + 1) / self.places)
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """log10 of the discounted counts."""
+        return np.log10(counts * self.factors[np.minimum(counts, RELIABLE + 1)])
 
 
-def vocabulary_of(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def most_frequent(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent words in the order of their names, and their counts."""
-    rows = words.where(F.col("key") != END_WORD).orderBy(F.desc("n"), "key").limit(size).collect()
-    found = np.array(sorted((r["key"], r["n"]) for r in rows), np.int64).reshape(-1, 2)
+    rows = words.where(F.col("first") != END).orderBy(F.desc("n"), "first").limit(size).collect()
+    found = np.array(sorted((r["first"], r["n"]) for r in rows), np.int64).reshape(-1, 2)
     return found[:, 0].copy(), found[:, 1].copy()
 
 
-LOOKUPS = "part long, own boolean, docs binary, content binary"
+def contexts_of(pairs: DataFrame, words: DataFrame, counts: np.ndarray, factors: np.ndarray, places: int) -> DataFrame:
+    """(word, n, unseen) of every token: its count, and log10 of its count times
+    its backoff weight, with the count that is held back."""
+    short = pairs.sparkSession.createDataFrame(list(enumerate(counts.tolist())), "second long, count long")
+    long = words.select(F.col("first").alias("second"), F.col("n").alias("count"))
+    is_short = F.col("second") < SHORT
+    known = pairs.where(is_short).join(F.broadcast(short), "second").unionByName(pairs.where(~is_short).join(long, "second"))
+    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(RELIABLE + 1)).cast("int") + 1)
+    sums = known.groupBy("first").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * factor).alias("kept"), F.sum(F.col("count") + 1).alias("seen")
+    )
+    unseen = (F.col("n") + 1 - F.col("kept")) * places / (places - F.col("seen"))
+    return sums.select(F.col("first").alias("word"), "n", F.log10(unseen).alias("unseen"))
+
+
+LOOKUPS = "part long, kind int, docs binary, content binary"
+
+#: Kinds of lookups: the sums of each document that need no table, keys, and
+#: pairs with a long name.
+OWN, KEYS, PAIRS = range(3)
 
 
 def lookups(docs: DataFrame, model: Model, parts: int) -> DataFrame:
-    """For every batch and part: the keys whose counts are still needed, with
-    their documents. Rows marked ``own`` hold what is known without them:
-    (base, score, tokens, known tokens) of each document."""
+    """For every batch and part: the keys and pairs whose counts are still
+    needed, with their documents. Rows of the kind ``OWN`` hold what is known
+    without them: (base, pairs, tokens, known tokens) of each document."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for texts in text_blocks(batch.column("text")):
-                names, text = word_names(texts)
-                pairs, owner = token_pairs(names, text, texts.rows, model.vocabulary)
-                tokens = pairs & 0xFFFF
-                common = tokens != RARE
+                docs = ids[texts.first_row : texts.first_row + texts.rows]
+                before, tokens, owner = token_pairs(texts, model.cached)
+                short = tokens < SHORT
+                counts = model.counts[tokens[short]]
+                keys = keys_of(before, tokens)
+                at = np.minimum(np.searchsorted(model.frequent, keys), max(0, len(model.frequent) - 1))
+                here = model.frequent[at] == keys if len(model.frequent) else np.zeros(len(keys), bool)
                 sums = np.zeros((texts.rows, 4))
-                sums[:, 0] = np.bincount(owner[common], model.base(model.counts[tokens[common]]), texts.rows)
+                sums[:, 0] = np.bincount(owner[short], model.base(counts), texts.rows)
+                sums[:, 1] = np.bincount(owner[here], model.kept(model.frequent_counts[at[here]]), texts.rows)
                 sums[:, 2] = np.bincount(owner, minlength=texts.rows)
-                sums[:, 3] = np.bincount(owner[common], model.counts[tokens[common]] > 0, texts.rows)
-                at = np.minimum(np.searchsorted(model.frequent, pairs), max(0, len(model.frequent) - 1))
-                here = model.frequent[at] == pairs if len(model.frequent) else np.zeros(len(pairs), bool)
-                sums[:, 1] = np.bincount(owner[here], model.pair_scores(pairs[here], model.frequent_counts[at[here]]), texts.rows)
-                rare = names[tokens[np.arange(len(names)) + text] == RARE]
-                keys = np.concatenate((pairs[~here] + PAIR, rare))
-                owner = np.concatenate((owner[~here], owner[~common]))
-                docs = ids[texts.first_row : texts.first_row + texts.rows]
-                part = keys % PRIME % parts
-                order = np.argsort(part, kind="stable")
-                keys, owner = keys[order], owner[order]
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                some = np.flatnonzero(np.diff(cuts))
-                rows = [(p, False, docs[owner[cuts[p] : cuts[p + 1]]].tobytes(), keys[cuts[p] : cuts[p + 1]].tobytes()) for p in some.tolist()]
-                rows.append((int(docs[0]) % PRIME % parts, True, docs.tobytes(), sums.tobytes()))
+                sums[:, 3] = np.bincount(owner[short], counts > 0, texts.rows)
+                rows = [(int(docs[0]) % PRIME % parts, OWN, docs.tobytes(), sums.tobytes())]
+                common, rare = ~here & (keys >= 0), ~here & (keys < 0)
+                single = np.concatenate((keys[common], tokens[~short]))
+                rows += packed(KEYS, docs[np.concatenate((owner[common], owner[~short]))], parts, single)
+                rows += packed(PAIRS, docs[owner[rare]], parts, before[rare], tokens[rare])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
-                    ["part", "own", "docs", "content"],
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["part", "kind", "docs", "content"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(of_batches, LOOKUPS)
 
 
+def packed(kind: int, docs: np.ndarray, parts: int, first: np.ndarray, *second: np.ndarray) -> list[tuple]:
+    part = part_of(first, *(second or [np.int64(ALONE)]), parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    docs, names = docs[order], np.stack((first, *second))[:, order]
+    some = np.flatnonzero(np.diff(cuts)).tolist()
+    return [(p, kind, docs[cuts[p] : cuts[p + 1]].tobytes(), names[:, cuts[p] : cuts[p + 1]].tobytes()) for p in some]
+
+
 SCORES = ("base_score", "score", "n_tokens", "n_known")
 
+#: How often the score of a document needs a word that is not cached: as the
+#: first token of an unseen pair, and as the second.
+NEEDS = ("as_first", "as_second")
+
 
-def score(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> tuple[DataFrame, int]:
+def score(docs: DataFrame, cached: int = CACHED) -> tuple[DataFrame, int]:
     """(doc_id, base_score, score, n_tokens, n_known) of every document, and the
     number of training tokens. ``docs`` has doc_id, text and training, which
     marks the texts to learn from. ``base_score`` takes each token by itself,
     with one added to its count."""
     words = saved(counted(docs, words_of), "word-counts")
-    vocabulary, _ = vocabulary_of(words, vocabulary_size)
-
-    def pairs_of(texts: Texts) -> np.ndarray:
-        return token_pairs(*word_names(texts), texts.rows, vocabulary)[0]
-
-    pairs = saved(counted(docs, pairs_of), "pair-counts")
-    model = fit_classes(words, pairs, vocabulary_size)
-    parts = model.tokens // TOKENS_IN_PART + 1
-    part = (F.col("key") % PRIME % parts).alias("part")
-    tables = words.where(F.col("key") != END_WORD).unionByName(pairs.select((F.col("key") + PAIR).alias("key"), "n"))
-
-    def add_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("key").to_numpy())
-        names, counts = known.column("key").to_numpy()[order], known.column("n").to_numpy()[order]
-        ids, sums = [], []
-        for own, docs, content in zip(asked.column("own"), asked.column("docs"), asked.column("content")):
-            own, docs, content = own.as_py(), np.frombuffer(docs.as_buffer(), np.int64), content.as_buffer()
-            if own:
+    names, counts = most_frequent(words, cached)
+    pairs = saved(counted(docs, lambda texts: token_pairs(texts, names)[:2]), "pair-counts")
+
+    tokens, kinds, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("first") == END, F.col("n"))), F.lit(0))
+    ).first()
+    places = tokens + kinds + 1
+    counts = np.concatenate(([ends], counts))
+    few = pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
+    factors = np.append(good_turing({r["n"]: r["count"] for r in few}), 1)
+    contexts = saved(contexts_of(pairs, words, counts, factors, places), "contexts")
+    unseen = np.zeros(len(counts))
+    for r in contexts.where(F.col("word") < SHORT).collect():
+        unseen[r["word"]] = r["unseen"]
+    often = pairs.where(F.col("n") >= max(1, tokens // FREQUENT_SHARE + 1)).collect()
+    often = np.array([(r["first"], r["second"], r["n"]) for r in often], np.int64).reshape(-1, 3)
+    frequent = keys_of(often[:, 0], often[:, 1])
+    order = np.argsort(frequent)
+    model = Model(places, names, counts, unseen, factors, frequent[order], often[order, 2])
+    return add_up(docs, model, words, pairs, contexts, tokens // TOKENS_IN_PART + 1), tokens
+
+
+def needed(docs: np.ndarray, words: np.ndarray, times: tuple[int, int]) -> np.ndarray:
+    return np.column_stack((docs, words, np.tile(times, (len(docs), 1))))
+
+
+def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
+    """The scores of all documents.
+
+    Every token is the first of one pair and the second of another, so the
+    counts that divide the pairs of a text are those in its base score."""
+
+    def of_part(asked: pa.Table, known: pa.Table) -> pa.Table:
+        names = keys_of(known.column("first").to_numpy(), known.column("second").to_numpy())
+        order = np.argsort(names)
+        names, found = names[order], known.column("n").to_numpy()[order]
+        ids, sums = [np.zeros(0, np.int64)], [np.zeros((0, 4))]
+        needs = [np.zeros((0, 4), np.int64)]
+        for kind, docs, content in zip(asked.column("kind"), asked.column("docs"), asked.column("content")):
+            kind, docs, content = kind.as_py(), np.frombuffer(docs.as_buffer(), np.int64), content.as_buffer()
+            if kind == OWN:
                 values = np.frombuffer(content, float).reshape(-1, 4)
             else:
-                keys = np.frombuffer(content, np.int64)
+                first, *second = np.frombuffer(content, np.int64).reshape(kind, -1)
+                keys = keys_of(first, second[0]) if second else first
                 at = np.minimum(np.searchsorted(names, keys), max(0, len(names) - 1))
-                n = np.where(names[at] == keys, counts[at], 0) if len(names) else np.zeros(len(keys), np.int64)
-                values, pair = np.zeros((len(keys), 4)), keys >= PAIR
-                values[pair, 1] = model.pair_scores(keys[pair] - PAIR, n[pair])
-                values[~pair, 0] = model.base(n[~pair])
-                values[~pair, 1] = values[~pair, 0] - np.log10(model.chance[RARE])
-                values[~pair, 3] = n[~pair] > 0
+                n = np.where(names[at] == keys, found[at], 0) if len(names) else np.zeros(len(keys), np.int64)
+                values, word = np.zeros((len(keys), 4)), keys >= LONG
+                values[word, 0], values[word, 3] = model.base(n[word]), n[word] > 0
+                seen, new = ~word & (n > 0), np.flatnonzero(~word & (n == 0))
+                values[seen, 1] = model.kept(n[seen])
+                before, token = (first[new], second[0][new]) if second else (first[new] >> 16, first[new] & 0xFFFF)
+                short = before < SHORT
+                values[new[short], 1] += model.unseen[before[short]]
+                needs.append(needed(docs[new[~short]], before[~short], (1, 0)))
+                short = token < SHORT
+                values[new[short], 1] += model.base(model.counts[token[short]])
+                needs.append(needed(docs[new[~short]], token[~short], (0, 1)))
             chosen, place = np.unique(docs, return_inverse=True)
             ids.append(chosen)
             sums.append(np.column_stack([np.bincount(place, values[:, c], len(chosen)) for c in range(4)]))
-        ids, place = np.unique(np.concatenate(ids) if ids else np.zeros(0, np.int64), return_inverse=True)
-        sums = np.concatenate(sums) if sums else np.zeros((0, 4))
-        return pa.table({"doc_id": ids} | {c: np.bincount(place, sums[:, k], len(ids)) for k, c in enumerate(SCORES)})
-
+        ids, place = np.unique(np.concatenate(ids), return_inverse=True)
+        sums, needs = np.concatenate(sums), np.concatenate(needs)
+        columns = {"doc_id": np.concatenate((ids, needs[:, 0])), "word": np.concatenate((np.full(len(ids), END), needs[:, 1]))}
+        for k, c in enumerate(SCORES):
+            columns[c] = np.concatenate((np.bincount(place, sums[:, k], len(ids)), np.zeros(len(needs))))
+        for k, c in enumerate(NEEDS, 2):
+            columns[c] = np.concatenate((np.zeros(len(ids), np.int64), needs[:, k]))
+        return pa.table(columns)
+
+    is_short = (F.col("first") < SHORT) & (F.col("second") < SHORT)
+    short = pairs.where(is_short).select((F.col("first") * SHORT + F.col("second")).alias("first"), F.lit(ALONE).cast("long").alias("second"), "n")
+    tables = words.where(F.col("first") != END).unionByName(short).unionByName(pairs.where(~is_short))
     filled = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    summed = (
+    schema = "doc_id long, word long, " + ", ".join([f"{c} double" for c in SCORES] + [f"{c} long" for c in NEEDS])
+    summed = saved(
         lookups(filled, model, parts)
         .groupBy("part")
-        .cogroup(tables.select("key", "n", part).groupBy("part"))
-        .applyInArrow(add_up, "doc_id long, base_score double, score double, n_tokens double, n_known double")
-        .groupBy("doc_id")
-        .agg(*[F.sum(c).alias(c) for c in SCORES])
+        .cogroup(tables.withColumn("part", part_of(F.col("first"), F.col("second"), parts)).groupBy("part"))
+        .applyInArrow(of_part, schema)
+        .groupBy("doc_id", "word")
+        .agg(*[F.sum(c).alias(c) for c in SCORES + NEEDS]),
+        "sums",
     )
+    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.places)))
+    missing = F.col("as_first") * F.coalesce("unseen", F.lit(0.0)) + F.col("as_second") * base
+    rare = summed.where(F.col("word") != END).join(contexts, "word", "left").withColumn("score", missing)
+    total = summed.where(F.col("word") == END).select("doc_id", *SCORES).unionByName(rare.select("doc_id", *SCORES))
+    total = total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SCORES])
+    divided = F.col("score") - F.col("base_score") - F.col("n_tokens") * float(np.log10(model.places))
     whole = [F.round(c).cast("long").alias(c) for c in SCORES[2:]]
-    return summed.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), *SCORES[:2], *whole), model.tokens
+    return total.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "base_score", divided.alias("score"), *whole)

@@ -166,35 +166,45 @@ def test_personal_data_spans(spark):
     assert not any(rows[i]["secrets"] for i in range(1, 31))
 
 
-def test_language_model_chances_sum_to_one(spark):
-    docs = texts(spark, *[prose(s, 60) + " of the" for s in range(30)]).selectExpr("doc_id", "text", "doc_id % 5 > 0 AS training")
-    words = {w for r in docs.where("training").collect() for w in r["text"].split()}
-    after = [(i, f"of {w}", False) for i, w in enumerate(sorted(words) + ["neverseen"], 100)]
-    asked = docs.unionByName(spark.createDataFrame(after + [(99, "of", False)], "doc_id long, text string, training boolean"))
-    scores = {r["doc_id"]: r for r in language_model.score(asked, vocabulary_size=20)[0].collect()}
-    # Every text is one word; its chance is that of the word and of the end after it.
-    assert all(r["score"] < 0 and r["base_score"] < 0 for r in scores.values())
-    held = [scores[i] for i in range(0, 30, 5)]
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) - 60
-    model_total = pair_total(spark, docs)
-    assert all(abs(t - 1) < 1e-9 for t in model_total)
-
-
-def pair_total(spark, docs) -> list[float]:
-    """The chances of all classes after each class."""
-    words = language_model.counted(docs, language_model.words_of)
-    vocabulary, _ = language_model.vocabulary_of(words, 20)
-    pairs = language_model.counted(
-        docs, lambda t: language_model.token_pairs(*language_model.word_names(t), t.rows, vocabulary)[0]
-    ).cache()
-    model = language_model.fit_classes(words, pairs, 20)
-    known = {r["key"]: r["n"] for r in pairs.collect()}
-    classes = np.arange(len(model.chance))
-    out = []
-    for before in classes:
-        keys = before << 16 | classes
-        out.append(float((10 ** model.pair_scores(keys, np.array([known.get(int(k), 0) for k in keys]))).sum()))
-    return out
+@pytest.mark.parametrize("cached", [3, 65_535])
+def test_language_model_chances_sum_to_one_whatever_is_cached(spark, cached):
+    docs = [(i, prose(i, 60) + " of the", i % 5 > 0) for i in range(30)]
+    docs += [(30, "of neverseen", False), (31, "neverseen of", False), (32, None, False), (33, "the of", False)]
+    pairs, words = defaultdict(int), defaultdict(int)
+    for _, text, training in docs:
+        for before, token in pairs_in(text) if training else []:
+            pairs[before, token] += 1
+            words[token] += 1
+    found = defaultdict(int)
+    for n in pairs.values():
+        found[n] += 1
+    factors = language_model.good_turing(found)
+    places = sum(words.values()) + len(words) + 1
+
+    def chance(before: str, token: str) -> float:
+        kept = {t: n * (factors[n] if n <= 5 else 1) / (words.get(before, 0) + 1) for (b, t), n in pairs.items() if b == before}
+        rest = places - sum(words[t] + 1 for t in kept)
+        return kept.get(token) or (1 - sum(kept.values())) * (words.get(token, 0) + 1) / rest
+
+    words = dict(words)
+    for before in ("", "of", "the", "neverseen", *WORDS[:9]):
+        assert abs(sum(chance(before, t) for t in [*words, "neverseen"]) - 1) < 1e-9
+    frame = spark.createDataFrame(docs, "doc_id long, text string, training boolean")
+    scores, tokens = language_model.score(frame, cached)
+    assert tokens == sum(words.values())
+    scores = {r["doc_id"]: r for r in scores.collect()}
+    assert len(scores) == len(docs)
+    for i, text, _ in docs:
+        asked = pairs_in(text)
+        assert abs(scores[i]["score"] - sum(np.log10(chance(*p)) for p in asked)) < 1e-8
+        assert abs(scores[i]["base_score"] - sum(np.log10((words.get(t, 0) + 1) / places) for _, t in asked)) < 1e-8
+        assert (scores[i]["n_tokens"], scores[i]["n_known"]) == (len(asked), sum(words.get(t, 0) > 0 for _, t in asked))
+
+
+def pairs_in(text: str | None) -> list[tuple[str, str]]:
+    """The pairs of a text, with "" for the end."""
+    tokens = [*(text or "").split(), ""]
+    return list(zip(["", *tokens], tokens))
 
 
 def test_toxicity_tolerates_changed_and_inserted_letters():
