@@ -9,6 +9,11 @@ So a task counts shared q-grams in overlapping bands of diagonals, keeps the
 bands that reach this number, and verifies them by an alignment that stays
 within the band. An edit is a changed, missing or added byte.
 
+A document can also hold most of a passage, for example if lines were cut out of
+it. So passages are searched in short overlapping pieces as well, each with edits
+of its own. The pieces found tell of the passage if together they cover most of
+it, or ``TELLING`` characters of a long one.
+
 The benchmark is searched in blocks of bounded size, each in one pass over the
 documents, so what is sent to the executors does not grow with it. Passages
 shorter than q characters, and null ones, name nothing in particular and are
@@ -17,6 +22,7 @@ not searched. Null documents hold no passage.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +38,13 @@ Q = 12
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.05
 
+#: Characters of a piece, and about how many from one to the next.
+PIECE, STEP = 50, 10
+
+#: A document holds a passage in part if it has this share of its characters, or
+#: so many.
+TELLING_SHARE, TELLING = 0.6, 100
+
 #: Most characters of passages searched in one pass.
 BENCHMARK_BLOCK = 2_000_000
 
@@ -50,14 +63,42 @@ def squeezed(texts: Texts) -> Texts:
     return Texts(texts.first_row, data, bounds)
 
 
+@dataclass
+class Stretches:
+    """Passages or pieces of them, in the order of their place in the joined
+    passages: the most edits, and the q-grams that are shared at least."""
+
+    item: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    edits: np.ndarray
+    needed: np.ndarray
+
+
+def stretches(item: np.ndarray, start: np.ndarray, length: np.ndarray) -> Stretches:
+    # As many edits as the rate allows, but never so many that no q-gram is left.
+    edits = np.minimum((length * EDIT_RATE).astype(int), np.maximum(0, length - Q) // Q)
+    return Stretches(item, start, start + length, edits, length + 1 - Q - edits * Q)
+
+
+def pieces_of(bounds: np.ndarray) -> Stretches:
+    """Evenly spaced pieces of each passage, from its start to its end."""
+    room = np.diff(bounds) - PIECE
+    steps = -(-room // STEP)
+    count = np.where(room > 0, steps + 1, 0)
+    item = np.repeat(np.arange(len(room)), count)
+    shift = gather(np.zeros(len(room), int), count) * room[item] // steps[item]
+    return stretches(item, bounds[item] + shift, np.full(len(item), PIECE))
+
+
 @dataclass
 class Passages:
     """Passages end to end, and an index of where each q-gram occurs."""
 
     ids: list
     texts: Texts
-    edits: np.ndarray
-    needed: np.ndarray
+    whole: Stretches
+    pieces: Stretches
     grams: np.ndarray
     first: np.ndarray
     places: np.ndarray
@@ -68,24 +109,21 @@ def index_passages(ids: list, passages: list[str]) -> Passages:
     (block,) = text_blocks(pa.array(passages, pa.large_string()), 1 << 40)
     texts = squeezed(block)
     length = np.diff(texts.bounds)
-    # As many edits as the rate allows, but never so many that no q-gram is left.
-    edits = np.minimum((length * EDIT_RATE).astype(int), np.maximum(0, length - Q) // Q)
     places = gather(texts.bounds[:-1], np.maximum(0, length + 1 - Q))
     hashes = range_hashes(texts.data, places, places + Q)
     order = np.argsort(hashes, kind="stable")
     grams, first = np.unique(hashes[order], return_index=True)
     marked = np.zeros(1 << FILTER_BITS, bool)
     marked[grams >> np.uint64(64 - FILTER_BITS)] = True
-    needed = length + 1 - Q - edits * Q
-    return Passages(ids, texts, edits, needed, grams, np.append(first, len(order)), places[order], marked)
+    whole = stretches(np.arange(len(ids)), texts.bounds[:-1], length)
+    return Passages(ids, texts, whole, pieces_of(texts.bounds), grams, np.append(first, len(order)), places[order], marked)
 
 
-def candidate_bands(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(passage, first diagonal, last diagonal) of each band with enough shared
-    q-grams. Diagonals refer to the joined document and passage bytes."""
+def shared_grams(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shared q-gram is in the joined documents and passages."""
     none = np.zeros(0, np.int64)
     if len(texts.data) < Q or not len(passages.grams):
-        return none, none, none
+        return none, none
     at = np.arange(len(texts.data) - Q + 1)
     hashes = range_hashes(texts.data, at, at + Q)
     at = np.flatnonzero(passages.marked[hashes >> np.uint64(64 - FILTER_BITS)])
@@ -93,19 +131,27 @@ def candidate_bands(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.nd
     same = passages.grams[gram] == hashes[at]
     at, gram = at[same], gram[same]
     copies = passages.first[gram + 1] - passages.first[gram]
-    place = passages.places[gather(passages.first[gram], copies)]
-    diagonal = np.repeat(at, copies) - place + len(passages.texts.data)
-    passage = np.searchsorted(passages.texts.bounds, place, "right") - 1
-    width = 2 * (passages.edits.max() + 1)
+    return np.repeat(at, copies), passages.places[gather(passages.first[gram], copies)]
+
+
+def candidate_bands(at: np.ndarray, place: np.ndarray, among: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stretch, first diagonal, last diagonal) of each band with enough shared
+    q-grams. Diagonals refer to the joined document and passage bytes."""
+    if not len(at) or not len(among.item):
+        return at[:0], at[:0], at[:0]
+    first = np.searchsorted(among.end - Q, place)
+    holding = np.maximum(0, np.searchsorted(among.start, place, "right") - first)
+    stretch, origin = gather(first, holding), int(among.end[-1])
+    diagonal = np.repeat(at - place, holding) + origin
+    width = 2 * (among.edits.max() + 1)
     found = []
     for shift in (0, width // 2):
         band = (diagonal + shift) // width
-        key, count = np.unique(band * len(passages.ids) + passage, return_counts=True)
-        enough = count >= passages.needed[key % len(passages.ids)]
-        key = key[enough]
-        found.append((key % len(passages.ids), key // len(passages.ids) * width - shift - len(passages.texts.data)))
-    passage, low = (np.concatenate(x) for x in zip(*found))
-    return passage, low, low + width - 1
+        key, count = np.unique(band * len(among.item) + stretch, return_counts=True)
+        key = key[count >= among.needed[key % len(among.item)]]
+        found.append((key % len(among.item), key // len(among.item) * width - shift - origin))
+    stretch, low = (np.concatenate(x) for x in zip(*found))
+    return stretch, low, low + width - 1
 
 
 def align(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
@@ -139,30 +185,54 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int)
     return int(edits[lane]), int(start[lane]), int(lanes[lane] + len(passage))
 
 
-def find_passages(texts: Texts, passages: Passages) -> list[tuple[int, int, int]]:
-    """(text, passage, edits), once for each pair."""
+def find_passages(texts: Texts, passages: Passages) -> list[tuple[int, int, int | None]]:
+    """(text, passage, edits), once for each pair. There are no edits if the text
+    holds the passage only in part."""
     texts = squeezed(texts)
-    found: dict[tuple[int, int], int] = {}
-    for item, low, high in zip(*(x.tolist() for x in candidate_bands(texts, passages))):
-        first, last = passages.texts.bounds[item : item + 2]
-        passage, most = passages.texts.data[first:last], int(passages.edits[item])
+    grams = shared_grams(texts, passages)
+    found: dict[tuple[int, int], int | None] = {}
+    for row, item, edits in occurrences(texts, passages, passages.whole, grams, set()):
+        found[row, item] = min(edits, found.get((row, item), edits))
+    covered, reached = Counter(), {}
+    pieces = {(row, piece) for row, piece, _ in occurrences(texts, passages, passages.pieces, grams, set(found))}
+    for row, piece in sorted(pieces):
+        pair, end = (row, int(passages.pieces.item[piece])), int(passages.pieces.end[piece])
+        covered[pair] += min(PIECE, end - reached.get(pair, 0))
+        reached[pair] = end
+    for (row, item), characters in covered.items():
+        if characters >= min(TELLING, TELLING_SHARE * (passages.whole.end[item] - passages.whole.start[item])):
+            found[row, item] = None
+    return [(row + texts.first_row, item, edits) for (row, item), edits in found.items()]
+
+
+def occurrences(
+    texts: Texts, passages: Passages, among: Stretches, grams: tuple[np.ndarray, np.ndarray], known: set[tuple[int, int]]
+) -> Iterator[tuple[int, int, int]]:
+    """(text, stretch, edits) of each stretch that a text holds, without the
+    known pairs of text and passage."""
+    for stretch, low, high in zip(*(x.tolist() for x in candidate_bands(*grams, among))):
+        item, first, last = int(among.item[stretch]), int(among.start[stretch]), int(among.end[stretch])
         # A band can touch the end of one text and the start of the next.
         owners = np.searchsorted(texts.bounds, [max(0, low + first), min(high + last, len(texts.data)) - 1], "right") - 1
         for row in range(owners[0], owners[1] + 1):
+            if (row, item) in known:
+                continue
             begin, end = texts.bounds[row : row + 2]
-            text = texts.data[begin:end]
-            hit = align(passage, text, int(low + first - begin), int(high + first - begin), most)
-            if hit and hit[0] < found.get((row, item), most + 1):
-                found[row, item] = hit[0]
-    return [(row + texts.first_row, item, edits) for (row, item), edits in found.items()]
+            hit = align(
+                passages.texts.data[first:last], texts.data[begin:end],
+                int(low + first - begin), int(high + first - begin), int(among.edits[stretch]),
+            )
+            if hit:
+                yield row, stretch, hit[0]
 
 
 def passage_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, edits): every benchmark passage that a document holds."""
+    """(doc_id, item_id, edits): every benchmark passage that a document holds.
+    ``edits`` is null if it holds the passage only in part."""
     items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.length("text") >= Q)
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-characters // BENCHMARK_BLOCK)
-    schema = docs.select("doc_id").crossJoin(items.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(0).alias("edits")).schema
+    schema = docs.select("doc_id").crossJoin(items.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(None).cast("int").alias("edits")).schema
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -187,6 +257,6 @@ def matches_of(docs: DataFrame, passages: Passages, schema) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage, whole or in part."""
     found = passage_matches(docs, benchmark).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

@@ -142,6 +142,19 @@ def test_passages_are_found_with_few_edits_only(spark):
     assert found == {(0, 7): 0, (1, 7): 3}
 
 
+def test_passages_are_found_with_lines_cut_out(spark):
+    lines = [prose(s, 12) for s in range(1, 8)]
+    passage = "\n".join(lines)
+    cut = "\n".join([prose(20, 30), *lines[:3], *lines[4:], prose(21, 30)])
+    short = "\n".join([prose(22, 30), lines[2], prose(23, 30)])
+    ends = f"{passage[:70]} {prose(26, 20)} {passage[-70:]}"
+    docs = texts(spark, cut, short, f"{prose(24, 9)} {passage}", "\n".join(lines[4:]), ends)
+    benchmark = spark.createDataFrame([(7, passage), (8, prose(25, 40))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontamination.passage_matches(docs, benchmark).collect()}
+    assert found == {(0, 7): None, (2, 7): 0, (3, 7): None, (4, 7): None}
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 @pytest.mark.parametrize("block_tokens", [3, 7, 1000])
 def test_token_counts_do_not_depend_on_the_block_size(spark, block_tokens):
     vocabulary = {bytes([b]): b for b in range(256)}
