@@ -5,8 +5,8 @@ texts are near-duplicates if they share at least 80% of their distinct runs
 (Jaccard similarity), and so are texts linked by a chain of such pairs.
 
 1. Equal word sequences become one text.
-2. Each run of words arrives in a signature at the times of a Poisson process,
-   as often as it occurs in the text. A register keeps the first run that
+2. Each distinct run of words arrives in a signature at the times of a Poisson
+   process, at the same times in every text that holds it. A register keeps the first run that
    arrives. A run stops once it can no longer be first anywhere. Two signatures
    agree in a register with the probability Jaccard similarity of the texts.
 3. Texts that agree in a whole band of registers are candidates. Each bucket
@@ -61,7 +61,7 @@ def runs_of_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def signatures(runs: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
     """Texts x registers: the run that arrives first."""
     registers = BANDS * ROWS
-    _, first, weight = np.unique(runs ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    _, first = np.unique(runs ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True)
     run, text = runs[first], text[first]
     best = np.full(rows * registers, np.inf)
     winner = np.zeros(rows * registers, np.uint64)
@@ -70,14 +70,14 @@ def signatures(runs: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
     while len(run):
         point += 1
         random = mix(run + np.uint64(point * 0x632BE59BD9B4E019 % (1 << 64)))
-        arrival = arrival - np.log(((random >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
+        arrival = arrival - np.log(((random >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         place = text * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(best, place, arrival)
         won = best[place] == arrival
         winner[place[won]] = run[won]
         latest = best.reshape(rows, registers).max(1)
         going = arrival < latest[text]
-        run, text, weight, arrival = run[going], text[going], weight[going], arrival[going]
+        run, text, arrival = run[going], text[going], arrival[going]
     return winner.reshape(rows, registers)
 
 

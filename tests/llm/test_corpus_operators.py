@@ -126,6 +126,15 @@ def test_near_duplicate_classes_match_all_pairs(spark, monkeypatch, block):
     assert [found[i] for i in range(len(rows))] == root
 
 
+def test_near_duplicates_can_repeat_a_part(spark):
+    rows = []
+    for seed in range(12):
+        part, rest = prose(seed, 24), prose(seed + 100, 80)
+        rows += [f"{part} {rest}", f"{part} " * 10 + rest]
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(texts(spark, *rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(24)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
