@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup, personal_data
-from bidlens.llm import quality, token_counts, toxicity
+from bidlens.llm import decontamination, exact_dedup, language_model, lexical_search, line_dedup, mixing, near_dedup
+from bidlens.llm import personal_data, quality, repeated_passages, token_counts, toxicity, vector_codes
 from bidlens.llm.tables import saved
 
 #: A byte-pair vocabulary of about 50,000 tokens, in the folder TOKENIZER_DIR.
@@ -114,3 +114,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def short_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector, its error, and that of all vectors with its label."""
+    codes, codebooks = vector_codes.encode(table(spark, folder, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return codes.select("vec_id", "code", "error", "label_error", digest)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest on the terms of each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words before and after removing passages that an earlier document holds."""
+    report = repeated_passages.passage_report(table(spark, folder, "documents").select("doc_id", "text"))
+    return report.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

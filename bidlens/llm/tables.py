@@ -38,3 +38,20 @@ def without_whitespace(text: Column) -> Column:
 def unit_hash(*columns: Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) from the given columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+#: A key with more than one in HOT of all rows is hot; there are fewer than HOT such keys.
+HOT = 1000
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their key's row in ``totals``; null meets null.
+    ``size`` is the column of ``totals`` with the number of rows of a key. Hot keys are
+    broadcast, so that their rows stay where they are; only the others are shuffled.
+    Both tables are read more than once and should be saved ones."""
+    limit = (totals.agg(F.sum(size)).first()[0] or 0) / HOT
+    named = totals.withColumnRenamed(key, "_key")
+    hot, rest = F.broadcast(named.where(F.col(size) > limit)), named.where(F.col(size) <= limit)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    others = rows.join(hot, same, "left_anti")
+    return rows.join(hot, same).drop("_key").unionByName(others.join(rest, same).drop("_key"))
