@@ -35,8 +35,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import join_totals, saved
+from bidlens.llm.tables import join_totals, remove_saved, saved, saved_to
 from bidlens.llm.textarrays import Texts, Words, find_words, gather, mix, range_hashes, sequence_hashes, text_blocks
+from bidlens.sources.storage import run_folder
 
 #: Words that must stand together in an earlier document.
 WINDOW = 13
@@ -205,18 +206,19 @@ def pieces_under(docs: DataFrame) -> DataFrame:
 
 
 def repeated_by_automaton(pieces: DataFrame) -> DataFrame:
-    """(anchor, piece, first, windows) from (anchor, piece, words, first): bit i of
-    ``windows`` is set if a document before ``first`` holds window i of the piece."""
+    """(anchor, piece, first, holders, windows) from (anchor, piece, first, holders,
+    words): bit i of ``windows`` is set if a document before ``first`` holds window i
+    of the piece."""
 
     def judged(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, of_anchor in groupby(rows, lambda row: row[0]):
             automaton = Automaton()
-            for first, own in groupby(of_anchor, lambda row: row[3]):
-                own = [(anchor, piece, words.split(" ")) for anchor, piece, words, _ in own]
-                for anchor, piece, words in own:
+            for _, own in groupby(of_anchor, lambda row: row[2]):
+                own = [(names, words.split(" ")) for *names, words in own]
+                for names, words in own:
                     found = enumerate(automaton.matches(words), 1 - WINDOW)
-                    yield anchor, piece, first, sum(1 << i for i, matched in found if matched >= WINDOW)
-                for _, _, words in own:
+                    yield *names, sum(1 << i for i, matched in found if matched >= WINDOW)
+                for _, words in own:
                     automaton.add(words)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,38 +227,42 @@ def repeated_by_automaton(pieces: DataFrame) -> DataFrame:
         while block := [row for _, row in zip(range(10_000), results)]:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*block)], names)
 
-    names = ["anchor", "piece", "first", "windows"]
+    names = ["anchor", "piece", "first", "holders", "windows"]
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "first")
-    return ordered.mapInArrow(of_batches, "anchor long, piece long, first long, windows long")
+    return ordered.mapInArrow(of_batches, ", ".join(f"{name} long" for name in names))
 
 
 def repeated_by_window(pieces: DataFrame) -> DataFrame:
     """The same as ``repeated_by_automaton``, from the first document of each window."""
     words = F.split("words", " ")
     each = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.array_join(F.slice(words, i + 1, WINDOW), " "))
-    windows = saved(pieces.select("anchor", "piece", "first", F.posexplode(each).alias("i", "window")), "windows")
-    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("holders"))
-    found = join_totals(windows, saved(earliest, "earliest"), "window", "holders")
+    windows = saved(pieces.select("anchor", "piece", "first", "holders", F.posexplode(each).alias("i", "window")), "windows")
+    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.count(F.lit(1)).alias("pieces"))
+    found = join_totals(windows, saved(earliest, "earliest"), "window", "pieces")
     bit = F.when(F.col("earliest") < F.col("first"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("i")))
-    return found.groupBy("anchor", "piece", "first").agg(F.sum(F.coalesce(bit, F.lit(0))).alias("windows"))
+    return found.groupBy("anchor", "piece", "first", "holders").agg(F.sum(F.coalesce(bit, F.lit(0))).alias("windows"))
 
 
 def repeated_windows(docs: DataFrame, crowd: int) -> DataFrame:
     """(id, pieces): the pieces (anchor, piece, windows) of each document with
     windows that an earlier document holds."""
-    anchors = saved(document_anchors(docs), "anchors").select("id", F.explode("anchors").alias("anchor"))
+    spark = docs.sparkSession
+    folder = run_folder(spark, "anchors")
+    anchors = saved_to(folder, document_anchors(docs)).select("id", F.explode("anchors").alias("anchor"))
     holders = saved(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared-anchors")
     shared = join_totals(anchors, holders, "anchor", "holders").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = saved(pieces_under(docs.join(shared, "id")), "pieces")
+    shared = saved(shared, "document-anchors")
+    remove_saved(spark, folder)
+    pieces = saved_to(run_folder(spark, "pieces"), pieces_under(docs.join(shared, "id")), compression="zstd")
 
     named = F.struct("anchor", "piece").alias("name")
     first = saved(
         pieces.groupBy("anchor", "piece", "words").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("holders")), "first-holders"
     )
-    crowds = first.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
-    judged = repeated_by_automaton(first.join(crowds, "anchor", "left_anti").select("anchor", "piece", "words", "first"))
+    first = first.select("anchor", "piece", "first", "holders", "words")
+    crowds = saved(first.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowds")
+    judged = repeated_by_automaton(first.join(crowds, "anchor", "left_anti"))
     judged = judged.unionByName(repeated_by_window(first.join(crowds, "anchor", "left_semi")))
-    judged = judged.join(first.select("anchor", "piece", "holders"), ["anchor", "piece"])
     judged = saved(judged.where("holders > 1 or windows > 0").select(named, "first", "windows", "holders"), "judged")
 
     held = join_totals(pieces.select("id", named), judged, "name", "holders")

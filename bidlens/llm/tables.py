@@ -3,7 +3,7 @@ whitespace, and rows kept whole beside working columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.sources.storage import run_folder
@@ -18,11 +18,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder on the shared storage and reads it back.
     Later steps then start from that table, also after an executor is lost."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    return saved_to(run_folder(df.sparkSession, name), df)
+
+
+def saved_to(path: str, df: DataFrame, **options: str) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_saved(spark: SparkSession, path: str) -> None:
+    """Removes a table that this run saved and no later step reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_row(docs: DataFrame, *working: Column) -> DataFrame:
     """All columns of ``docs`` packed into the struct ``row``, beside the
     working columns, so that no name of the input can clash with them."""
