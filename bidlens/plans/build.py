@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
-from bidlens.operators import changes, cleaning, headers, inferred, products, services
+from bidlens.operators import changes, cleaning, headers, inferred, products, services, win_model
 from bidlens.settings import DEFAULT_THRESHOLDS, WEIGHT_BANDS, ZONES, Thresholds
 from bidlens.sources.readers import read_table, restrict_to_bids
 from bidlens.sources.schemas import BID, GRP
@@ -188,6 +188,12 @@ def open_bids(clean_bids: DataFrame) -> DataFrame:
     return clean_bids.groupBy(F.col("BidNumber").alias(BID)).agg(is_open.alias("_open")).where("_open").select(BID)
 
 
+def bids_with_outcome(data: BidData) -> DataFrame:
+    """One row per bid with products: the features of the win model and the outcome."""
+    summary = bid_ops.bid_summary(data.product_features, data.thresholds).select("BidNumber", *win_model.WIN_FEATURES)
+    return summary.join(win_model.outcomes(data.clean_bids), "BidNumber", "left")
+
+
 PRICING_COLUMNS = (
     "List_Rev_Wkly",
     "Pct_Product_Rev",

@@ -8,6 +8,8 @@ notebook calls; the logic lives in ``bidlens.operators``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ from bidlens.operators import (
     inferred,
     products,
     publish,
+    recommend,
     review,
     shippers,
     targets,
+    win_model,
 )
-from bidlens.plans import build
+from bidlens.plans import build, model_input, refresh
 from bidlens.plans.build import BidData, impute_prior_incentive_column
-from bidlens.sources import readers, snapshot, storage
+from bidlens.sources import incentive_store, ranges, readers, snapshot, storage, versions
 from bidlens.streaming import publish_stream
 from bidlens.operators.services import LINE_COPIES
 from bidlens.settings import ACCESSORIAL_BREAK_CODES, DEFAULT_ROLLOUT
@@ -402,6 +406,75 @@ def bid_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return changes.feature_drift(build.comparable_features(now), build.comparable_features(before))
 
 
+# ------------------------------------------------------------ pricing model
+
+
+def win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each bid is to be won, from the outcomes of decided bids."""
+    d = _data(spark, folder)
+    bids = storage.stored(build.bids_with_outcome(d), storage.run_folder(spark, "bid_outcomes"))
+    model = win_model.fit(bids)
+    return bids.select("BidNumber", "won", model.probability().alias("win_probability"))
+
+
+def recommend_incentives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The incentive with the highest expected margin for each product of the open
+    bids. The prices are also written to ``target`` as lines for each service group,
+    which ``publish_incentives`` can read as its response table."""
+    d = _data(spark, folder)
+    target = target or storage.run_folder(spark, "recommended")
+    offered = win_model.offered_incentives(d.incentive_cell)
+    bids = storage.stored(build.bids_with_outcome(d).join(offered, "BidNumber", "left"), f"{target}/bids")
+    model = win_model.fit(bids, (*win_model.WIN_FEATURES, win_model.OFFERED))
+    opened = storage.stored(build.open_bids(d.clean_bids), f"{target}/open_bids")
+    chosen = BidData(spark, folder, bids=opened)
+    caps = inferred.incentive_cap_lookup(chosen.product_sums, d.incentive_cap).select(*PRODUCT_KEYS, "Off_Inc_Cap")
+    candidates = chosen.product_features.join(caps, PRODUCT_KEYS, "left").join(
+        bids.select("BidNumber", F.struct("*").alias("bid")), "BidNumber"
+    )
+    prices = storage.stored(recommend.recommend_incentives(candidates, model), f"{target}/prices")
+    lines = recommend.priced_response(prices, chosen.group_products, products.product_mode())
+    storage.stored(lines, f"{target}/response.parquet")
+    return prices
+
+
+def model_input_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every feature of every bid and product, averages in place of missing values.
+    The model reads the wide table, one column per feature, from ``target``."""
+    target = target or storage.run_folder(spark, "model_input")
+    wide = storage.stored(model_input.wide_features(_data(spark, folder)), f"{target}/with_gaps")
+    averages = model_input.feature_averages(wide)
+    storage.stored(model_input.fill_with_averages(wide, averages), f"{target}/features")
+    return model_input.long_features(wide, averages)
+
+
+REFRESHED_COLUMNS = (
+    "List_Rev_Wkly",
+    "List_Rev_Freight_wkly",
+    "Marginal_Cost_wkly",
+    "Total_Volume_wkly",
+    "Pct_Product_Rev",
+    "Prior_Incentive",
+    "Pct_New_Vol",
+    "Gross_OR_Ratio",
+    "TargetLow_Inc",
+    "TargetHigh_Inc",
+    "Comp_Incentive",
+    "recomputed",
+)
+
+
+def refresh_features(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stores the features of the previous extract, then brings them up to date by
+    computing only the bids whose rows changed since."""
+    target = target or storage.run_folder(spark, "features")
+    now, before = _data(spark, folder), BidData(spark, folder, prefix=PREVIOUS)
+    refresh.store_features(before, f"{target}/previous")
+    changed = refresh.changed_bids(now, before)
+    features, _ = refresh.refresh_features(now, changed, f"{target}/previous", f"{target}/current")
+    return features.select(*PRODUCT_KEYS, *REFRESHED_COLUMNS)
+
+
 # ------------------------------------------------------------ jobs that write
 
 
@@ -442,6 +515,37 @@ def extract_bid_tables(spark: SparkSession, folder: str, target: str | None = No
     return snapshot.extract_bid_tables(spark, folder, target)
 
 
+def snapshot_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Saves the previous and the current extract as two versions below ``root``, and
+    counts the rows and bids of every version and table there."""
+    root = root or storage.run_folder(spark, "versions")
+    for prefix in (PREVIOUS, ""):
+        versions.save_version({n: readers.read_table(spark, folder, prefix + n) for n in PREVIOUS_TABLES}, root)
+    known = versions.versions(spark, root)
+    counts = [
+        snapshot.table_counts(snapshot.read_snapshot(spark, versions.version_folder(spark, root, v), PREVIOUS_TABLES))
+        .select(F.lit(v).alias("version"), "*", F.lit(v == known[-1]).alias("is_current"))
+        for v in known
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def extract_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of bid numbers with similar numbers of rows, to extract them in parallel."""
+    return ranges.extract_ranges(snapshot.extract_tables(spark, folder))
+
+
+def publish_incentives_by_digit(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The write-back on a table stored by the bids' last digit: only the files of the
+    digits in the rollout are replaced. Without ``store``, one is made from the table."""
+    d = _data(spark, folder)
+    if store is None:
+        store = storage.run_folder(spark, "incentive_store")
+        incentive_store.create_store(d.incentive_cell, store)
+    incentive_store.publish_to_store(spark, store, d.response, d.accessorial)
+    return incentive_store.read_store(spark, store)
+
+
 def validate_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Row count per bid and extracted table, with the empty flag."""
     return snapshot.validate_extract(snapshot.extract_tables(spark, folder))
