@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import parse_decimal_text, parse_timestamp_text, strip_outer_whitespace, whole_days
-from bidlens.settings import DEFAULT_THRESHOLDS, REQUEST_REASONS, UNRELIABLE_PRODUCTS, WIN_FLAGS, Thresholds
+from bidlens.settings import (
+    BY_BID,
+    DEFAULT_THRESHOLDS,
+    REQUEST_REASONS,
+    UNRELIABLE_PRODUCTS,
+    WHOLE,
+    WIN_FLAGS,
+    Thresholds,
+    checked_scope,
+)
 from bidlens.sources.schemas import PRODUCT_KEY
 
 DATE_COLUMNS = ("StatusDate", "ProposedDate", "InitiationDate")
@@ -63,7 +72,10 @@ def latest_status_dates(bid: DataFrame) -> DataFrame:
 
 
 def clean_bids(
-    bid_table: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, latest_status: DataFrame | None = None
+    bid_table: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    latest_status: DataFrame | None = None,
+    scope: str = BY_BID,
 ) -> DataFrame:
     """Cleans the bid table: dates, stale-proposal ageing, win flags, request
     reason, weeks since initiation and month of the bid.
@@ -74,7 +86,8 @@ def clean_bids(
     never gathered into one task; adaptive execution splits such a bid's
     side of the join. ``latest_status`` (BidNumber, _latest_status), e.g.
     from ``latest_status_dates`` of the raw bid view, saves recomputing the
-    header table for that aggregate.
+    header table for that aggregate. With ``scope="all"`` the lag runs to the
+    latest status date of all bids together.
     """
     if "Proposed_Lag" in bid_table.columns:
         return bid_table
@@ -84,7 +97,10 @@ def clean_bids(
     bids = coerce_bid_dates(bids.select(*CLEAN_BID_COLUMNS))
     if latest_status is None:
         latest_status = bids.groupBy("BidNumber").agg(F.max("StatusDate").alias("_latest_status"))
-    bids = bids.join(latest_status.select("BidNumber", "_latest_status"), on="BidNumber", how="left")
+    if checked_scope(scope) == WHOLE:
+        bids = bids.crossJoin(F.broadcast(latest_status.agg(F.max("_latest_status").alias("_latest_status"))))
+    else:
+        bids = bids.join(latest_status.select("BidNumber", "_latest_status"), on="BidNumber", how="left")
     lag = whole_days("ProposedDate", "_latest_status")
     status = F.col("Status")
     cleaned = bids.withColumn("Proposed_Lag", lag).withColumn(

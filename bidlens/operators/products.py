@@ -26,13 +26,16 @@ from bidlens.operators.cleaning import drop_unmapped_products, lookup_product
 from bidlens.operators.services import competitor_name
 from bidlens.settings import (
     AIR_PRODUCTS,
+    BY_BID,
     COMPETITOR_NAMES,
     DEFAULT_THRESHOLDS,
     GROUND_PRODUCTS,
     INTL_PRODUCTS,
     PRODUCT_MODE,
     UNRELIABLE_PRODUCTS,
+    WHOLE,
     Thresholds,
+    checked_scope,
 )
 from bidlens.sources.schemas import BID, GRP
 
@@ -360,6 +363,7 @@ def product_features(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     weight: str | None = None,
     tiers: DataFrame | None = None,
+    scope: str = BY_BID,
 ) -> DataFrame:
     """The product feature table: one row per (bid, product) with weekly
     sums, ratios, flags, shares, winners and class labels.
@@ -371,7 +375,8 @@ def product_features(
     ``tiers`` gives the tier per (bid, product), from
     ``product_billing_tier_by_group``. Otherwise the tier mode is taken from
     the lines in the same aggregate. The bid-level columns that follow are
-    windows over a bid's few product rows.
+    windows over a bid's few product rows. With ``scope="all"`` the freight
+    ratio is centred on the mean over all bids instead of the bid's own.
     """
     aggregates = product_line_aggregates(weight, with_tier=tiers is None)
     products = measures.groupBy(*KEYS).agg(*[a.alias(n) for n, a in aggregates.items()])
@@ -387,9 +392,13 @@ def product_features(
             **revenue_ratio_columns(),
         }
     )
-    products = products.withColumn(
-        "Pct_Rev_Freight_Centered", F.col("Pct_Rev_Freight") - F.avg("Pct_Rev_Freight").over(w)
-    )
+    center = F.avg("Pct_Rev_Freight")
+    if checked_scope(scope) == WHOLE:
+        products = products.crossJoin(F.broadcast(products.agg(center.alias("_center"))))
+        center = F.col("_center")
+    else:
+        center = center.over(w)
+    products = products.withColumn("Pct_Rev_Freight_Centered", F.col("Pct_Rev_Freight") - center)
     products = products.withColumns({**competitor_flag_columns(thresholds), **competitor_incentive_columns()})
     products = with_bid_totals(products).withColumns(
         {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bidlens.functions import nan_to_null
 from bidlens.operators.shippers import prior_revenue
 from bidlens.operators.targets import collapse_target_prices
-from bidlens.settings import FEDEX_CARRIERS, FEDEX_NAME, OTHER_NAME
+from bidlens.settings import BY_BID, FEDEX_CARRIERS, FEDEX_NAME, OTHER_NAME
 from bidlens.sources.schemas import BID, GRP
 
 
@@ -65,9 +65,9 @@ SERVICE_TABLE_COLUMNS = (
 LINE_COPIES = "Line_Copies"
 
 
-def target_columns(target_price: DataFrame) -> DataFrame:
+def target_columns(target_price: DataFrame, scope: str = BY_BID) -> DataFrame:
     """Target prices in force per (bid, group) under the line-table names."""
-    return collapse_target_prices(target_price).select(
+    return collapse_target_prices(target_price, scope).select(
         BID,
         GRP,
         F.col("CPE_ETM_RPP_A").alias("Comp_Est_Rev_PP"),
@@ -113,13 +113,14 @@ def service_table(
     shipper_service: DataFrame,
     target_price: DataFrame,
     fanout: bool = True,
+    scope: str = BY_BID,
 ) -> DataFrame:
     """The service-line table under friendly names.
 
     With ``fanout=True`` (the default) each shipper row of a group gives its
     own copy of the line, so later sums count a group once per shipper row.
     ``fanout=False`` keeps one line per service-group row with the group's
-    most frequent tier instead.
+    most frequent tier instead. ``scope`` is that of the highest target factor.
     """
     prior = prior_revenue(shipper_service).select(BID, GRP, "PriorGrossRevenue", "PriorNetRevenue")
     if fanout:
@@ -127,14 +128,16 @@ def service_table(
     else:
         tiers = shipper_service.groupBy(BID, GRP).agg(F.mode("RA_TRI_NR", True).alias("Billing_Tier"))
     lines = (
-        service_group.join(target_columns(target_price), on=[BID, GRP], how="left")
+        service_group.join(target_columns(target_price, scope), on=[BID, GRP], how="left")
         .join(prior, on=[BID, GRP], how="left")
         .join(tiers, on=[BID, GRP], how="left")
     )
     return friendly_line_columns(lines, (F.col("Billing_Tier").cast("int").alias("Billing_Tier"),))
 
 
-def weighted_service_lines(service_group: DataFrame, shipper_service: DataFrame, target_price: DataFrame) -> DataFrame:
+def weighted_service_lines(
+    service_group: DataFrame, shipper_service: DataFrame, target_price: DataFrame, scope: str = BY_BID
+) -> DataFrame:
     """One line per service-group row, standing for its copies in the
     service table: ``Line_Copies`` is the number of shipper rows of its
     group (1 when it has none), and every other column equals the copies'.
@@ -148,7 +151,7 @@ def weighted_service_lines(service_group: DataFrame, shipper_service: DataFrame,
     groups = prior_revenue(shipper_service, count_rows=True).select(
         BID, GRP, "PriorGrossRevenue", "PriorNetRevenue", "shipper_rows"
     )
-    lines = service_group.join(target_columns(target_price), on=[BID, GRP], how="left").join(
+    lines = service_group.join(target_columns(target_price, scope), on=[BID, GRP], how="left").join(
         groups, on=[BID, GRP], how="left"
     )
     copies = F.coalesce(F.col("shipper_rows"), F.lit(1)).cast("bigint").alias(LINE_COPIES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import bids as bid_ops
 from bidlens.operators import changes, cleaning, headers, inferred, products, services, win_model
-from bidlens.settings import DEFAULT_THRESHOLDS, WEIGHT_BANDS, ZONES, Thresholds
+from bidlens.settings import BY_BID, DEFAULT_THRESHOLDS, WEIGHT_BANDS, ZONES, Thresholds, checked_scope
 from bidlens.sources.readers import read_table, restrict_to_bids
 from bidlens.sources.schemas import BID, GRP
 
@@ -26,7 +26,9 @@ class BidData:
     """The raw bid tables and lookups of one folder, optionally narrowed to a
     list (or DataFrame) of bids. Tables are read on first use. ``lookups`` names
     another folder for the lookups, such as for a snapshot, which has none;
-    ``prefix`` comes before the names of the bid tables."""
+    ``prefix`` comes before the names of the bid tables. Maxima and means over "the
+    rows" (highest target factor, latest status date, mean freight ratio) are those of
+    each bid, or with ``scope="all"`` those of all bids together."""
 
     def __init__(
         self,
@@ -36,12 +38,14 @@ class BidData:
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
         lookups: str | None = None,
         prefix: str = "",
+        scope: str = BY_BID,
     ):
         self.spark = spark
         self.folder = folder
         self.bids = bids
         self.lookups = lookups or folder
         self.prefix = prefix
+        self.scope = checked_scope(scope)
         self.thresholds = thresholds
         self._tables: dict[str, DataFrame] = {}
 
@@ -68,13 +72,13 @@ class BidData:
     @cached_property
     def service_table(self) -> DataFrame:
         return services.service_table(
-            self.table("service_group"), self.table("shipper_service"), self.table("target_price")
+            self.table("service_group"), self.table("shipper_service"), self.table("target_price"), scope=self.scope
         )
 
     @cached_property
     def clean_bids(self) -> DataFrame:
         latest = cleaning.latest_status_dates(self.table("bid"))
-        return cleaning.clean_bids(self.bid_table, self.thresholds, latest_status=latest)
+        return cleaning.clean_bids(self.bid_table, self.thresholds, latest_status=latest, scope=self.scope)
 
     @cached_property
     def product_lookup(self) -> DataFrame:
@@ -94,7 +98,7 @@ class BidData:
         """Measures of one line per service-group row, with ``Line_Copies``
         saying how many service lines it stands for."""
         lines = services.weighted_service_lines(
-            self.table("service_group"), self.table("shipper_service"), self.table("target_price")
+            self.table("service_group"), self.table("shipper_service"), self.table("target_price"), self.scope
         )
         clean = cleaning.clean_services(lines, self.table("service_product"), lookup=self.product_lookup)
         return products.line_measures(clean, carry=("Competitor", services.LINE_COPIES))
@@ -125,7 +129,7 @@ class BidData:
     @cached_property
     def product_features(self) -> DataFrame:
         return products.product_features(
-            self.weighted_measures, self.thresholds, weight=services.LINE_COPIES, tiers=self.product_tiers
+            self.weighted_measures, self.thresholds, services.LINE_COPIES, self.product_tiers, self.scope
         )
 
     @cached_property

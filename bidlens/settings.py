@@ -128,5 +128,16 @@ class Rollout:
     digits_on: tuple[int, ...] = field(default=(1,))
 
 
+# What a maximum or mean over "the rows" covers: each bid by itself, or all bids of the
+# input together, as when the input is the frame of one pricing run.
+BY_BID, WHOLE = "bid", "all"
+
+
+def checked_scope(scope: str) -> str:
+    if scope not in (BY_BID, WHOLE):
+        raise ValueError(f"The scope is {BY_BID!r} or {WHOLE!r}, not {scope!r}")
+    return scope
+
+
 DEFAULT_THRESHOLDS = Thresholds()
 DEFAULT_ROLLOUT = Rollout()

@@ -51,7 +51,7 @@ def table_name_of(path: str) -> str:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A headed CSV file; declared tables are read as text and cast by
     header name, other tables are typed by inference."""
-    reader = csv_reader(spark)
+    reader = csv_reader(spark, path)
     schema = SCHEMAS.get(name)
     if schema is not None:
         raw = reader.option("inferSchema", False).csv(path)

@@ -111,16 +111,28 @@ def scan_zone_weight(zone_weight: DataFrame, bids=None) -> DataFrame:
 CSV_NULL_MARKER = "\u0001"
 
 
-def csv_reader(spark: SparkSession):
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line of the file leaves a quoted field open, so that a record may go on
+    in the next line. Quotes inside a field are doubled, so a line that closes all its
+    fields has an even number of them."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def csv_reader(spark: SparkSession, path: str | None = None):
     """Reader of headed CSV that keeps text byte for byte: no trimming, and
-    empty text apart from a missing value."""
+    empty text apart from a missing value.
+
+    Records that span lines can only be found by reading a file from its start in one
+    task. With a ``path``, that is done only if a first pass finds such records there;
+    other files, however large, are split among many tasks."""
     return (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", CSV_NULL_MARKER)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", path is None or has_open_quotes(spark, path))
     )
 
 
@@ -131,7 +143,7 @@ def scan_csv_lookup(spark: SparkSession, path: str, name: str = "service_product
     matter. Text is kept byte for byte (no trimming). A missing file raises.
     """
     schema = SCHEMAS[name]
-    raw = csv_reader(spark).option("inferSchema", False).csv(path)
+    raw = csv_reader(spark, path).option("inferSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"lookup {path} lacks columns {missing}")

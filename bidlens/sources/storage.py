@@ -30,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """(file system, path object) of a path on any storage that Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

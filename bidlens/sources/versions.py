@@ -14,19 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.sources.snapshot import write_snapshot
+from bidlens.sources.storage import file_system
 
 MANIFESTS = "versions"
 
 
-def _file_system(spark: SparkSession, path: str):
-    """(file system, path) of a path on any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def versions(spark: SparkSession, root: str) -> list[int]:
     """The version numbers in the folder ``root``, ascending."""
-    files, folder = _file_system(spark, f"{root}/{MANIFESTS}")
+    files, folder = file_system(spark, f"{root}/{MANIFESTS}")
     if not files.exists(folder):
         return []
     names = [status.getPath().getName() for status in files.listStatus(folder)]
@@ -40,7 +35,7 @@ def version_folder(spark: SparkSession, root: str, version: int | None = None) -
     version = version or (known[-1] if known else None)
     if version not in known:
         raise LookupError(f"{root} has no version {version or ''}".rstrip())
-    files, manifest = _file_system(spark, f"{root}/{MANIFESTS}/{version}")
+    files, manifest = file_system(spark, f"{root}/{MANIFESTS}/{version}")
     stream = files.open(manifest)
     try:
         return f"{root}/{stream.readUTF()}"
@@ -51,14 +46,14 @@ def version_folder(spark: SparkSession, root: str, version: int | None = None) -
 def _publish(spark: SparkSession, root: str, data: str) -> int:
     """Gives the complete tables in ``data`` the next free number. Renaming makes the
     manifest appear at once with its content."""
-    files, draft = _file_system(spark, f"{root}/{data}/manifest")
+    files, draft = file_system(spark, f"{root}/{data}/manifest")
     stream = files.create(draft, False)
     stream.writeUTF(data)
     stream.close()
-    files.mkdirs(_file_system(spark, f"{root}/{MANIFESTS}")[1])
+    files.mkdirs(file_system(spark, f"{root}/{MANIFESTS}")[1])
     while True:
         number = (versions(spark, root) or [0])[-1] + 1
-        manifest = _file_system(spark, f"{root}/{MANIFESTS}/{number}")[1]
+        manifest = file_system(spark, f"{root}/{MANIFESTS}/{number}")[1]
         if not files.exists(manifest) and files.rename(draft, manifest):
             return number
 

@@ -11,10 +11,17 @@ write-back with the winners table as its updates:
   after a restart (at-least-once) changes nothing;
 * progress is committed in the stream's checkpoint folder, so a restart
   resumes from the last committed batch.
+
+The winners table is kept in generations. Batches are appended to the newest one. After
+``compact_after`` batches its winners are written as the next generation, one row per
+group, so a reader never has more files before it than those batches wrote. A generation
+counts once it is complete; a run that stops while writing one goes on with the one before.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +36,22 @@ from bidlens.operators.publish import (
 )
 from bidlens.settings import DEFAULT_ROLLOUT, Rollout
 from bidlens.sources.schemas import BID, GRP, SCHEMAS
+from bidlens.sources.storage import file_system
+
+
+#: Batches appended to a generation of the winners table before the next one is written.
+COMPACT_AFTER = 100
+
+
+def newest_generation(spark: SparkSession, winners_path: str) -> tuple[int, str] | None:
+    """(first batch, folder) of the newest complete generation, if there is one."""
+    files, root = file_system(spark, winners_path)
+    if not files.exists(root):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    complete = [name for name in names if files.exists(file_system(spark, f"{winners_path}/{name}/_SUCCESS")[1])]
+    found = [(int(name.removeprefix("generation=").rsplit("-", 1)[0]), f"{winners_path}/{name}") for name in complete]
+    return max(found, default=None)
 
 
 def read_response_stream(
@@ -65,6 +88,7 @@ def start_winner_stream(
     checkpoint: str,
     rollout: Rollout = DEFAULT_ROLLOUT,
     available_now: bool = True,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Starts the stream that appends each batch's updated winners to
     ``winners_path``, which is first created empty with its schema.
@@ -72,13 +96,26 @@ def start_winner_stream(
     group."""
 
     spark = response.sparkSession
-    winners_schema = f"{BID} string, {GRP} string, " + ", ".join(f"{p} double" for p in PRICES) + ", batch_id bigint"
-    spark.createDataFrame([], winners_schema).write.mode("append").parquet(winners_path)
+    made: list[str] = []
+
+    def next_generation(winners: DataFrame, batch_id: int) -> None:
+        made.append(f"{winners_path}/generation={batch_id}-{uuid.uuid4().hex[:8]}")
+        winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(made[-1])
+        if len(made) > 2:  # the one before may still have readers
+            files, folder = file_system(spark, made.pop(0))
+            files.delete(folder, True)
+
+    if newest_generation(spark, winners_path) is None:
+        columns = f"{BID} string, {GRP} string, " + ", ".join(f"{p} double" for p in PRICES)
+        next_generation(spark.createDataFrame([], columns), -1)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
+        started, folder = newest_generation(spark, winners_path)
         batch.select(BID, GRP, *[F.col(f"_best.{p}").alias(p) for p in PRICES]).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("append").parquet(winners_path)
+        ).write.mode("append").parquet(folder)
+        if batch_id - started >= compact_after:
+            next_generation(current_winners(spark, winners_path), batch_id)
 
     writer = (
         streaming_winners(response, accessorial, rollout)
@@ -93,7 +130,7 @@ def start_winner_stream(
 
 def current_winners(spark: SparkSession, winners_path: str) -> DataFrame:
     """Winning triple per (bid, group) over every appended batch."""
-    appended = spark.read.parquet(winners_path)
+    appended = spark.read.parquet(newest_generation(spark, winners_path)[1])
     best = appended.groupBy(BID, GRP).agg(F.max(F.struct(*[F.col(p) for p in PRICES])).alias("_best"))
     return best.select(BID, GRP, *[F.col(f"_best.{p}").alias(p) for p in PRICES])
 
