@@ -245,25 +245,28 @@ def repeated_by_window(pieces: DataFrame) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, crowd: int) -> DataFrame:
     """(id, pieces): the pieces (anchor, piece, windows) of each document with
-    windows that an earlier document holds."""
+    windows that an earlier document holds. Tables are removed once no later step
+    reads them."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "anchors")
-    anchors = saved_to(folder, document_anchors(docs)).select("id", F.explode("anchors").alias("anchor"))
-    holders = saved(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared-anchors")
+    folder = run_folder(spark, "passages")
+    anchors = saved_to(f"{folder}/anchors", document_anchors(docs)).select("id", F.explode("anchors").alias("anchor"))
+    holders = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    holders = saved_to(f"{folder}/holders", holders)
     shared = join_totals(anchors, holders, "anchor", "holders").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    shared = saved(shared, "document-anchors")
-    remove_saved(spark, folder)
-    pieces = saved_to(run_folder(spark, "pieces"), pieces_under(docs.join(shared, "id")), compression="zstd")
+    shared = saved_to(f"{folder}/shared", shared)
+    remove_saved(spark, f"{folder}/anchors", f"{folder}/holders")
+    pieces = saved_to(f"{folder}/pieces", pieces_under(docs.join(shared, "id")), compression="zstd")
+    remove_saved(spark, f"{folder}/shared")
 
     named = F.struct("anchor", "piece").alias("name")
-    first = saved(
-        pieces.groupBy("anchor", "piece", "words").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("holders")), "first-holders"
-    )
+    first = pieces.groupBy("anchor", "piece", "words").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("holders"))
     first = first.select("anchor", "piece", "first", "holders", "words")
+    first = saved_to(f"{folder}/first", first, compression="zstd")
     crowds = saved(first.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowds")
     judged = repeated_by_automaton(first.join(crowds, "anchor", "left_anti"))
     judged = judged.unionByName(repeated_by_window(first.join(crowds, "anchor", "left_semi")))
     judged = saved(judged.where("holders > 1 or windows > 0").select(named, "first", "windows", "holders"), "judged")
+    remove_saved(spark, f"{folder}/first")
 
     held = join_totals(pieces.select("id", named), judged, "name", "holders")
     windows = F.when(F.col("id") > F.col("first"), F.lit(-1)).otherwise(F.col("windows"))

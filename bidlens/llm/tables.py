@@ -3,6 +3,9 @@ whitespace, and rows kept whole beside working columns."""
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,23 @@ def saved_to(path: str, df: DataFrame, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_saved(spark: SparkSession, path: str) -> None:
-    """Removes a table that this run saved and no later step reads."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+def remove_saved(spark: SparkSession, *paths: str) -> None:
+    """Removes tables that this run saved and no later step reads, and the shuffle
+    files behind them."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    release_shuffles(spark)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark remove the shuffle files of finished steps. It does so when the JVM
+    of its driver collects garbage, which may otherwise not happen for long. Spark's
+    listeners hold on to the last query for a moment, so that one needs a second pass."""
+    gc.collect()
+    spark._jvm.System.gc()
+    time.sleep(0.5)
+    spark._jvm.System.gc()
 
 
 def with_row(docs: DataFrame, *working: Column) -> DataFrame:
