@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import saved
+from bidlens.llm.tables import release_shuffles, saved
 from bidlens.llm.textarrays import LOWER, Texts, find_words, mix, range_hashes, text_blocks
 
 #: Words are named by 62 bits of their hash, with the next bit set. The end and
@@ -161,9 +161,9 @@ def contexts_of(pairs: DataFrame, words: DataFrame, counts: np.ndarray, factors:
 
 LOOKUPS = "part long, kind int, docs binary, content binary"
 
-#: Kinds of lookups: the sums of each document that need no table, keys, and
-#: pairs with a long name.
-OWN, KEYS, PAIRS = range(3)
+#: Kinds of lookups: the sums of each document that need no table, words with a
+#: long name, pairs with one, and pairs of short names, which fit in 32 bits.
+OWN, WORDS, PAIRS, SHORT_PAIRS = range(4)
 
 
 def lookups(docs: DataFrame, model: Model, parts: int) -> DataFrame:
@@ -189,8 +189,8 @@ def lookups(docs: DataFrame, model: Model, parts: int) -> DataFrame:
                 sums[:, 3] = np.bincount(owner[short], counts > 0, texts.rows)
                 rows = [(int(docs[0]) % PRIME % parts, OWN, docs.tobytes(), sums.tobytes())]
                 common, rare = ~here & (keys >= 0), ~here & (keys < 0)
-                single = np.concatenate((keys[common], tokens[~short]))
-                rows += packed(KEYS, docs[np.concatenate((owner[common], owner[~short]))], parts, single)
+                rows += packed(WORDS, docs[owner[~short]], parts, tokens[~short])
+                rows += packed(SHORT_PAIRS, docs[owner[common]], parts, keys[common])
                 rows += packed(PAIRS, docs[owner[rare]], parts, before[rare], tokens[rare])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
@@ -205,6 +205,8 @@ def packed(kind: int, docs: np.ndarray, parts: int, first: np.ndarray, *second:
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     docs, names = docs[order], np.stack((first, *second))[:, order]
+    if kind == SHORT_PAIRS:
+        names = names.astype(np.uint32)
     some = np.flatnonzero(np.diff(cuts)).tolist()
     return [(p, kind, docs[cuts[p] : cuts[p + 1]].tobytes(), names[:, cuts[p] : cuts[p + 1]].tobytes()) for p in some]
 
@@ -223,7 +225,9 @@ def score(docs: DataFrame, cached: int = CACHED) -> tuple[DataFrame, int]:
     with one added to its count."""
     words = saved(counted(docs, words_of), "word-counts")
     names, counts = most_frequent(words, cached)
+    release_shuffles(docs.sparkSession)
     pairs = saved(counted(docs, lambda texts: token_pairs(texts, names)[:2]), "pair-counts")
+    release_shuffles(docs.sparkSession)
 
     tokens, kinds, ends = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("first") == END, F.col("n"))), F.lit(0))
@@ -233,6 +237,7 @@ def score(docs: DataFrame, cached: int = CACHED) -> tuple[DataFrame, int]:
     few = pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
     factors = np.append(good_turing({r["n"]: r["count"] for r in few}), 1)
     contexts = saved(contexts_of(pairs, words, counts, factors, places), "contexts")
+    release_shuffles(docs.sparkSession)
     unseen = np.zeros(len(counts))
     for r in contexts.where(F.col("word") < SHORT).collect():
         unseen[r["word"]] = r["unseen"]
@@ -265,7 +270,8 @@ def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, co
             if kind == OWN:
                 values = np.frombuffer(content, float).reshape(-1, 4)
             else:
-                first, *second = np.frombuffer(content, np.int64).reshape(kind, -1)
+                size, columns = (np.uint32, 1) if kind == SHORT_PAIRS else (np.int64, kind)
+                first, *second = np.frombuffer(content, size).astype(np.int64).reshape(columns, -1)
                 keys = keys_of(first, second[0]) if second else first
                 at = np.minimum(np.searchsorted(names, keys), max(0, len(names) - 1))
                 n = np.where(names[at] == keys, found[at], 0) if len(names) else np.zeros(len(keys), np.int64)
@@ -285,12 +291,12 @@ def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, co
             sums.append(np.column_stack([np.bincount(place, values[:, c], len(chosen)) for c in range(4)]))
         ids, place = np.unique(np.concatenate(ids), return_inverse=True)
         sums, needs = np.concatenate(sums), np.concatenate(needs)
-        columns = {"doc_id": np.concatenate((ids, needs[:, 0])), "word": np.concatenate((np.full(len(ids), END), needs[:, 1]))}
+        result = {"doc_id": np.concatenate((ids, needs[:, 0])), "word": np.concatenate((np.full(len(ids), END), needs[:, 1]))}
         for k, c in enumerate(SCORES):
-            columns[c] = np.concatenate((np.bincount(place, sums[:, k], len(ids)), np.zeros(len(needs))))
+            result[c] = np.concatenate((np.bincount(place, sums[:, k], len(ids)), np.zeros(len(needs))))
         for k, c in enumerate(NEEDS, 2):
-            columns[c] = np.concatenate((np.zeros(len(ids), np.int64), needs[:, k]))
-        return pa.table(columns)
+            result[c] = np.concatenate((np.zeros(len(ids), np.int64), needs[:, k]))
+        return pa.table(result)
 
     is_short = (F.col("first") < SHORT) & (F.col("second") < SHORT)
     short = pairs.where(is_short).select((F.col("first") * SHORT + F.col("second")).alias("first"), F.lit(ALONE).cast("long").alias("second"), "n")
@@ -306,6 +312,7 @@ def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, co
         .agg(*[F.sum(c).alias(c) for c in SCORES + NEEDS]),
         "sums",
     )
+    release_shuffles(docs.sparkSession)
     base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.places)))
     missing = F.col("as_first") * F.coalesce("unseen", F.lit(0.0)) + F.col("as_second") * base
     rare = summed.where(F.col("word") != END).join(contexts, "word", "left").withColumn("score", missing)
