@@ -23,6 +23,7 @@ from bidlens.operators import (
     products,
     publish,
     recommend,
+    reports,
     review,
     shippers,
     targets,
@@ -393,6 +394,22 @@ def account_bid_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.account_bid_history(d.bid_shipper, d.clean_bids)
 
 
+def win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rates by year, region and category, by number and by revenue, with subtotals."""
+    d = _data(spark, folder)
+    return reports.win_rates(d.clean_bids, products.product_revenue_competitor(d.service_group, d.service_product))
+
+
+def reconcile_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What became of each bid's list revenue on the way to the master table. The
+    lines that drop out are written to ``target``, with the reason."""
+    d = _data(spark, folder)
+    target = target or storage.run_folder(spark, "revenue_lines")
+    lines = reports.line_outcomes(d.service_group, d.shipper_service, d.bid_table, d.product_lookup)
+    storage.stored(lines.where("outcome <> 'priced'").drop("copies"), f"{target}/dropped_lines")
+    return reports.reconcile_revenue(lines)
+
+
 def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The bids whose raw rows differ from the previous extract."""
     current = readers.read_tables(spark, folder, PREVIOUS_TABLES)

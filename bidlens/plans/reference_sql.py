@@ -800,3 +800,38 @@ SELECT NVP_BID_NR, table_name, rows_added, rows_removed,
 FROM ({_changed('bid')} UNION ALL {_changed('service_group')}
       UNION ALL {_changed('shipper_service')} UNION ALL {_changed('target_price')})
 """
+
+WIN_RATES = f"""
+WITH cb AS ({CLEAN_BIDS}), rev AS ({PRODUCT_REVENUE_COMPETITOR}),
+b AS (
+  SELECT BidNumber, coalesce(CAST(year(min(ProposedDate)) AS VARCHAR), 'Not known') AS y,
+         coalesce(CAST(min(Region) AS VARCHAR), 'Not known') AS r, coalesce(min(Category), 'Not known') AS c,
+         max(CASE Win_Flag_Updated WHEN '1' THEN 1 WHEN '0' THEN 0 END) AS won
+  FROM cb GROUP BY BidNumber),
+v AS (SELECT b.*, coalesce((SELECT sum(List_Rev_Wkly) FROM rev WHERE rev.BidNumber = b.BidNumber), 0) AS revenue FROM b)
+SELECT coalesce(y, 'ALL') AS Proposed_Year, coalesce(r, 'ALL') AS Region, coalesce(c, 'ALL') AS Category,
+       count(*) AS bids, count(*) FILTER (won = 1) AS won_bids, count(*) FILTER (won = 0) AS lost_bids,
+       count(*) FILTER (won = 1) / nullif(count(won), 0) AS win_rate,
+       coalesce(sum(revenue) FILTER (won = 1), 0) / nullif(sum(revenue) FILTER (won IS NOT NULL), 0) AS revenue_win_rate
+FROM v GROUP BY CUBE (y, r, c)
+"""
+
+RECONCILE_REVENUE = f"""
+WITH h AS (SELECT DISTINCT BidNumber FROM ({BID_TABLE})),
+n AS (SELECT NVP_BID_NR, SVC_GRP_NR, count(*) AS copies FROM shipper_service GROUP BY ALL),
+l AS (
+  SELECT g.NVP_BID_NR AS BidNumber, coalesce(n.copies, 1) AS copies,
+         CASE WHEN h.BidNumber IS NULL THEN 'no_header' WHEN p.Product IS NULL THEN 'unmapped'
+              WHEN p.Product IN ('GND_Unclassified', 'Unknown') THEN 'unreliable' ELSE 'priced' END AS outcome,
+         CASE WHEN NOT isnan(NVP_BID_FRT_GRR_A) AND NOT isnan(BID_UPS_PJT_WVL_QY)
+              THEN NVP_BID_FRT_GRR_A * BID_UPS_PJT_WVL_QY END AS revenue
+  FROM service_group g
+  LEFT JOIN h ON h.BidNumber = g.NVP_BID_NR
+  LEFT JOIN n USING (NVP_BID_NR, SVC_GRP_NR)
+  LEFT JOIN (SELECT DISTINCT * FROM service_product) p
+    ON p.SVM_TYP_CD = g.SVC_TYP_CD AND p.MVM_DRC_CD = g.MVM_DRC_CD AND p.SVC_FEA_TYP_CD = g.SVC_FEA_TYP_CD)
+SELECT BidNumber, outcome, count(*) AS lines, count(*) FILTER (revenue IS NULL) AS lines_without_revenue,
+       sum(revenue) AS List_Rev_Wkly,
+       sum(CASE WHEN outcome = 'priced' THEN revenue * copies ELSE 0 END) AS Master_Rev_Wkly
+FROM l GROUP BY BidNumber, outcome
+"""
