@@ -22,6 +22,7 @@ from bidlens.operators import (
     inferred,
     products,
     publish,
+    raw_checks,
     recommend,
     reports,
     review,
@@ -394,6 +395,15 @@ def account_bid_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.account_bid_history(d.bid_shipper, d.clean_bids)
 
 
+def check_raw_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Counts the extracted rows that later stages can't use, by table and problem. The
+    rows themselves are written to one table each below ``target``, with their problems."""
+    target = target or storage.run_folder(spark, "raw_problems")
+    tables = snapshot.extract_tables(spark, folder)
+    found = {n: storage.stored(raw_checks.rows_with_problems(tables, n), f"{target}/{n}.parquet") for n in tables}
+    return reduce(DataFrame.unionByName, [raw_checks.count_problems(rows, n) for n, rows in found.items()])
+
+
 def win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Win rates by year, region and category, by number and by revenue, with subtotals."""
     d = _data(spark, folder)

@@ -835,3 +835,30 @@ SELECT BidNumber, outcome, count(*) AS lines, count(*) FILTER (revenue IS NULL)
        sum(CASE WHEN outcome = 'priced' THEN revenue * copies ELSE 0 END) AS Master_Rev_Wkly
 FROM l GROUP BY BidNumber, outcome
 """
+
+_BID_LEVEL = ("bid_shipper", "service_group", "ceiling_service", "shipper_service", "target_price", "zone_weight", "accessorial")
+_RAW_PROBLEMS = [
+    *[(t, "unknown_bid", "NVP_BID_NR NOT IN (SELECT NVP_BID_NR FROM bid)") for t in _BID_LEVEL],
+    *[
+        (t, "unknown_group", "(NVP_BID_NR, SVC_GRP_NR) NOT IN (SELECT (NVP_BID_NR, SVC_GRP_NR) FROM service_group)")
+        for t in _BID_LEVEL[2:]
+    ],
+    (
+        "shipper_service",
+        "unknown_account",
+        "(NVP_BID_NR, SHR_AC_NR) NOT IN (SELECT (NVP_BID_NR, SHR_AC_NR) FROM bid_shipper)",
+    ),
+    (
+        "bid",
+        "bad_date",
+        " OR ".join(f"({c} IS NOT NULL AND {_ts(c)} IS NULL)" for c in ("BID_STS_EFF_DT", "NVP_BID_PRP_DT", "NVP_BID_INI_DT")),
+    ),
+    ("zone_weight", "bad_weight", "WGT_CGY_WGY_QY IS NOT NULL AND WEIGHT IS NULL"),
+    ("zone_weight", "unknown_zone", f"DEL_ZN_NR NOT IN {_ZONES}"),
+]
+
+CHECK_RAW_ROWS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{problem}' AS problem, count(*) AS row_count, count(DISTINCT NVP_BID_NR) AS bid_count "
+    f"FROM {f'({SCAN_ZONE_WEIGHT})' if t == 'zone_weight' else t} WHERE {test} HAVING count(*) > 0"
+    for t, problem, test in _RAW_PROBLEMS
+)

@@ -4,6 +4,7 @@ of the bid features."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.plans import queries as q
 
@@ -15,6 +16,14 @@ def test_grand_total_counts_every_bid_once(spark, odd_dir):
     assert total["bids"] == sum(r["bids"] for r in rates if r["Region"] == r["Category"] == "ALL" != r["Proposed_Year"])
 
 
+def test_rows_with_problems_are_set_aside_with_them(spark, odd_dir, tmp_path):
+    counts = q.check_raw_rows(spark, odd_dir, str(tmp_path / "problems")).collect()
+    assert {"bad_date", "bad_weight", "unknown_zone", "unknown_group"} <= {r["problem"] for r in counts}
+    for r in counts:
+        rows = spark.read.parquet(str(tmp_path / f"problems/{r['table_name']}.parquet"))
+        assert rows.where(F.array_contains("problems", r["problem"])).count() == r["row_count"]
+
+
 def test_lines_and_revenue_are_accounted_for(spark, sf0001, tmp_path):
     rows = q.reconcile_revenue(spark, sf0001, str(tmp_path / "lines")).collect()
     assert sum(r["lines"] for r in rows) == spark.read.parquet(f"{sf0001}/service_group.parquet").count()
