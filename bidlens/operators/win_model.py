@@ -83,10 +83,9 @@ class WinModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
 
 
-def fit(bids: DataFrame, features: tuple[str, ...] = WIN_FEATURES) -> WinModel:
-    """The model that minimises the mean log loss over the bids with an outcome
-    ``won`` plus ``PENALTY`` times the squared coefficients. ``bids`` is read once
-    for each step and should be a stored table."""
+def measure(bids: DataFrame, features: tuple[str, ...] = WIN_FEATURES) -> tuple[WinModel, bool]:
+    """A model that knows the scale of each feature but has no coefficients, and
+    whether the decided bids have different outcomes to learn from."""
     decided = bids.where("won is not null")
     columns = [nan_to_null(name) for name in features]
     summary = decided.agg(
@@ -98,7 +97,17 @@ def fit(bids: DataFrame, features: tuple[str, ...] = WIN_FEATURES) -> WinModel:
     model = WinModel(features, means, deviations, [], 0.0, False)
     if lost == won:
         model.outcome = None if won is None else float(won)
+    return model, lost != won
+
+
+def fit(bids: DataFrame, features: tuple[str, ...] = WIN_FEATURES) -> WinModel:
+    """The model that minimises the mean log loss over the bids with an outcome
+    ``won`` plus ``PENALTY`` times the squared coefficients. ``bids`` is read once
+    for each step and should be a stored table."""
+    model, outcomes_differ = measure(bids, features)
+    if not outcomes_differ:
         return model
+    decided = bids.where("won is not null")
     points = decided.select(array_to_vector(F.array(*model.scaled())).alias("x"), F.col("won").cast("double").alias("y"))
     solver = LogisticRegression(
         featuresCol="x", labelCol="y", regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=500

@@ -27,6 +27,7 @@ from bidlens.operators import (
     reports,
     review,
     shippers,
+    similar,
     targets,
     win_model,
 )
@@ -444,6 +445,29 @@ def win_probability(spark: SparkSession, folder: str) -> DataFrame:
     return bids.select("BidNumber", "won", model.probability().alias("win_probability"))
 
 
+def similar_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """The five decided bids most like each open bid by the features of the win model,
+    with their outcome and prior incentive, as comparables for its prices."""
+    d = _data(spark, folder)
+    work = storage.run_folder(spark, "similar_bids")
+    bids = storage.stored(build.bids_with_outcome(d), f"{work}/bids")
+    model, _ = win_model.measure(bids)
+    placed = bids.select(F.col("BidNumber").alias("bid"), "won", F.array(*model.scaled()).alias("position"))
+    opened = placed.join(build.open_bids(d.clean_bids).withColumnRenamed(BID, "bid"), "bid", "left_semi")
+    found = similar.similar_bids(
+        opened.drop("won"), placed.where("won is not null").drop("won"), len(model.features), work
+    )
+    others = bids.select(F.col("BidNumber").alias("other"), "won", "Prior_Incentive")
+    return found.join(others, "other").select(
+        F.col("bid").alias("BidNumber"),
+        F.col("rank").alias("rank_in_bid"),
+        F.col("other").alias("Similar_Bid"),
+        "distance",
+        "won",
+        "Prior_Incentive",
+    )
+
+
 def recommend_incentives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The incentive with the highest expected margin for each product of the open
     bids. The prices are also written to ``target`` as lines for each service group,
