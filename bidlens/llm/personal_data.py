@@ -19,6 +19,7 @@ end exclusive.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -43,22 +44,54 @@ ASSIGNMENT = r"[=:][^=:]{6,}$"
 
 EM_ROUNDS = 50
 
+#: Matches whose places are summed up in one go.
+FOLD = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def no_places() -> Column:
+    return F.array().cast("array<struct<start:int,end:int,match:string>>")
+
 
 def places(text: Column, pattern: str) -> Column:
     """(start, end, match) of every match, from the lengths of the matches and
     of the pieces between them."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
+
+    def located(matches: Column) -> Column:
+        pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        pairs = F.zip_with(matches, pieces, lambda m, p: F.struct(F.length(p).alias("gap"), m.alias("match")))
+        return F.when(F.size(matches) > 0, bound(pairs, running_places)).otherwise(no_places())
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+
+
+def running_places(pairs: Column) -> Column:
+    """The places of (gap, match) pairs. A fold copies its list at every step, so it only
+    runs over ``FOLD`` pairs at a time, each time from the sum of all lengths before."""
+    folds = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / FOLD).cast("int"))
+
+    def part(fold: Column) -> Column:
+        return F.slice(pairs, fold * FOLD + 1, F.lit(FOLD))
 
     def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["piece"])
+        first = state["at"] + pair["gap"]
         last = first + F.length(pair["match"])
         found = F.struct(first.alias("start"), last.alias("end"), pair["match"].alias("match"))
         return F.struct(last.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    pairs = F.zip_with(matches, F.slice(pieces, F.lit(1), F.size(matches)), lambda m, p: F.struct(m.alias("match"), p.alias("piece")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(start["found"])
+    def placed(fold: Column, lengths: Column) -> Column:
+        before = F.aggregate(F.slice(lengths, F.lit(1), fold), F.lit(0), lambda total, n: total + n)
+        start = F.struct(before.alias("at"), no_places().alias("found"))
+        return F.aggregate(part(fold), start, step, lambda state: state["found"])
+
+    lengths = F.transform(
+        folds, lambda fold: F.aggregate(part(fold), F.lit(0), lambda total, p: total + p["gap"] + F.length(p["match"]))
+    )
+    return bound(lengths, lambda known: F.flatten(F.transform(folds, lambda fold: placed(fold, known))))
 
 
 def digits(text: Column) -> Column:

@@ -103,6 +103,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[number(kind) for kind, _, _ in personal_data.BASE_KINDS],
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.concat("base", "secrets")).alias("spans"),
+        F.size("secrets").cast("long").alias("n_secret"),
     )
 
 
