@@ -9,7 +9,8 @@ rows are shuffled, and the result stays the same.
 
 A null text counts as empty, and all empty texts are equal. Of equal texts, the
 row with the most characters before deleting stays, then the smallest doc_id
-(a null doc_id is smaller than all others).
+(a null doc_id is smaller than all others). If several rows share that id too, they
+stay only where their texts are the same to the character.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import saved, without_whitespace
+from bidlens.llm.tables import join_totals, saved, without_whitespace
 
 #: Slots for each of the two hash functions. The filter is broadcast and takes
 #: an eighth of this in bytes for each function: 16 MB together.
@@ -28,11 +29,13 @@ BITMAP = 32768
 
 
 def text_fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, characters, fingerprint): SHA-256 of the text without whitespace."""
+    """(doc_id, characters, spacing, fingerprint): a hash of the text as it is, and
+    SHA-256 of the text without whitespace."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         F.length(text).alias("characters"),
+        F.xxhash64(text).alias("spacing"),
         F.unhex(F.sha2(without_whitespace(text), 256)).alias("fingerprint"),
     )
 
@@ -87,13 +90,13 @@ def duplicate_groups(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         "fingerprint",
     )
     repeated = rows.where("repeated")
-    best = F.min(F.struct((-F.col("characters")).alias("shorter"), F.col("doc_id").alias("id")))
-    groups = repeated.groupBy("fingerprint").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    grouped = repeated.join(groups, "fingerprint").select(
+    place = F.struct((-F.col("characters")).alias("shorter"), F.col("doc_id").alias("id"), "spacing")
+    groups = repeated.groupBy("fingerprint").agg(F.min(place).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    grouped = join_totals(repeated, saved(groups, "groups"), "fingerprint", "group_size").select(
         "doc_id",
         F.col("best.id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"),
+        place.eqNullSafe(F.col("best")).alias("kept"),
         "fingerprint",
     )
     return single.unionByName(grouped)

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 
 import numpy as np
+import pytest
 
-from bidlens.llm import queries
+from bidlens.llm import queries, tables
 
 SPACE = " \t\n\x0b\x0c\r"
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def write_documents(spark, folder, texts):
@@ -60,3 +63,30 @@ def test_personal_data_matches_plain_patterns_also_in_long_logs(spark, tmp_path)
         assert r["spans"].split(",")[: len(spans)] == (spans or r["spans"].split(",")[:0])
         assert [r[f"n_{kind}"] for kind in KINDS] == [sum(s.startswith(kind) for s in spans) for kind in KINDS]
         assert r["n_secret"] == r["spans"].count("secret:")
+
+
+@pytest.mark.parametrize("hot", [1, 1000], ids=["no hot key", "all keys hot"])
+def test_shared_lines_and_equal_texts(spark, tmp_path, monkeypatch, hot):
+    monkeypatch.setattr(tables, "HOT", hot)
+    random = np.random.default_rng(6)
+    lines = ["", "short", "A line that is long enough", " a LINE that is long enough\t", "Another line of some length", "É" * 20]
+    texts = [None, "", *["\n".join(random.choice(lines, n)) for n in random.integers(1, 5, 60)]]
+    texts += ["a  b", "a b", "ab", " a b", "\n"]
+    folder = write_documents(spark, tmp_path, texts)
+
+    keys = [[x.strip(SPACE).translate(LOWER) for x in (t or "").split("\n")] for t in texts]
+    holders = {k: [i for i, own in enumerate(keys) if k in own] for own in keys for k in own}
+    for r in queries.drop_shared_lines(spark, folder).collect():
+        i = r["doc_id"]
+        stays = [len(k) < 20 or len(holders[k]) < 3 or max(holders[k]) == i for k in keys[i]]
+        kept = "\n".join(line for line, stay in zip((texts[i] or "").split("\n"), stays) if stay)
+        assert tuple(r) == (i, len(stays), stays.count(False), sha256(kept))
+
+    plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in texts]
+    rows = queries.exact_duplicates(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        i = r["doc_id"]
+        group = [j for j, p in enumerate(plain) if p == plain[i]]
+        keep = min(group, key=lambda j: (-len(texts[j] or ""), j))
+        assert tuple(r) == (i, keep, len(group), i == keep, sha256(plain[i]))
