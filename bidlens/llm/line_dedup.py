@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import WHITESPACE, saved, with_row
+from bidlens.llm.tables import WHITESPACE, join_totals, saved, with_row
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
@@ -51,16 +51,21 @@ def shared_line_report(
     stays.
 
     Only positions and hashes are compared; a text moves once, to meet the
-    positions it loses. Documents are counted per line with partial counts, so
-    a line found in a third of all documents does not gather in one task."""
+    positions it loses. Documents are counted per line with partial counts, and
+    the counts of very frequent lines are broadcast, so a line found in a third of
+    all documents does not gather in one task."""
     lines = saved(line_positions(docs.select("doc_id", "text"), min_characters), "lines")
     shared = (
         lines.groupBy("key")
-        .agg(F.count_distinct(F.struct("doc_id")).alias("documents"), F.max("doc_id").alias("keeper"))
+        .agg(
+            F.count_distinct(F.struct("doc_id")).alias("documents"),
+            F.max("doc_id").alias("keeper"),
+            F.count(F.lit(1)).alias("copies"),
+        )
         .where(F.col("documents") >= min_documents)
     )
     dropped = (
-        lines.join(shared, "key")
+        join_totals(lines, saved(shared, "shared-lines"), "key", "copies")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.struct("doc_id", "text_key").alias("of"))
         .agg(F.collect_set("position").alias("dropped"))
