@@ -5,19 +5,26 @@ space. A passage of n characters that occurs in a document with at most k edits
 shares at least n + 1 - q - k*q of its q-grams with it, all of them on
 neighbouring diagonals (position in the document minus position in the passage).
 
+A q-gram that a passage repeats is looked up at its first place only. The same bound
+then holds for the number of different q-grams, and long rules of dashes or table
+lines cost no more than other text.
+
 So a task counts shared q-grams in overlapping bands of diagonals, keeps the
 bands that reach this number, and verifies them by an alignment that stays
-within the band. An edit is a changed, missing or added byte.
+within the band; neighbouring bands are aligned together. An edit is a changed, missing or added byte.
 
 A document can also hold most of a passage, for example if lines were cut out of
 it. So passages are searched in short overlapping pieces as well, each with edits
 of its own. The pieces found tell of the passage if together they cover most of
-it, or ``TELLING`` characters of a long one.
+it, or ``TELLING`` characters of a long one. Pieces that mostly repeat what came
+before them in the passage don't tell anything and are left out.
 
 The benchmark is searched in blocks of bounded size, each in one pass over the
 documents, so what is sent to the executors does not grow with it. Passages
-shorter than q characters, and null ones, name nothing in particular and are
-not searched. Null documents hold no passage.
+shorter than q characters are found where they stand unchanged between word
+boundaries. Such a short phrase says little about where a text comes from, so it does
+not make ``drop_contaminated`` drop a document. Null and blank passages are not
+searched. Null documents hold no passage.
 """
 
 from __future__ import annotations
@@ -30,12 +37,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bidlens.llm.textarrays import SPACE, Texts, gather, range_hashes, text_blocks
+from bidlens.llm.textarrays import SPACE, Texts, gather, mix, range_hashes, text_blocks
 
 Q = 12
 
-#: Edits allowed for each character of a passage.
+#: Edits allowed for each character of a passage, not counting what it repeats.
 EDIT_RATE = 0.05
 
 #: Characters of a piece, and about how many from one to the next.
@@ -50,17 +58,27 @@ BENCHMARK_BLOCK = 2_000_000
 
 FILTER_BITS = 22
 
+#: Letters, digits and all bytes of other scripts.
+WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
 
 def squeezed(texts: Texts) -> Texts:
-    """The texts with single spaces, also between words on two lines."""
+    """The texts with single spaces, also between words on two lines, and none at
+    both ends."""
     space = SPACE[texts.data]
     keep = ~space
     keep[1:] |= ~space[:-1]
     edges = texts.bounds[:-1][np.diff(texts.bounds) > 0]
     keep[edges] = ~space[edges]
-    data = np.where(space, np.uint8(32), texts.data)[keep]
-    bounds = np.concatenate(([0], np.cumsum(keep)))[texts.bounds]
-    return Texts(texts.first_row, data, bounds)
+    single = only(Texts(texts.first_row, np.where(space, np.uint8(32), texts.data), texts.bounds), keep)
+    last = single.bounds[1:][np.diff(single.bounds) > 0] - 1
+    keep = np.ones(len(single.data), bool)
+    keep[last] = single.data[last] != 32
+    return only(single, keep)
+
+
+def only(texts: Texts, keep: np.ndarray) -> Texts:
+    return Texts(texts.first_row, texts.data[keep], np.concatenate(([0], np.cumsum(keep)))[texts.bounds])
 
 
 @dataclass
@@ -75,20 +93,26 @@ class Stretches:
     needed: np.ndarray
 
 
-def stretches(item: np.ndarray, start: np.ndarray, length: np.ndarray) -> Stretches:
+def stretches(item: np.ndarray, start: np.ndarray, length: np.ndarray, places: np.ndarray) -> Stretches:
+    """``places`` are those of the q-grams that are looked up, ascending."""
+    grams = np.searchsorted(places, start + np.maximum(0, length + 1 - Q)) - np.searchsorted(places, start)
     # As many edits as the rate allows, but never so many that no q-gram is left.
-    edits = np.minimum((length * EDIT_RATE).astype(int), np.maximum(0, length - Q) // Q)
-    return Stretches(item, start, start + length, edits, length + 1 - Q - edits * Q)
+    different = np.minimum(length, grams + Q - 1)
+    edits = np.minimum((different * EDIT_RATE).astype(int), np.maximum(0, grams - 1) // Q)
+    return Stretches(item, start, start + length, edits, np.maximum(1, grams - edits * Q))
 
 
-def pieces_of(bounds: np.ndarray) -> Stretches:
-    """Evenly spaced pieces of each passage, from its start to its end."""
+def pieces_of(bounds: np.ndarray, places: np.ndarray) -> Stretches:
+    """Evenly spaced pieces of each passage, from its start to its end, without those
+    of which over half is repeated."""
     room = np.diff(bounds) - PIECE
     steps = -(-room // STEP)
     count = np.where(room > 0, steps + 1, 0)
     item = np.repeat(np.arange(len(room)), count)
     shift = gather(np.zeros(len(room), int), count) * room[item] // steps[item]
-    return stretches(item, bounds[item] + shift, np.full(len(item), PIECE))
+    start = bounds[item] + shift
+    telling = np.searchsorted(places, start + PIECE + 1 - Q) - np.searchsorted(places, start) > (PIECE + 1 - Q) // 2
+    return stretches(item[telling], start[telling], np.full(telling.sum(), PIECE), places)
 
 
 @dataclass
@@ -109,14 +133,18 @@ def index_passages(ids: list, passages: list[str]) -> Passages:
     (block,) = text_blocks(pa.array(passages, pa.large_string()), 1 << 40)
     texts = squeezed(block)
     length = np.diff(texts.bounds)
-    places = gather(texts.bounds[:-1], np.maximum(0, length + 1 - Q))
+    count = np.maximum(0, length + 1 - Q)
+    places = gather(texts.bounds[:-1], count)
     hashes = range_hashes(texts.data, places, places + Q)
+    owner = np.repeat(np.arange(len(ids), dtype=np.uint64), count)
+    first = np.sort(np.unique(hashes ^ mix(owner + np.uint64(1)), return_index=True)[1])
+    places, hashes = places[first], hashes[first]
     order = np.argsort(hashes, kind="stable")
     grams, first = np.unique(hashes[order], return_index=True)
     marked = np.zeros(1 << FILTER_BITS, bool)
     marked[grams >> np.uint64(64 - FILTER_BITS)] = True
-    whole = stretches(np.arange(len(ids)), texts.bounds[:-1], length)
-    return Passages(ids, texts, whole, pieces_of(texts.bounds), grams, np.append(first, len(order)), places[order], marked)
+    whole = stretches(np.arange(len(ids)), texts.bounds[:-1], length, places)
+    return Passages(ids, texts, whole, pieces_of(texts.bounds, places), grams, np.append(first, len(order)), places[order], marked)
 
 
 def shared_grams(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +163,8 @@ def shared_grams(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarr
 
 
 def candidate_bands(at: np.ndarray, place: np.ndarray, among: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(stretch, first diagonal, last diagonal) of each band with enough shared
-    q-grams. Diagonals refer to the joined document and passage bytes."""
+    """(stretch, first diagonal, last diagonal) of the bands with enough shared q-grams,
+    those that touch as one. Diagonals refer to the joined document and passage bytes."""
     if not len(at) or not len(among.item):
         return at[:0], at[:0], at[:0]
     first = np.searchsorted(among.end - Q, place)
@@ -151,14 +179,20 @@ def candidate_bands(at: np.ndarray, place: np.ndarray, among: Stretches) -> tupl
         key = key[count >= among.needed[key % len(among.item)]]
         found.append((key % len(among.item), key // len(among.item) * width - shift - origin))
     stretch, low = (np.concatenate(x) for x in zip(*found))
-    return stretch, low, low + width - 1
+    order = np.lexsort((low, stretch))
+    stretch, low = stretch[order], low[order]
+    apart = np.flatnonzero((np.diff(stretch) != 0) | (np.diff(low) > width)) + 1
+    first = np.concatenate((np.zeros(min(1, len(low)), int), apart))
+    return stretch[first], low[first], low[np.append(first[1:], len(low))[: len(first)] - 1] + width - 1
 
 
 def align(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
     """(edits, start, end) of the best occurrence of the passage in the text
     among those on the diagonals low..high and ``most`` around them, or None if
     it needs more than ``most`` edits."""
-    low, high = low - most, high + most
+    low, high = max(low - most, -most), min(high, len(text)) + most
+    if low > high:
+        return None
     lanes = np.arange(low, high + 1)
     far = len(passage) + 1
     edits = np.where((lanes >= 0) & (lanes <= len(text)), 0, far)
@@ -199,12 +233,38 @@ def find_passages(texts: Texts, passages: Passages) -> list[tuple[int, int, int
         pair, end = (row, int(passages.pieces.item[piece])), int(passages.pieces.end[piece])
         covered[pair] += min(PIECE, end - reached.get(pair, 0))
         reached[pair] = end
+    for row, item in short_matches(texts, passages):
+        found[row, item] = 0
     for (row, item), characters in covered.items():
         if characters >= min(TELLING, TELLING_SHARE * (passages.whole.end[item] - passages.whole.start[item])):
             found[row, item] = None
     return [(row + texts.first_row, item, edits) for (row, item), edits in found.items()]
 
 
+def short_matches(texts: Texts, passages: Passages) -> set[tuple[int, int]]:
+    """(text, passage) for the passages shorter than q, unchanged and as whole words."""
+    length, found = np.diff(passages.texts.bounds), set()
+    inner = WORD_BYTE[texts.data]
+    for size in np.unique(length[(length > 0) & (length < Q)]).tolist():
+        items = np.flatnonzero(length == size)
+        start = passages.texts.bounds[:-1][items]
+        names = range_hashes(passages.texts.data, start, start + size)
+        order = np.argsort(names, kind="stable")
+        names, items = names[order], items[order]
+        at = np.arange(max(0, len(texts.data) - size + 1))
+        row = np.searchsorted(texts.bounds, at, "right") - 1
+        begin, end = texts.bounds[row], texts.bounds[row + 1]
+        fits = at + size <= end
+        fits &= (at == begin) | ~(inner[at - 1] & inner[at])
+        fits &= (at + size == end) | ~(inner[np.minimum(at + size, len(inner) - 1)] & inner[at + size - 1])
+        at, row = at[fits], row[fits]
+        hashes = range_hashes(texts.data, at, at + size)
+        first, last = np.searchsorted(names, hashes), np.searchsorted(names, hashes, "right")
+        same = items[gather(first, last - first)]
+        found.update(zip(np.repeat(row, last - first).tolist(), same.tolist()))
+    return found
+
+
 def occurrences(
     texts: Texts, passages: Passages, among: Stretches, grams: tuple[np.ndarray, np.ndarray], known: set[tuple[int, int]]
 ) -> Iterator[tuple[int, int, int]]:
@@ -229,10 +289,10 @@ def occurrences(
 def passage_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): every benchmark passage that a document holds.
     ``edits`` is null if it holds the passage only in part."""
-    items = benchmark.select("item_id", F.lower("text").alias("text")).where(F.length("text") >= Q)
+    items = benchmark.select("item_id", F.lower("text").alias("text")).where("text is not null")
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-characters // BENCHMARK_BLOCK)
-    schema = docs.select("doc_id").crossJoin(items.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(None).cast("int").alias("edits")).schema
+    schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("edits", T.IntegerType())])
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -257,6 +317,8 @@ def matches_of(docs: DataFrame, passages: Passages, schema) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage, whole or in part."""
-    found = passage_matches(docs, benchmark).select("doc_id").distinct()
+    """``docs`` without the documents that hold a benchmark passage, whole or in part.
+    Passages shorter than q characters don't count."""
+    single = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    found = passage_matches(docs, benchmark.where(F.octet_length(single) >= Q)).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
