@@ -56,6 +56,9 @@ TELLING_SHARE, TELLING = 0.6, 100
 #: Most characters of passages searched in one pass.
 BENCHMARK_BLOCK = 2_000_000
 
+#: Bands with at most so many diagonals between them are aligned together.
+NEAR = 64
+
 FILTER_BITS = 22
 
 #: Letters, digits and all bytes of other scripts.
@@ -164,7 +167,7 @@ def shared_grams(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarr
 
 def candidate_bands(at: np.ndarray, place: np.ndarray, among: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(stretch, first diagonal, last diagonal) of the bands with enough shared q-grams,
-    those that touch as one. Diagonals refer to the joined document and passage bytes."""
+    those near each other as one. Diagonals refer to the joined document and passage bytes."""
     if not len(at) or not len(among.item):
         return at[:0], at[:0], at[:0]
     first = np.searchsorted(among.end - Q, place)
@@ -181,7 +184,7 @@ def candidate_bands(at: np.ndarray, place: np.ndarray, among: Stretches) -> tupl
     stretch, low = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((low, stretch))
     stretch, low = stretch[order], low[order]
-    apart = np.flatnonzero((np.diff(stretch) != 0) | (np.diff(low) > width)) + 1
+    apart = np.flatnonzero((np.diff(stretch) != 0) | (np.diff(low) > width + NEAR)) + 1
     first = np.concatenate((np.zeros(min(1, len(low)), int), apart))
     return stretch[first], low[first], low[np.append(first[1:], len(low))[: len(first)] - 1] + width - 1
 
