@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import release_shuffles, saved
+from bidlens.llm.tables import release_shuffles, saved, saved_in_buckets
 from bidlens.llm.textarrays import LOWER, Texts, find_words, mix, range_hashes, text_blocks
 
 #: Words are named by 62 bits of their hash, with the next bit set. The end and
@@ -49,6 +49,9 @@ ALONE = 1 << 17
 RELIABLE = 5
 FREQUENT_SHARE = 1 << 16
 TOKENS_IN_PART = 1_500_000
+
+#: Files that the counts are stored in, at most. Each may hold many parts.
+MOST_BUCKETS = 20_000
 PRIME = 1_000_003
 NO_ID = -(1 << 63)
 
@@ -86,8 +89,8 @@ def part_of(first, second, parts: int):
 
 
 def counted(docs: DataFrame, tokens_of) -> DataFrame:
-    """(first, second, n): how often the training texts hold each pair of names
-    in ``tokens_of``."""
+    """(first, second, n): how often each block of the training texts holds each
+    pair of names in ``tokens_of``."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +99,19 @@ def counted(docs: DataFrame, tokens_of) -> DataFrame:
                 _, at, counts = np.unique(keys_of(first, second), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first[at], second[at], counts)], ["first", "second", "n"])
 
-    counts = docs.where("training").select("text").mapInArrow(of_batches, "first long, second long, n long")
-    return counts.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    return docs.where("training").select("text").mapInArrow(of_batches, "first long, second long, n long")
+
+
+def stored_by_part(counts: DataFrame, parts: int) -> DataFrame:
+    """The sums of ``counts`` with the part that holds each pair or word, stored so
+    that a part is read as it lies. They are shuffled by part alone, which also
+    serves to add them up."""
+    is_short = (F.col("first") < SHORT) & (F.col("second") < SHORT)
+    first = F.when(is_short, F.col("first") * SHORT + F.col("second")).otherwise(F.col("first"))
+    second = F.when(is_short, F.lit(ALONE)).otherwise(F.col("second"))
+    placed = counts.withColumn("part", part_of(first, second, parts)).repartition("part")
+    summed = placed.groupBy("part", "first", "second").agg(F.sum("n").alias("n"))
+    return saved_in_buckets(summed, "counts", "part", min(parts, MOST_BUCKETS))
 
 
 def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -223,16 +237,18 @@ def score(docs: DataFrame, cached: int = CACHED) -> tuple[DataFrame, int]:
     number of training tokens. ``docs`` has doc_id, text and training, which
     marks the texts to learn from. ``base_score`` takes each token by itself,
     with one added to its count."""
-    words = saved(counted(docs, words_of), "word-counts")
+    words = saved(counted(docs, words_of).groupBy("first", "second").agg(F.sum("n").alias("n")), "word-counts")
     names, counts = most_frequent(words, cached)
     release_shuffles(docs.sparkSession)
-    pairs = saved(counted(docs, lambda texts: token_pairs(texts, names)[:2]), "pair-counts")
-    release_shuffles(docs.sparkSession)
-
     tokens, kinds, ends = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("first") == END, F.col("n"))), F.lit(0))
     ).first()
-    places = tokens + kinds + 1
+    places, parts = tokens + kinds + 1, tokens // TOKENS_IN_PART + 1
+    pairs = counted(docs, lambda texts: token_pairs(texts, names)[:2])
+    stored = stored_by_part(pairs.unionByName(words.where(F.col("first") != END)), parts)
+    release_shuffles(docs.sparkSession)
+
+    pairs = stored.where(F.col("second") != ALONE)
     counts = np.concatenate(([ends], counts))
     few = pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()
     factors = np.append(good_turing({r["n"]: r["count"] for r in few}), 1)
@@ -246,15 +262,15 @@ def score(docs: DataFrame, cached: int = CACHED) -> tuple[DataFrame, int]:
     frequent = keys_of(often[:, 0], often[:, 1])
     order = np.argsort(frequent)
     model = Model(places, names, counts, unseen, factors, frequent[order], often[order, 2])
-    return add_up(docs, model, words, pairs, contexts, tokens // TOKENS_IN_PART + 1), tokens
+    return add_up(docs, model, stored, contexts, parts), tokens
 
 
 def needed(docs: np.ndarray, words: np.ndarray, times: tuple[int, int]) -> np.ndarray:
     return np.column_stack((docs, words, np.tile(times, (len(docs), 1))))
 
 
-def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
-    """The scores of all documents.
+def add_up(docs: DataFrame, model: Model, stored: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
+    """The scores of all documents. Only the lookups move to the ``stored`` counts.
 
     Every token is the first of one pair and the second of another, so the
     counts that divide the pairs of a text are those in its base score."""
@@ -298,15 +314,12 @@ def add_up(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, co
             result[c] = np.concatenate((np.zeros(len(ids), np.int64), needs[:, k]))
         return pa.table(result)
 
-    is_short = (F.col("first") < SHORT) & (F.col("second") < SHORT)
-    short = pairs.where(is_short).select((F.col("first") * SHORT + F.col("second")).alias("first"), F.lit(ALONE).cast("long").alias("second"), "n")
-    tables = words.where(F.col("first") != END).unionByName(short).unionByName(pairs.where(~is_short))
     filled = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
     schema = "doc_id long, word long, " + ", ".join([f"{c} double" for c in SCORES] + [f"{c} long" for c in NEEDS])
     summed = saved(
         lookups(filled, model, parts)
         .groupBy("part")
-        .cogroup(tables.withColumn("part", part_of(F.col("first"), F.col("second"), parts)).groupBy("part"))
+        .cogroup(stored.groupBy("part"))
         .applyInArrow(of_part, schema)
         .groupBy("doc_id", "word")
         .agg(*[F.sum(c).alias(c) for c in SCORES + NEEDS]),

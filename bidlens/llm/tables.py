@@ -29,6 +29,18 @@ def saved_to(path: str, df: DataFrame, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_in_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``saved``, with all rows of a key in one bucket. Later steps can group the
+    table by the key without shuffling it."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    entry = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(entry, format="parquet")
+    table = spark.table(entry)
+    # Only the catalog's entry goes. The files lie outside the warehouse and stay.
+    spark.sql(f"DROP TABLE {entry}")
+    return table
+
+
 def remove_saved(spark: SparkSession, *paths: str) -> None:
     """Removes tables that this run saved and no later step reads, and the shuffle
     files behind them."""
