@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,13 @@ RELIABLE = 5
 FREQUENT_SHARE = 1 << 16
 TOKENS_IN_PART = 1_500_000
 
-#: Files that the counts are stored in, at most. Each may hold many parts.
-MOST_BUCKETS = 20_000
+#: Buckets for each part, so that few parts share one, and buckets at most. With
+#: more parts than that, all buckets hold about the same number.
+SPREAD, MOST_BUCKETS = 4, 20_000
+
+#: The documents are scored in so many turns. The lookups of one turn are on disk
+#: at a time.
+TURNS = 2
 PRIME = 1_000_003
 NO_ID = -(1 << 63)
 
@@ -109,9 +115,10 @@ def stored_by_part(counts: DataFrame, parts: int) -> DataFrame:
     is_short = (F.col("first") < SHORT) & (F.col("second") < SHORT)
     first = F.when(is_short, F.col("first") * SHORT + F.col("second")).otherwise(F.col("first"))
     second = F.when(is_short, F.lit(ALONE)).otherwise(F.col("second"))
-    placed = counts.withColumn("part", part_of(first, second, parts)).repartition("part")
+    buckets = min(SPREAD * parts, MOST_BUCKETS)
+    placed = counts.withColumn("part", part_of(first, second, parts)).repartition(buckets, "part")
     summed = placed.groupBy("part", "first", "second").agg(F.sum("n").alias("n"))
-    return saved_in_buckets(summed, "counts", "part", min(parts, MOST_BUCKETS))
+    return saved_in_buckets(summed, "counts", "part", buckets)
 
 
 def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -316,16 +323,13 @@ def add_up(docs: DataFrame, model: Model, stored: DataFrame, contexts: DataFrame
 
     filled = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
     schema = "doc_id long, word long, " + ", ".join([f"{c} double" for c in SCORES] + [f"{c} long" for c in NEEDS])
-    summed = saved(
-        lookups(filled, model, parts)
-        .groupBy("part")
-        .cogroup(stored.groupBy("part"))
-        .applyInArrow(of_part, schema)
-        .groupBy("doc_id", "word")
-        .agg(*[F.sum(c).alias(c) for c in SCORES + NEEDS]),
-        "sums",
-    )
-    release_shuffles(docs.sparkSession)
+    turns = []
+    for turn in range(TURNS):
+        of_turn = filled.where(F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)) == turn)
+        sums = lookups(of_turn, model, parts).groupBy("part").cogroup(stored.groupBy("part")).applyInArrow(of_part, schema)
+        turns.append(saved(sums.groupBy("doc_id", "word").agg(*[F.sum(c).alias(c) for c in SCORES + NEEDS]), "sums"))
+        release_shuffles(docs.sparkSession)
+    summed = reduce(DataFrame.unionByName, turns)
     base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.places)))
     missing = F.col("as_first") * F.coalesce("unseen", F.lit(0.0)) + F.col("as_second") * base
     rare = summed.where(F.col("word") != END).join(contexts, "word", "left").withColumn("score", missing)
