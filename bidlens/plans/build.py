@@ -26,7 +26,8 @@ class BidData:
     """The raw bid tables and lookups of one folder, optionally narrowed to a
     list (or DataFrame) of bids. Tables are read on first use. ``lookups`` names
     another folder for the lookups, such as for a snapshot, which has none;
-    ``prefix`` comes before the names of the bid tables. Maxima and means over "the
+    ``prefix`` comes before the names of the bid tables; ``tables`` holds tables that are
+    read from elsewhere, such as those of a line store. Maxima and means over "the
     rows" (highest target factor, latest status date, mean freight ratio) are those of
     each bid, or with ``scope="all"`` those of all bids together."""
 
@@ -39,6 +40,7 @@ class BidData:
         lookups: str | None = None,
         prefix: str = "",
         scope: str = BY_BID,
+        tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -47,7 +49,7 @@ class BidData:
         self.prefix = prefix
         self.scope = checked_scope(scope)
         self.thresholds = thresholds
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = {name: restrict_to_bids(df, bids) for name, df in (tables or {}).items()}
 
     def table(self, name: str) -> DataFrame:
         """The table ``name``, narrowed to the bids. Each table is set up
