@@ -235,6 +235,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id."""
+    """``docs`` with one document of each class, the one with the smallest id. Rows
+    that share a doc_id are one document, so they stay or go together."""
     extra = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

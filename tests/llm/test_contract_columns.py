@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,3 +92,84 @@ def test_shared_lines_and_equal_texts(spark, tmp_path, monkeypatch, hot):
         group = [j for j, p in enumerate(plain) if p == plain[i]]
         keep = min(group, key=lambda j: (-len(texts[j] or ""), j))
         assert tuple(r) == (i, keep, len(group), i == keep, sha256(plain[i]))
+
+
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Shares by weight, where what lies above three times a source's size is
+    shared again among the others until none is above."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        free = sum(w for s, w in weights.items() if s not in full)
+        targets = {s: 3.0 * sizes[s] if s in full else rest * w / free for s, w in weights.items()}
+        above = {s for s, t in targets.items() if s not in full and t > 3 * sizes[s]}
+        if not above:
+            return targets
+        full |= above
+
+
+def test_mix_takes_each_source_to_its_target(spark, tmp_path):
+    random = np.random.default_rng(8)
+    sources = random.choice(["a", "B", "é", "c", ""], 400, p=[0.02, 0.5, 0.03, 0.4, 0.05])
+    rows = [(i, "w x \t" * int(random.integers(0, 30)), str(s)) for i, s in enumerate(sources)]
+    rows += [(400, None, "a"), (401, "one two", None), (402, "", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    words = {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text, _ in rows}
+    sizes = {s: sum(words[i] for i, _, own in rows if own == s) for s in {s for _, _, s in rows}}
+    targets = plain_targets(sizes)
+
+    result = queries.mix_sources(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in result) == list(range(len(rows)))
+    taken = dict.fromkeys(sizes, 0)
+    for r in result:
+        source = rows[r["doc_id"]][2]
+        assert (r["size"], r["source_size"]) == (words[r["doc_id"]], sizes[source])
+        assert r["target"] == pytest.approx(targets[source])
+        assert 0 <= r["taken"] <= 3 * r["size"]
+        taken[source] += r["taken"]
+    largest = max(words.values())
+    assert all(abs(taken[s] - targets[s]) <= largest for s in sizes)
+    again = queries.mix_sources(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["taken"] for r in again} == {r["doc_id"]: r["taken"] for r in result}
+
+
+def test_language_model_counts_and_base_scores(spark, tmp_path):
+    random = np.random.default_rng(9)
+    texts = [None, "", *[" ".join(random.choice(["The", "the", "Ä", "cat", "sat", f"w{i}"], 12)) for i in range(60)]]
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), "<end>"] for t in texts]
+    held_out = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
+    counts = Counter(token for own, out in zip(tokens, held_out) if not out for token in own)
+    total = sum(counts.values())
+
+    rows = queries.language_model_scores(spark, write_documents(spark, tmp_path, texts)).collect()
+    assert len(rows) == len(texts) and any(held_out)
+    for r in rows:
+        own = tokens[r["doc_id"]]
+        known = sum(counts[t] > 0 for t in own)
+        assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (held_out[r["doc_id"]], len(own), known, total)
+        assert r["base_score"] == pytest.approx(sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        assert r["score"] < 0
+
+
+@pytest.mark.parametrize("job, label, threshold", [("quality_scores", "quality", 0.5), ("toxicity_scores", "toxic", 0.7)])
+def test_scores_never_learn_from_held_out_labels(spark, tmp_path, job, label, threshold):
+    random = np.random.default_rng(10)
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    marked = [i % 2 for i in range(120)]
+    texts = [" ".join([*random.choice(words, 20), *["grobnik"] * (3 * m), *random.choice(words, 5)]) for m in marked]
+    held_out = [zlib.crc32(str(i).encode()) % 3 == 1 for i in range(len(texts))]
+    scores = []
+    for name, flip in (("plain", 0), ("flipped", 1)):
+        folder = write_documents(spark, tmp_path / name, [*texts, None, ""])
+        labels = [(i, m ^ (flip & held_out[i]), m ^ (flip & held_out[i])) for i, m in enumerate(marked)]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        rows = {r["doc_id"]: r for r in getattr(queries, job)(spark, folder).collect()}
+        assert len(rows) == len(texts) + 2
+        for i, r in rows.items():
+            assert r["held_out"] == (zlib.crc32(str(i).encode()) % 3 == 1)
+            assert 0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= threshold)
+        scores.append({i: r["score"] for i, r in rows.items()})
+    assert scores[0] == pytest.approx(scores[1])
+    assert np.mean([(scores[0][i] >= threshold) == marked[i] for i in range(len(texts)) if held_out[i]]) > 0.9

@@ -229,6 +229,14 @@ def pairs_in(text: str | None) -> list[tuple[str, str]]:
     return list(zip(["", *tokens], tokens))
 
 
+def test_rows_of_one_document_stay_or_go_together(spark):
+    text = prose(40, 50)
+    rows = [(7, text), (7, text), (3, text), (3, text), (5, prose(41, 50)), (5, prose(41, 50)), (9, None)]
+    docs = documents(spark, [(i, t, "en", "s", None, None, None) for i, t in rows])
+    kept = near_dedup.drop_near_duplicates(docs).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == [3, 3, 5, 5, 9]
+
+
 def test_toxicity_tolerates_changed_and_inserted_letters():
     # The insults are made up for the test.
     insults = ["grobnik", "flarpwit"]
