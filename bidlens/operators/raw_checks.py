@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,30 @@ def value_problems(name: str) -> dict[str, Column]:
     return {}
 
 
-def rows_with_problems(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """The rows of one extracted table that have a problem, with the list ``problems``."""
+def is_checked(name: str, owner: str, checked: tuple[str, ...] | None) -> bool:
+    return name != owner and (checked is None or name in checked)
+
+
+def unknown_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each problem of ``KNOWN_KEYS`` the distinct keys that cause it, over all tables
+    that are checked. They are few next to the rows and should be stored before use, so
+    that Spark knows how few."""
+    found = {}
+    for problem, owner, key, checked in KNOWN_KEYS:
+        used = [df.select(*key).distinct() for n, df in tables.items() if is_checked(n, owner, checked)]
+        found[problem] = reduce(DataFrame.union, used).distinct().join(tables[owner].select(*key), list(key), "left_anti")
+    return found
+
+
+def rows_with_problems(tables: dict[str, DataFrame], name: str, unknown: dict[str, DataFrame]) -> DataFrame:
+    """The rows of one extracted table that have a problem, with the list ``problems``.
+    ``unknown`` holds the ``unknown_keys`` of the tables; a key with a NULL is always unknown."""
     rows, tests = tables[name], value_problems(name)
     columns = rows.columns
     for problem, owner, key, checked in KNOWN_KEYS:
-        if name != owner and (checked is None or name in checked):
-            known = tables[owner].select(*key).distinct().withColumn(f"_{problem}", F.lit(True))
-            rows = rows.join(known, list(key), "left")
-            tests[problem] = F.col(f"_{problem}").isNull()
+        if is_checked(name, owner, checked):
+            rows = rows.join(unknown[problem].withColumn(f"_{problem}", F.lit(True)), list(key), "left")
+            tests[problem] = reduce(Column.__or__, [F.col(c).isNull() for c in key], F.col(f"_{problem}").isNotNull())
     problems = F.array_compact(F.array(*[F.when(test, F.lit(problem)) for problem, test in tests.items()]))
     return rows.withColumn("problems", problems).where(F.size("problems") > 0).select(*columns, "problems")
 

@@ -401,7 +401,11 @@ def check_raw_rows(spark: SparkSession, folder: str, target: str | None = None)
     rows themselves are written to one table each below ``target``, with their problems."""
     target = target or storage.run_folder(spark, "raw_problems")
     tables = snapshot.extract_tables(spark, folder)
-    found = {n: storage.stored(raw_checks.rows_with_problems(tables, n), f"{target}/{n}.parquet") for n in tables}
+    work = storage.run_folder(spark, "unknown_keys")
+    unknown = {p: storage.stored(keys, f"{work}/{p}") for p, keys in raw_checks.unknown_keys(tables).items()}
+    found = {
+        n: storage.stored(raw_checks.rows_with_problems(tables, n, unknown), f"{target}/{n}.parquet") for n in tables
+    }
     return reduce(DataFrame.unionByName, [raw_checks.count_problems(rows, n) for n, rows in found.items()])
 
 
