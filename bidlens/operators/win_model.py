@@ -74,13 +74,20 @@ class WinModel:
             columns.append(F.coalesce(nan_to_null(scaled), F.lit(0.0)))
         return columns
 
-    def probability(self, values: dict[str, Column] | None = None) -> Column:
+    def score(self, values: dict[str, Column] | None = None, names=None, start: Column | None = None) -> Column:
+        """What the features add up to, or only those of ``names``, on top of ``start``
+        (by default the intercept)."""
+        score = F.lit(self.intercept) if start is None else start
+        for name, weight, value in zip(self.features, self.weights, self.scaled(values)):
+            if names is None or name in names:
+                score = score + F.lit(weight) * value
+        return score
+
+    def probability(self, values: dict[str, Column] | None = None, score: Column | None = None) -> Column:
+        """The probability for the features, or for a ``score`` made of them before."""
         if not self.fitted:
             return F.lit(self.outcome).cast("double")
-        score = F.lit(self.intercept)
-        for weight, value in zip(self.weights, self.scaled(values)):
-            score = score + F.lit(weight) * value
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(self.score(values) if score is None else score)))
 
 
 def measure(bids: DataFrame, features: tuple[str, ...] = WIN_FEATURES) -> tuple[WinModel, bool]:

@@ -99,3 +99,18 @@ def test_recommendations_reach_the_write_back(spark, sf0001, tmp_path):
     priced = {r[0] for r in prices.where("Incentive_Freight is not null").select("BidNumber").collect()}
     assert priced and {r[0] for r in lines.select("NVP_BID_NR").distinct().collect()} == priced
     assert prices.where("Incentive_Freight < Target_Low or Incentive_Freight > Target_High").isEmpty()
+
+
+def test_other_features_are_scored_once_for_each_product(spark, capsys):
+    model = WinModel(("Pct_FedEx", OFFERED), [0.5, 0.3], [0.2, 0.1], [1.5, 0.5], 0.4, True)
+    df = spark.range(1).selectExpr(
+        "'a' as BidNumber", "'P' as Product", "0.1D as TargetLow_Inc", "0.6D as TargetHigh_Inc", "1.0D as Off_Inc_Cap",
+        "1000D as List_Rev_Freight_wkly", "200D as Marginal_Cost_wkly",
+        "named_struct('Pct_FedEx', rand(1), 'Offered_Incentive', 0.2D) as bid",
+    )
+    prices = recommend.recommend_incentives(df, model)
+    prices.explain()
+    assert capsys.readouterr().out.count("bid#") < 10
+    (row,) = prices.collect()
+    score = 0.4 + 1.5 * (df.first()["bid"]["Pct_FedEx"] - 0.5) / 0.2 + 0.5 * (row["Incentive_Freight"] - 0.3) / 0.1
+    assert row["win_probability"] == pytest.approx(1 / (1 + np.exp(-score)))
