@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlens.sources.readers import read_table, restrict_to_bids, scan_target_prices, scan_zone_weight
 from bidlens.sources.schemas import BID, EXTRACT_TABLES, GRP
@@ -101,20 +102,50 @@ def extract_bid_tables(spark: SparkSession, source: str, snapshot: str, bids=Non
     return table_counts(saved)
 
 
+def nested_text(value: Column, kind: T.DataType) -> Column:
+    """Text that is the same for equal values of a type and different for others."""
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        entries = F.transform(F.map_entries(value), lambda x: nested_text(x, entry))
+        text = F.array_join(F.array_sort(entries), ",")
+    elif isinstance(kind, T.ArrayType):
+        text = F.array_join(F.transform(value, lambda x: nested_text(x, kind.elementType)), ",")
+    elif isinstance(kind, T.StructType):
+        text = F.concat_ws(",", *[nested_text(value[f.name], f.dataType) for f in kind.fields])
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        text = F.hex(value)
+    elif isinstance(kind, (T.FloatType, T.DoubleType)):
+        text = (value + F.lit(0.0).cast(kind)).cast("string")
+    elif isinstance(kind, T.TimestampType):
+        text = F.unix_micros(value).cast("string")
+    else:
+        text = value.cast("string")
+    return F.when(value.isNull(), F.lit("-")).otherwise(F.concat(F.lit("("), text, F.lit(")")))
+
+
+def checksum(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and the sums of two 64-bit hashes of each, in parts of 16
+    bits that can't overflow. It doesn't depend on the order of the rows and counts
+    repeated ones each time. The hashes pass over NULL, so they also get which values are."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    columns = [(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields]
+    values = [nested_text(c, kind) if isinstance(kind, nested) else c for c, kind in columns]
+    values.append(F.concat(*[F.when(c.isNull(), F.lit("-")).otherwise(F.lit("+")) for c, _ in columns]))
+    hashed = df.select(F.xxhash64(F.lit(1), *values).alias("first"), F.xxhash64(F.lit(2), *values).alias("second"))
+    parts = [F.shiftrightunsigned(h, bits).bitwiseAND(F.lit(0xFFFF)) for h in ("first", "second") for bits in (0, 16, 32, 48)]
+    return hashed.agg(F.count(F.lit(1)).alias("row_count"), *[F.sum(p).alias(f"part{i}") for i, p in enumerate(parts)])
+
+
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when both tables have the same columns, types and multiset of
     rows (NULL equals NULL, NaN equals NaN).
 
-    One distributed pass: rows of ``a`` count +1 and rows of ``b`` count -1,
-    grouped by all columns (combined map-side, so repeated rows shrink
-    before the shuffle); the tables are equal when no group is left with a
-    nonzero balance. Nothing is collected."""
+    Every value of every row enters the checksum of its table; for other rows to give
+    the same one, 128 bits would have to agree by chance. Each task adds up its own rows, so
+    no row is shuffled, however large the tables are."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
-    side = "_multiset_side"
-    tagged = a.withColumn(side, F.lit(1)).unionByName(b.withColumn(side, F.lit(-1)))
-    balance = tagged.groupBy(*a.columns).agg(F.sum(side).alias(side))
-    return balance.filter(F.col(side) != 0).isEmpty()
+    return checksum(a).first() == checksum(b).first()
 
 
 def snapshot_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], snapshot: str) -> DataFrame:

@@ -39,3 +39,24 @@ def test_same_multiset_counts_repeats_and_treats_null_and_nan_as_values(spark):
     assert not snapshot.same_multiset(df, spark.createDataFrame(rows + [("a", 1.0)], "k string, v double"))
     assert not snapshot.same_multiset(df, spark.createDataFrame(rows[:3] + [("c", 2.0)], "k string, v double"))
     assert not snapshot.same_multiset(df, df.withColumn("v", F.col("v").cast("float")))
+
+
+def test_same_multiset_tells_values_apart_that_look_alike(spark):
+    schema = "a string, b string, c array<string>, d map<string,int>"
+    rows = [("x,y", None, ["p", None], {"k": 1, "m": 2}), ("", "-", [], None)]
+    df = spark.createDataFrame(rows, schema)
+    assert snapshot.same_multiset(df, spark.createDataFrame([rows[1], (*rows[0][:3], {"m": 2, "k": 1})], schema))
+    for other in (("x", "y", *rows[0][2:]), (None, "x,y", *rows[0][2:]), (*rows[0][:2], [None, "p"], rows[0][3])):
+        assert not snapshot.same_multiset(df, spark.createDataFrame([other, rows[1]], schema))
+    assert not snapshot.same_multiset(df, spark.createDataFrame([rows[0], (None, *rows[1][1:])], schema))
+    zeros = [spark.createDataFrame([(v, [v])], "v double, w array<double>") for v in (0.0, -0.0)]
+    assert snapshot.same_multiset(*zeros)
+    # Two texts made up for the test, of bytes that are not valid UTF-8.
+    broken = spark.sql("select cast(X'61FF' as string) as t"), spark.sql("select cast(X'61FE' as string) as t")
+    assert snapshot.same_multiset(broken[0], broken[0]) and not snapshot.same_multiset(*broken)
+
+
+def test_comparing_tables_shuffles_no_rows(spark, capsys):
+    snapshot.checksum(spark.createDataFrame([("a", 1.0), ("b", None)], "k string, v double")).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange SinglePartition" in plan and "hashpartitioning" not in plan
